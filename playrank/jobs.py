@@ -13,7 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playrank.operators import approx, prepare, profile, quality
+from playrank.operators import approx, content, evaluate, prepare, profile, quality, recommend
+from playrank.operators import model as fm
+from playrank.operators import sessions
+from playrank.streaming import interactions as stream_log
+from playrank.streaming import sessions as stream_sessions
 from playrank.runtime import run_folder
 from playrank.sources import interactions as src
 
@@ -493,3 +497,329 @@ def approx_play_hours_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_heavy_hitter_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Games holding at least 1% of all play rows."""
     return approx.approx_heavy_hitter_games(_log(spark, data_dir), 0.01)
+
+
+# ---------------------------------------------------------------------------------------------
+# Factor models: training, tuning and evaluation
+# ---------------------------------------------------------------------------------------------
+
+def _prepared(spark, data_dir):
+    return prepare.prepare_play_training_set(_log(spark, data_dir))
+
+
+def _side(prepared, side):
+    return prepared.where(F.col("split") == side)
+
+
+def _blocks_for(spark, rows):
+    return fm.als_blocks(spark, rows.count())
+
+
+def train_default_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the default implicit ALS on the training play rows and save it with its dictionaries."""
+    prepared, dicts = _prepared(spark, data_dir)
+    train = _side(prepared, "train").where(F.col("log_hours").isNotNull())
+    model = fm.fit_implicit_als(train, **_default_args(), num_blocks=_blocks_for(spark, train))
+    path = run_folder(spark, "model") + "/default"
+    fm.save_bundle(model, dicts, path)
+    saved, _ = fm.load_bundle(spark, path)
+    return saved.factor_rows()
+
+
+def _default_args():
+    return {k: fm.DEFAULT_PARAMS[k] for k in ("rank", "reg_param", "max_iter", "alpha", "seed")}
+
+
+def purchase_feedback_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit implicit ALS on purchase rows as binary feedback (rating = purchase value)."""
+    prepared, _ = prepare.prepare_play_training_set(_log(spark, data_dir),
+                                                    behaviour=prepare.PURCHASE)
+    train = _side(prepared, "train").where(F.col("value").isNotNull())
+    model = fm.fit_implicit_als(train, **_default_args(), rating_col="value",
+                                num_blocks=_blocks_for(spark, train))
+    return model.factor_rows()
+
+
+def tune_recommender_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """3-fold cross-validated grid search; saves the refitted best model. One row per config."""
+    prepared, dicts = _prepared(spark, data_dir)
+    train = _side(prepared, "train").where(F.col("log_hours").isNotNull())
+    best, report = fm.tune_als_grid(train, fm.DEFAULT_GRID, num_folds=3,
+                                    num_blocks=_blocks_for(spark, train),
+                                    parallelism=max(1, min(4, spark.sparkContext.defaultParallelism)))
+    fm.save_bundle(best, dicts, run_folder(spark, "model") + "/tuned")
+    return report
+
+
+def evaluate_recommenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out RMSE of the mean baseline, the default model and the tuned model."""
+    prepared, _ = _prepared(spark, data_dir)
+    train = _side(prepared, "train").where(F.col("log_hours").isNotNull())
+    test = _side(prepared, "test")
+    blocks = _blocks_for(spark, train)
+    default = fm.fit_implicit_als(train, **_default_args(), num_blocks=blocks)
+    tuned, _ = fm.tune_als_grid(train, fm.DEFAULT_GRID, num_folds=3, num_blocks=blocks,
+                                parallelism=max(1, min(4, spark.sparkContext.defaultParallelism)))
+    base = evaluate.mean_baseline_rmse(_side(prepared, "train"), test)
+    return evaluate.compare_rmse(base, {"default": evaluate.model_rmse(default, test),
+                                        "tuned": evaluate.model_rmse(tuned, test)})
+
+
+def mean_baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RMSE of predicting the mean training log hours for every labelled test row."""
+    prepared, _ = _prepared(spark, data_dir)
+    return evaluate.mean_baseline_rmse(_side(prepared, "train"), _side(prepared, "test"))
+
+
+MEAN_BASELINE_RMSE_SQL = f"""
+WITH {PREPARED_PLAY_ROWS_CTE},
+m AS (SELECT AVG(log_hours) AS train_mean FROM prepared WHERE split = 'train'),
+t AS (SELECT SQRT(AVG(POW(log_hours - m.train_mean, 2))) AS rmse, COUNT(*) AS n
+      FROM prepared, m WHERE split = 'test' AND log_hours IS NOT NULL)
+SELECT m.train_mean, CASE WHEN m.train_mean IS NOT NULL AND t.n > 0 THEN t.rmse END AS rmse,
+       CASE WHEN m.train_mean IS NOT NULL THEN t.n ELSE 0 END AS scored_rows
+FROM m, t
+"""
+
+
+def cold_start_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out rows whose member or game has no training row."""
+    prepared, _ = _prepared(spark, data_dir)
+    return evaluate.cold_start_test_rows(prepared)
+
+
+COLD_START_TEST_ROWS_SQL = f"""
+WITH {PREPARED_PLAY_ROWS_CTE},
+tu AS (SELECT DISTINCT user_idx FROM prepared WHERE split = 'train'),
+tg AS (SELECT DISTINCT game_idx FROM prepared WHERE split = 'train'),
+t AS (SELECT p.*, p.user_idx IN (SELECT user_idx FROM tu) AS ku,
+             p.game_idx IN (SELECT game_idx FROM tg) AS kg
+      FROM prepared p WHERE split = 'test')
+SELECT user_id, game_name, user_idx, game_idx, log_hours,
+       CASE WHEN NOT ku AND NOT kg THEN 'both' WHEN NOT ku THEN 'user' ELSE 'game' END AS reason
+FROM t WHERE NOT ku OR NOT kg
+"""
+
+
+def popularity_fallback_for_cold_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Popular-game lists for requests from members without training rows."""
+    log = _log(spark, data_dir)
+    prepared, _ = prepare.prepare_play_training_set(log)
+    known = _side(prepared, "train").where(F.col("user_id").isNotNull()).select("user_id")
+    requests = read_table(spark, data_dir, "recommendation_requests")
+    return recommend.popularity_fallback_for_cold_users(requests, known,
+                                                        recommend.popular_games(log))
+
+
+POPULARITY_FALLBACK_FOR_COLD_USERS_SQL = f"""
+WITH {PREPARED_PLAY_ROWS_CTE},
+pop AS (SELECT game_name,
+               CAST(row_number() OVER (ORDER BY COALESCE(SUM(CAST(value AS DECIMAL(20, 2))), 0) DESC,
+                                       game_name) AS INTEGER) AS rank
+        FROM interaction_log WHERE behaviour = 'play' AND game_name IS NOT NULL GROUP BY game_name),
+cold AS (SELECT request_id, user_id, COALESCE(max_items, 10) AS n FROM recommendation_requests r
+         WHERE user_id IS NOT NULL AND COALESCE(max_items, 10) >= 1
+           AND user_id NOT IN (SELECT user_id FROM prepared
+                               WHERE split = 'train' AND user_id IS NOT NULL))
+SELECT c.request_id, c.user_id, p.rank, p.game_name FROM cold c JOIN pop p ON p.rank <= c.n
+"""
+
+
+def hybrid_content_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-10 catalogue games per member blending ALS scores with genre similarity."""
+    log = _log(spark, data_dir)
+    catalog = read_table(spark, data_dir, "game_catalog")
+    prepared, dicts = prepare.prepare_play_training_set(log)
+    train = _side(prepared, "train").where(F.col("log_hours").isNotNull())
+    model = fm.fit_implicit_als(train, **_default_args(), num_blocks=_blocks_for(spark, train))
+    profiles = content.user_genre_profiles(log, catalog)
+    return content.hybrid_content_scores(model, dicts.users.labels("user_idx", "user_id"),
+                                         dicts.games.labels("game_idx", "game_name"),
+                                         profiles, catalog, 10)
+
+
+def user_genre_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per member and genre: play hours and share of the member's hours."""
+    return content.user_genre_profiles(_log(spark, data_dir),
+                                       read_table(spark, data_dir, "game_catalog"))
+
+
+USER_GENRE_PROFILES_SQL = """
+WITH g AS (SELECT game_name, arg_min(genres, game_id) AS genres FROM game_catalog GROUP BY game_name),
+m AS (SELECT l.user_id, CAST(l.value AS DOUBLE) AS v, g.genres FROM interaction_log l
+      JOIN g ON l.game_name = g.game_name
+      WHERE l.behaviour = 'play' AND l.user_id IS NOT NULL AND l.value > 0),
+tot AS (SELECT user_id, SUM(v) AS total FROM m GROUP BY user_id),
+pg AS (SELECT user_id, genre, SUM(v) AS hours
+       FROM (SELECT user_id, v, unnest(list_distinct(genres)) AS genre FROM m)
+       WHERE genre IS NOT NULL GROUP BY user_id, genre)
+SELECT pg.user_id, pg.genre, pg.hours, pg.hours / tot.total AS share
+FROM pg JOIN tot ON pg.user_id = tot.user_id WHERE pg.hours > 0
+"""
+
+
+# ---------------------------------------------------------------------------------------------
+# Session telemetry
+# ---------------------------------------------------------------------------------------------
+
+def _sessions(spark, data_dir):
+    return read_table(spark, data_dir, "play_sessions")
+
+
+CURRENT_SESSIONS_CTE = """
+cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY received_at DESC) AS rn
+                       FROM play_sessions) WHERE rn = 1)
+"""
+
+
+def sessions_to_play_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Play rows of hours per (member, game) from the current session telemetry."""
+    play, left_out = sessions.sessions_to_play_hours(
+        _sessions(spark, data_dir), read_table(spark, data_dir, "game_catalog"))
+    left_out.write.parquet(run_folder(spark, "sessions") + "/unknown_game_sessions")
+    return play
+
+
+SESSIONS_TO_PLAY_HOURS_SQL = f"""
+WITH {CURRENT_SESSIONS_CTE}
+SELECT c.user_id, c.game_id, g.game_name, 'play' AS behaviour,
+       CAST(SUM(c.minutes_played) / 60.0 AS FLOAT) AS value
+FROM cur c JOIN game_catalog g ON c.game_id = g.game_id
+WHERE c.minutes_played IS NOT NULL
+GROUP BY c.user_id, c.game_id, g.game_name
+"""
+
+
+def late_session_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions first delivered more than a day after they ended."""
+    return sessions.late_session_audit(_sessions(spark, data_dir), 24.0)
+
+
+LATE_SESSION_AUDIT_SQL = """
+WITH f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY received_at) AS rn
+                          FROM play_sessions) WHERE rn = 1),
+e AS (SELECT *, started_at + to_minutes(CAST(COALESCE(minutes_played, 0) AS BIGINT)) AS ended FROM f)
+SELECT session_id, user_id, game_id, started_at, received_at AS first_received_at,
+       date_diff('microsecond', ended, received_at) / 3600000000.0 AS delay_hours
+FROM e WHERE date_diff('microsecond', ended, received_at) / 3600000000.0 > 24
+"""
+
+
+def time_decayed_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (member, game): play hours decayed with a 30-day half-life."""
+    return sessions.time_decayed_preferences(_sessions(spark, data_dir), 30.0)
+
+
+TIME_DECAYED_PREFERENCES_SQL = f"""
+WITH {CURRENT_SESSIONS_CTE},
+t AS (SELECT MAX(started_at) AS t0 FROM play_sessions)
+SELECT user_id, game_id,
+       SUM(minutes_played / 60.0 * POW(0.5, date_diff('microsecond', started_at, t0) / 86400000000.0 / 30.0))
+         AS decayed_hours,
+       COUNT(*) AS sessions, SUM(minutes_played / 60.0) AS hours
+FROM cur, t WHERE minutes_played IS NOT NULL GROUP BY user_id, game_id
+"""
+
+
+# ---------------------------------------------------------------------------------------------
+# Exploratory profile in one table
+# ---------------------------------------------------------------------------------------------
+
+def explore_interaction_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exploratory profile as one long table (section, item, metric, value)."""
+    return profile.explore(_log(spark, data_dir))
+
+
+def recommend_with_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log -> prepared play rows -> default implicit ALS -> decoded top-10 games per member."""
+    prepared, dicts = _prepared(spark, data_dir)
+    train = _side(prepared, "train").where(F.col("log_hours").isNotNull())
+    model = fm.fit_implicit_als(train, **_default_args(), num_blocks=_blocks_for(spark, train))
+    return recommend.publish_user_recommendations(model, dicts, k=10)
+
+
+# ---------------------------------------------------------------------------------------------
+# Streaming jobs, run over a table read as a stream until everything available has arrived
+# ---------------------------------------------------------------------------------------------
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Table ``name`` of ``data_dir`` as a file stream (the path may be a file or a folder)."""
+    schema = read_table(spark, data_dir, name).schema
+    return spark.readStream.schema(schema).parquet(f"{data_dir.rstrip('/')}/{{{name}.parquet}}")
+
+
+def _await(queries):
+    for q in (queries if isinstance(queries, list) else [queries]):
+        q.awaitTermination()
+
+
+def upsert_session_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream telemetry into the current-state session table; returns the table."""
+    base = run_folder(spark, "session-table")
+    _await(stream_sessions.upsert_session_corrections(
+        stream_table(spark, data_dir, "play_sessions"), f"{base}/table", f"{base}/checkpoint"))
+    schema = read_table(spark, data_dir, "play_sessions").schema
+    return stream_sessions.current_session_table(spark, f"{base}/table", schema)
+
+
+UPSERT_SESSION_CORRECTIONS_SQL = f"""
+WITH {CURRENT_SESSIONS_CTE}
+SELECT session_id, user_id, game_id, started_at, minutes_played, platform, received_at FROM cur
+"""
+
+
+def stream_session_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream telemetry into per-(member, game) session totals; returns the current totals."""
+    base = run_folder(spark, "session-totals")
+    _await(stream_sessions.stream_session_totals(
+        stream_table(spark, data_dir, "play_sessions"), f"{base}/totals", f"{base}/checkpoint"))
+    return stream_sessions.session_totals(spark, f"{base}/totals")
+
+
+STREAM_SESSION_TOTALS_SQL = f"""
+WITH {CURRENT_SESSIONS_CTE}
+SELECT user_id, game_id, COUNT(*) AS sessions,
+       CAST(SUM(CASE WHEN minutes_played IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS open_sessions,
+       CAST(COALESCE(SUM(minutes_played), 0) AS BIGINT) AS minutes
+FROM cur GROUP BY user_id, game_id
+"""
+
+
+def stream_daily_game_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream telemetry into daily minutes per game, accepting rows up to 35 days late."""
+    base = run_folder(spark, "daily-minutes")
+    _await(stream_sessions.stream_daily_game_minutes(
+        stream_table(spark, data_dir, "play_sessions"), f"{base}/daily", f"{base}/checkpoint",
+        max_delay_days=35))
+    return stream_sessions.daily_game_minutes(spark, f"{base}/daily")
+
+
+STREAM_DAILY_GAME_MINUTES_SQL = """
+WITH ok AS (SELECT * FROM play_sessions
+            WHERE date_diff('microsecond', started_at, received_at) <= 35 * 86400000000),
+cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY received_at DESC) AS rn
+                       FROM ok) WHERE rn = 1)
+SELECT CAST(started_at AS DATE) AS day, game_id, COUNT(*) AS sessions,
+       CAST(COALESCE(SUM(minutes_played), 0) AS BIGINT) AS minutes
+FROM cur GROUP BY 1, 2
+"""
+
+
+def stream_behaviour_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the interaction log into the behaviour breakdown; returns the final breakdown."""
+    base = run_folder(spark, "behaviour-stream")
+    _await(stream_log.stream_behaviour_breakdown(
+        stream_table(spark, data_dir, "interaction_log"), f"{base}/out", f"{base}/checkpoint"))
+    return stream_log.behaviour_breakdown_table(spark, f"{base}/out")
+
+
+STREAM_BEHAVIOUR_BREAKDOWN_SQL = BEHAVIOUR_BREAKDOWN_SQL
+
+
+def incremental_interaction_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream export lines into the interaction table exactly once; returns the table."""
+    base = run_folder(spark, "interaction-append")
+    table = f"{base}/interaction_table"
+    _await(stream_log.incremental_interaction_append(
+        stream_table(spark, data_dir, "log_lines"), table, f"{base}/checkpoint"))
+    return spark.read.parquet(table).select("line_no", "user_id", "game_name", "behaviour", "value")

@@ -22,12 +22,17 @@ exactly the best ``k`` remaining candidates.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Ship this module's scoring code to executors by value, so they need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Largest broadcast side of the block product, in bytes of vector data.
 BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 # Vectors per block of the streamed side and of the broadcast side.

@@ -1,8 +1,9 @@
 """Session-level helpers: shared scratch folders, lineage cuts and size checks.
 
 Every job that must materialise intermediate data writes it below the shared checkpoint folder
-the cluster names in ``spark.checkpoint.dir``; nothing is written to a machine-local temporary
-folder.  Folders are unique per run, so nothing is ever cleaned up by deleting paths.
+the cluster names in ``spark.checkpoint.dir`` (or, when that is unset, a folder inside
+``spark.sql.warehouse.dir``); nothing is written to a machine-local temporary folder.
+Folders are unique per run, so nothing is ever cleaned up by deleting paths.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; raises when none is configured."""
+    """The shared checkpoint folder of the session (set inside the warehouse when unset)."""
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         conf = spark.conf.get("spark.checkpoint.dir", None)
@@ -25,8 +26,10 @@ def checkpoint_root(spark: SparkSession) -> str:
             spark.sparkContext.setCheckpointDir(conf)
             root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        # Unset: fall back to a folder inside the warehouse, which is shared storage.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(f"{warehouse}/_playrank_checkpoints")
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
