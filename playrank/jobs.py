@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from playrank.operators import approx, content, evaluate, prepare, profile, quality, recommend
 from playrank.operators import model as fm
 from playrank.operators import sessions
+from playrank.plans import batch_job
 from playrank.streaming import interactions as stream_log
 from playrank.streaming import sessions as stream_sessions
 from playrank.runtime import run_folder
@@ -823,3 +824,21 @@ def incremental_interaction_append(spark: SparkSession, data_dir: str) -> DataFr
     _await(stream_log.incremental_interaction_append(
         stream_table(spark, data_dir, "log_lines"), table, f"{base}/checkpoint"))
     return spark.read.parquet(table).select("line_no", "user_id", "game_name", "behaviour", "value")
+
+
+# ---------------------------------------------------------------------------------------------
+# The whole batch job
+# ---------------------------------------------------------------------------------------------
+
+def run_recommender_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export lines -> table -> profile -> prepare -> fit and tune -> evaluate -> lists -> diagnose."""
+    return batch_job.run_recommender(spark, read_table(spark, data_dir, "log_lines"),
+                                     run_folder(spark, "batch"))
+
+
+def resume_recommender_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interrupt a batch run after tuning, then restart it: finished stages are skipped."""
+    lines = read_table(spark, data_dir, "log_lines")
+    run_dir = run_folder(spark, "batch")
+    batch_job.run_recommender(spark, lines, run_dir, stop_after="tune")
+    return batch_job.run_recommender(spark, lines, run_dir)

@@ -42,13 +42,14 @@ class FactorModel:
                                                       F.col("id").alias("idx"), "features")))
 
 
-def als_blocks(spark: SparkSession, n_rows: int, rows_per_block: int = 50_000) -> int:
-    """Block count for ALS: one block per ``rows_per_block`` ratings, at most the parallelism.
-
-    Small inputs fit fastest in few blocks; large ones spread over every core.
+def als_blocks(spark: SparkSession, n_rows: int, rows_per_block: int = 200_000,
+               min_blocks: int = 4) -> int:
+    """Block count for ALS: one block per ``rows_per_block`` ratings (at least ``min_blocks``),
+    at most the parallelism.  Small inputs solve fastest in a few blocks; large ones spread over
+    every core.
     """
     parallel = spark.sparkContext.defaultParallelism
-    return max(1, min(parallel, -(-n_rows // rows_per_block)))
+    return max(1, min(parallel, max(min_blocks, -(-n_rows // rows_per_block))))
 
 
 def build_als(rank: int = 10, reg_param: float = 0.1, max_iter: int = 10, alpha: float = 1.0,

@@ -82,12 +82,14 @@ class IdDictionaries:
     games: Dictionary
 
 
-def dense_rank_table(counts: DataFrame, order_cols, idx_col: str = "idx") -> DataFrame:
+def dense_rank_table(counts: DataFrame, order_cols, idx_col: str = "idx",
+                     with_size: bool = False):
     """Give the rows of ``counts`` dense 0-based positions in ``order_cols`` order.
 
     The global sort range-partitions the rows; each row's position is its partition's offset
-    plus its place in the partition.  The sorted rows are checkpointed once so the positions
-    and the offsets are computed from exactly the same partitioning.
+    plus its place in the partition.  The sorted rows are checkpointed once, so positions and
+    offsets are derived from exactly the same partitioning however often the result is read.
+    With ``with_size`` returns ``(table, number_of_rows)``.
     """
     ordered = counts.orderBy(*order_cols).select(
         "*",
@@ -97,14 +99,18 @@ def dense_rank_table(counts: DataFrame, order_cols, idx_col: str = "idx") -> Dat
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: small by construction, so the running sum may use one task.
     offsets = sizes.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
+        "_part", "_n",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_part")
+                                    .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         .alias("_offset"))
-    offsets = offsets.fillna(0, subset=["_offset"])
     in_part = F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33)
-    return (ordered.join(F.broadcast(offsets), "_part")
-            .withColumn(idx_col, (F.col("_offset") + in_part).cast("int"))
-            .drop("_part", "_mid", "_offset"))
+    table = (ordered.join(F.broadcast(offsets.drop("_n")), "_part")
+             .withColumn(idx_col, (F.col("_offset") + in_part).cast("int"))
+             .drop("_part", "_mid", "_offset"))
+    if not with_size:
+        return table
+    size = offsets.agg(F.coalesce(F.sum("_n"), F.lit(0))).first()[0]
+    return table, int(size)
 
 
 def build_dictionary(df: DataFrame, label_col: str) -> Dictionary:
@@ -116,9 +122,8 @@ def build_dictionary(df: DataFrame, label_col: str) -> Dictionary:
     counts = (df.where(F.col(label_col).isNotNull())
               .groupBy(F.col(label_col).alias("label"))
               .agg(F.count(F.lit(1)).alias("row_count")))
-    table = dense_rank_table(counts, [F.desc("row_count"), F.asc("label")])
-    table = materialize(table.select("label", "idx", "row_count"))
-    return Dictionary(table, table.count())
+    table, size = dense_rank_table(counts, [F.desc("row_count"), F.asc("label")], with_size=True)
+    return Dictionary(table.select("label", "idx", "row_count"), size)
 
 
 def encode_ids(df: DataFrame, user_col: str = "user_id",

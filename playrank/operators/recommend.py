@@ -76,10 +76,15 @@ _CSV_EXPORT = {"header": "true", "quote": '"', "escape": '"', "ignoreLeadingWhit
                "ignoreTrailingWhiteSpace": "false"}
 
 
+def read_csv_export(spark, path: str, schema) -> DataFrame:
+    """Read lists exported by :func:`publish_user_recommendations` or :func:`publish_game_audiences`."""
+    return spark.read.schema(schema).options(**_CSV_EXPORT).csv(path)
+
+
 def _write_csv(df: DataFrame, path: str, overwrite: bool) -> DataFrame:
     """Export ``df`` as CSV with a header; returns the export read back with ``df``'s schema."""
     df.write.mode("overwrite" if overwrite else "errorifexists").options(**_CSV_EXPORT).csv(path)
-    return df.sparkSession.read.schema(df.schema).options(**_CSV_EXPORT).csv(path)
+    return read_csv_export(df.sparkSession, path, df.schema)
 
 
 def publish_user_recommendations(model: FactorModel, dicts: IdDictionaries, path: str | None = None,
