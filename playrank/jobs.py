@@ -773,8 +773,9 @@ def stream_session_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream telemetry into per-(member, game) session totals; returns the current totals."""
     base = run_folder(spark, "session-totals")
     _await(stream_sessions.stream_session_totals(
-        stream_table(spark, data_dir, "play_sessions"), f"{base}/totals", f"{base}/checkpoint"))
-    return stream_sessions.session_totals(spark, f"{base}/totals")
+        stream_table(spark, data_dir, "play_sessions"), f"{base}/sessions", f"{base}/checkpoint"))
+    schema = read_table(spark, data_dir, "play_sessions").schema
+    return stream_sessions.session_totals(spark, f"{base}/sessions", schema)
 
 
 STREAM_SESSION_TOTALS_SQL = f"""

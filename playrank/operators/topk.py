@@ -115,13 +115,21 @@ def _score_pairs(k: int, rank: int, with_excl: bool):
 
 
 def _blocked(df: DataFrame, id_col: str, n_blocks: int, prefix: str,
-             excl: DataFrame | None = None) -> DataFrame:
+             excl: DataFrame | None = None, spread: bool = False) -> DataFrame:
+    """One row per block of vectors: ids, flattened vectors and optional exclusion lists.
+
+    With ``spread`` the rows are first hash-partitioned into ``n_blocks`` partitions by block,
+    so every block is built - and later scored - in a task of its own (a shuffle with a
+    requested partition count is never coalesced by adaptive execution).
+    """
     rows = df.select(F.col(id_col).cast("int").alias("id"), F.col("features").alias("f"))
     fields = [F.col("id"), F.col("f")]
     if excl is not None:
         rows = rows.join(excl, "id", "left")
         fields.append(F.col("x"))
     rows = rows.withColumn("_b", F.pmod(F.xxhash64("id"), F.lit(n_blocks)))
+    if spread:
+        rows = rows.repartition(n_blocks, "_b")
     blocks = rows.groupBy("_b").agg(F.collect_list(F.struct(*fields)).alias("_rows"))
     cols = [F.col("_b").alias(f"{prefix}_block"),
             F.transform("_rows", lambda r: r["id"]).alias(f"{prefix}_ids"),
@@ -143,12 +151,15 @@ def top_k_dot(query: DataFrame, candidates: DataFrame, k: int, *, query_id: str
     fewer candidates remain); queries without any candidate have no rows.
     """
     spark = query.sparkSession
-    n_q = query.count()
-    n_c = candidates.count()
+    # Both table sizes and the vector length in one job (two one-row aggregates).
+    sizes = (query.agg(F.count(F.lit(1)).alias("n_q"))
+             .crossJoin(candidates.agg(F.count(F.lit(1)).alias("n_c"),
+                                       F.max(F.size("features")).alias("rank")))
+             .first())
+    n_q, n_c = int(sizes["n_q"]), int(sizes["n_c"])
     if n_q == 0 or n_c == 0 or k <= 0:
         return spark.createDataFrame([], RESULT_SCHEMA)
-    first = candidates.select(F.size("features").alias("r")).first()
-    rank = int(first["r"]) if first is not None else 0
+    rank = int(sizes["rank"])
 
     excl = None
     if exclude is not None:
@@ -163,10 +174,9 @@ def top_k_dot(query: DataFrame, candidates: DataFrame, k: int, *, query_id: str
     small_blocks = max(1, math.ceil(n_small / SMALL_BLOCK))
     q_blocks, c_blocks = (big_blocks, small_blocks) if stream_query else (small_blocks, big_blocks)
 
-    qb = _blocked(query, query_id, q_blocks, "q", excl)
-    cb = _blocked(candidates, candidate_id, c_blocks, "c")
+    qb = _blocked(query, query_id, q_blocks, "q", excl, spread=stream_query)
+    cb = _blocked(candidates, candidate_id, c_blocks, "c", spread=not stream_query)
     big, small = (qb, cb) if stream_query else (cb, qb)
-    big = big.repartition(big_blocks, big.columns[0])
     if n_small * (rank * 4 + 16) <= BROADCAST_MAX_BYTES:
         small = F.broadcast(small)
     # Block-level pairing: big_blocks x small_blocks rows, each scored by one vectorised task.

@@ -1,33 +1,26 @@
 """Streaming jobs over play-session telemetry.
 
 Telemetry arrives in ``received_at`` order with repeats, corrections (a later delivery of the
-same session replaces the earlier one) and late rows.  Each job keeps its running state in the
-Structured Streaming state store of its checkpoint, so a restart resumes exactly where the last
-committed micro-batch ended, and writes every micro-batch's output into its own
-``batch_id=<n>`` partition of an append-only change log.  A replayed batch overwrites only its
-own partition, so no row is ever counted twice; the current table is the latest change of each
-key, read with :func:`latest_changes`.
+same session replaces the earlier one) and late rows.  Each job keeps its running state - the
+latest delivery of every session - in the Structured Streaming state store of its checkpoint,
+as a built-in streaming aggregate keyed by session id (JVM-side, never a hot key).  A restart
+resumes exactly where the last committed micro-batch ended.  Every micro-batch writes the
+sessions it changed into its own ``batch_id=<n>`` partition of an append-only change log; a
+replayed batch overwrites only its own partition, so no row is ever counted twice.  Readers
+take each session's latest change and roll it up (per member and game, or per day and game)
+with partial aggregation.
 """
 
 from __future__ import annotations
 
-import sys
-from datetime import datetime, timedelta
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from playrank.operators.sessions import SESSION_COLS
 from playrank.runtime import path_exists
 
-# Ship this module's state functions to executors by value, so they need no installed copy.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def change_log_writer(path: str):
     """A foreachBatch sink appending each micro-batch to ``path/batch_id=<n>`` idempotently."""
@@ -88,99 +81,45 @@ def current_session_table(spark: SparkSession, table: str, schema) -> DataFrame:
 # Per-member, per-game totals with corrections
 # ---------------------------------------------------------------------------------------------
 
-TOTALS_SCHEMA = "user_id string, game_id bigint, sessions bigint, open_sessions bigint, minutes bigint"
-_SESSIONS_STATE = "sids array<bigint>, recv array<bigint>, mins array<int>"
-
-
-def _merge_versions(state_tuple, pdfs):
-    """Merge new deliveries into per-session (received, minutes); latest delivery wins."""
-    known = {}
-    if state_tuple is not None:
-        sids, recv, mins = state_tuple
-        for s, r, m in zip(sids, recv, mins):
-            known[int(s)] = (int(r), None if m is None or pd.isna(m) else int(m))
-    for pdf in pdfs:
-        for s, r, m in zip(pdf["session_id"], pdf["recv_us"], pdf["minutes_played"]):
-            s, r = int(s), int(r)
-            m = None if m is None or pd.isna(m) else int(m)
-            old = known.get(s)
-            if old is None or r > old[0]:
-                known[s] = (r, m)
-    return known
-
-
-def _state_of(known):
-    sids = sorted(known)
-    return ([int(s) for s in sids], [known[s][0] for s in sids], [known[s][1] for s in sids])
-
-
-def _totals(key, pdfs, state):
-    user_id, game_id = key
-    known = _merge_versions(state.get if state.exists else None, pdfs)
-    state.update(_state_of(known))
-    minutes = [m for _, m in known.values() if m is not None]
-    yield pd.DataFrame({"user_id": [user_id], "game_id": [game_id],
-                        "sessions": [len(known)],
-                        "open_sessions": [len(known) - len(minutes)],
-                        "minutes": [int(sum(minutes))]})
-
-
-def stream_session_totals(stream: DataFrame, sink: str, checkpoint: str,
+def stream_session_totals(stream: DataFrame, table: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
-    """Keep (sessions, open_sessions, minutes) per (user_id, game_id) from current sessions.
+    """Keep the current version of every session, from which the per-(member, game) totals
+    are rolled up by :func:`session_totals`.
 
-    State per (member, game) holds the latest version of each of its sessions, so a correction
-    replaces the earlier version's contribution.  Read with :func:`session_totals`.
+    The running state is one row per session id (its latest delivery) in the state store, so a
+    correction replaces the session's earlier contribution and a repeated delivery changes
+    nothing; the state is keyed by session, so a hot game never concentrates in one task.
     """
-    rows = stream.select("session_id", "user_id", "game_id", "minutes_played",
-                         F.unix_micros(F.col("received_at").cast("timestamp")).alias("recv_us"))
-    out = rows.groupBy("user_id", "game_id").applyInPandasWithState(
-        _totals, TOTALS_SCHEMA, _SESSIONS_STATE, "update", GroupStateTimeout.NoTimeout)
-    return _start(out, "update", sink, checkpoint, available_now)
+    return upsert_session_corrections(stream, table, checkpoint, available_now)
 
 
-def session_totals(spark: SparkSession, sink: str) -> DataFrame:
-    """Current (user_id, game_id, sessions, open_sessions, minutes) of a totals change log."""
-    return latest_changes(spark, sink, ["user_id", "game_id"],
-                          StructType.fromDDL(TOTALS_SCHEMA))
+def session_totals(spark: SparkSession, table: str, schema) -> DataFrame:
+    """(user_id, game_id, sessions, open_sessions, minutes) over the current sessions."""
+    current = current_session_table(spark, table, schema)
+    return current.groupBy("user_id", "game_id").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum(F.when(F.col("minutes_played").isNull(), 1).otherwise(0)).cast("long")
+        .alias("open_sessions"),
+        F.coalesce(F.sum("minutes_played"), F.lit(0)).cast("long").alias("minutes"))
 
 
 # ---------------------------------------------------------------------------------------------
 # Daily minutes per game with a lateness bound
 # ---------------------------------------------------------------------------------------------
 
-DAILY_SCHEMA = "day date, game_id bigint, bucket int, sessions bigint, minutes bigint"
-_EPOCH = datetime(1970, 1, 1)
-
-
-def _daily(hold_days: int):
-    def fn(key, pdfs, state):
-        day, game_id, bucket = key
-        if state.hasTimedOut:
-            # The day is final: nothing later can change it, so its state is dropped.
-            state.remove()
-            return
-        known = _merge_versions(state.get if state.exists else None, pdfs)
-        state.update(_state_of(known))
-        day_start = datetime(day.year, day.month, day.day)
-        close = day_start + timedelta(days=1 + hold_days)
-        close_ms = int((close - _EPOCH).total_seconds() * 1000)
-        state.setTimeoutTimestamp(max(close_ms, state.getCurrentWatermarkMs() + 1))
-        minutes = [m for _, m in known.values() if m is not None]
-        yield pd.DataFrame({"day": [day], "game_id": [game_id], "bucket": [bucket],
-                            "sessions": [len(known)], "minutes": [int(sum(minutes))]})
-    return fn
+DAILY_SCHEMA = "session_id bigint, game_id bigint, day date, minutes int"
 
 
 def stream_daily_game_minutes(stream: DataFrame, sink: str, checkpoint: str,
-                              max_delay_days: int = 35, buckets: int = 16,
+                              max_delay_days: int = 35,
                               available_now: bool = True) -> StreamingQuery:
-    """Daily sessions and minutes per game from current sessions, accepting late rows.
+    """Current minutes of every session by (day, game), accepting late rows.
 
-    Rows received more than ``max_delay_days`` after their session started are left out.  State
-    is keyed by (day, game, bucket of the session id) - the bucket splits a hot game's day over
-    ``buckets`` keys - and is held until ``max_delay_days + 1`` days after the day, then
-    finalised and dropped.  Read with :func:`daily_game_minutes`.
+    Rows received more than ``max_delay_days`` after their session started are left out.  The
+    state holds each session's latest delivery, keyed by session and its start time; the
+    watermark trails the newest start by ``max_delay_days + 1`` days, so a day's sessions are
+    finalised and their state dropped that long after the day.  Read the daily totals with
+    :func:`daily_game_minutes`.
     """
     hold = max_delay_days + 1
     start_us = F.unix_micros(F.col("started_at").cast("timestamp"))
@@ -188,19 +127,16 @@ def stream_daily_game_minutes(stream: DataFrame, sink: str, checkpoint: str,
     rows = (stream
             .where(recv_us - start_us <= F.lit(max_delay_days * 86_400_000_000))
             .withColumn("_event", F.col("started_at").cast("timestamp"))
-            .withWatermark("_event", f"{hold} days")
-            .select("session_id", "game_id", "minutes_played", "_event",
-                    F.to_date("started_at").alias("day"),
-                    F.pmod(F.xxhash64("session_id"), F.lit(buckets)).cast("int").alias("bucket"),
-                    recv_us.alias("recv_us")))
-    out = rows.groupBy("day", "game_id", "bucket").applyInPandasWithState(
-        _daily(hold), DAILY_SCHEMA, _SESSIONS_STATE, "update", GroupStateTimeout.EventTimeTimeout)
-    return _start(out, "update", sink, checkpoint, available_now)
+            .withWatermark("_event", f"{hold} days"))
+    latest = (rows.groupBy("session_id", "game_id", F.to_date("started_at").alias("day"), "_event")
+              .agg(F.max_by("minutes_played", "received_at").alias("minutes"))
+              .select("session_id", "game_id", "day", "minutes"))
+    return _start(latest, "update", sink, checkpoint, available_now)
 
 
 def daily_game_minutes(spark: SparkSession, sink: str) -> DataFrame:
-    """Current (day, game_id, sessions, minutes) of a daily-minutes change log."""
-    parts = latest_changes(spark, sink, ["day", "game_id", "bucket"],
-                           StructType.fromDDL(DAILY_SCHEMA))
-    return parts.groupBy("day", "game_id").agg(F.sum("sessions").cast("long").alias("sessions"),
-                                               F.sum("minutes").cast("long").alias("minutes"))
+    """(day, game_id, sessions, minutes) over the sessions' current minutes."""
+    current = latest_changes(spark, sink, ["session_id"], StructType.fromDDL(DAILY_SCHEMA))
+    return current.groupBy("day", "game_id").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.coalesce(F.sum("minutes"), F.lit(0)).cast("long").alias("minutes"))

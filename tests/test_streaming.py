@@ -57,13 +57,14 @@ def test_totals_and_upserts_resume_without_double_counting(spark, tmp_path):
     for _ in range(2):   # a restart that finds new rows, then one that finds none
         _run(ss.stream_session_totals(_stream(spark, src), f"{base}/totals", f"{base}/ck_t"))
         _run(ss.upsert_session_corrections(_stream(spark, src), f"{base}/table", f"{base}/ck_u"))
+    schema = spark.createDataFrame([], SCHEMA).schema
     all_rows = spark.createDataFrame(first + second, SCHEMA)
     cur = batch.current_sessions(all_rows)
     expected = sorted(tuple(r) for r in cur.groupBy("user_id", "game_id").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.sum(F.when(F.col("minutes_played").isNull(), 1).otherwise(0)).alias("open_sessions"),
         F.coalesce(F.sum("minutes_played"), F.lit(0)).alias("minutes")).collect())
-    got = sorted(tuple(r) for r in ss.session_totals(spark, f"{base}/totals").collect())
+    got = sorted(tuple(r) for r in ss.session_totals(spark, f"{base}/totals", schema).collect())
     assert got == expected
     assert ("a", 10, 2, 0, 80) in got
     table = ss.current_session_table(spark, f"{base}/table", all_rows.schema)
@@ -76,7 +77,7 @@ def test_daily_minutes_drop_rows_beyond_the_lateness_bound(spark, tmp_path):
     _write(spark, first, src)
     _write(spark, second, src)
     base = f"{tmp_path}/run"
-    _run(ss.stream_daily_game_minutes(_stream(spark, src), f"{base}/daily", f"{base}/ck", 35, 4))
+    _run(ss.stream_daily_game_minutes(_stream(spark, src), f"{base}/daily", f"{base}/ck", 35))
     got = {(r.day, r.game_id): (r.sessions, r.minutes)
            for r in ss.daily_game_minutes(spark, f"{base}/daily").collect()}
     day0, day1, day2 = T0.date(), (T0 + dt.timedelta(days=1)).date(), (T0 + dt.timedelta(days=2)).date()
