@@ -505,7 +505,9 @@ def approx_heavy_hitter_games(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 
 def _prepared(spark, data_dir):
-    return prepare.prepare_play_training_set(_log(spark, data_dir))
+    """Prepared play rows, written once to a run folder so later steps read them cheaply."""
+    return prepare.prepare_play_training_set(_log(spark, data_dir),
+                                             out_dir=run_folder(spark, "prepared"))
 
 
 def _side(prepared, side):
@@ -630,7 +632,7 @@ def hybrid_content_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-10 catalogue games per member blending ALS scores with genre similarity."""
     log = _log(spark, data_dir)
     catalog = read_table(spark, data_dir, "game_catalog")
-    prepared, dicts = prepare.prepare_play_training_set(log)
+    prepared, dicts = _prepared(spark, data_dir)
     train = _side(prepared, "train").where(F.col("log_hours").isNotNull())
     model = fm.fit_implicit_als(train, **_default_args(), num_blocks=_blocks_for(spark, train))
     profiles = content.user_genre_profiles(log, catalog)

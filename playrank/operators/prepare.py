@@ -95,7 +95,7 @@ def dense_rank_table(counts: DataFrame, order_cols, idx_col: str = "idx",
         "*",
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_mid"))
-    ordered = materialize(ordered)
+    ordered = materialize(ordered, "ranked")
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: small by construction, so the running sum may use one task.
     offsets = sizes.select(

@@ -38,14 +38,17 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/playrank-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` by a reliable checkpoint into the shared checkpoint folder.
+def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
+    """Cut the lineage of ``df`` by writing it as a Parquet table into a fresh run folder.
 
     Used where later steps must see exactly the same rows as earlier ones (for example row
     positions that feed offsets), and to keep a lost executor from forcing a long recompute.
+    The data is computed once (an eager reliable checkpoint would compute it twice).
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
