@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Largest number of rows of a dimension-like table (dictionary, factor table, popular list)
 # that operators will broadcast.  Sides above it fall back to a shuffled join.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
