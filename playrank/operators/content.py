@@ -19,6 +19,7 @@ from playrank.functions.columns import PLAY, behaviour_is
 from playrank.operators.model import FactorModel
 from playrank.operators.prepare import dense_rank_table
 from playrank.operators.topk import top_k_dot
+from playrank.runtime import broadcast_if_small
 
 # Largest genre vocabulary turned into vector positions.
 MAX_GENRES = 10_000
@@ -39,7 +40,7 @@ def user_genre_profiles(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     play = log.where(behaviour_is(PLAY) & F.col("user_id").isNotNull() & (F.col("value") > 0))
     games = catalogue_by_name(catalog)
-    matched = play.join(F.broadcast(games), "game_name", "inner").select(
+    matched = play.join(broadcast_if_small(games), "game_name", "inner").select(
         "user_id", F.col("value").cast("double").alias("v"), "genres")
     totals = matched.groupBy("user_id").agg(F.sum("v").alias("_total"))
     per_genre = (matched.select("user_id", "v", F.explode(F.array_distinct("genres")).alias("genre"))
@@ -80,8 +81,8 @@ def hybrid_content_scores(model: FactorModel, user_labels: DataFrame, game_label
 
     game_vec = _unit(F.array(*[F.when(F.array_contains("genres", g), 1.0).otherwise(0.0)
                                for g in vocab]))
-    item = (games.join(F.broadcast(game_labels), "game_name", "left")
-            .join(F.broadcast(model.item_factors.withColumnRenamed("id", "game_idx")),
+    item = (games.join(broadcast_if_small(game_labels), "game_name", "left")
+            .join(broadcast_if_small(model.item_factors.withColumnRenamed("id", "game_idx")),
                   "game_idx", "left")
             .select(F.col("gpos").alias("id"),
                     F.concat(F.transform(F.coalesce(F.col("features").cast("array<double>"),
@@ -104,6 +105,6 @@ def hybrid_content_scores(model: FactorModel, user_labels: DataFrame, game_label
                     .cast("array<float>").alias("features")))
     top = top_k_dot(user, item, k)
     return (top.join(member_ids.withColumnRenamed("uid", "q_id"), "q_id")
-            .join(F.broadcast(games.select(F.col("gpos").alias("c_id"), "game_id", "game_name")),
-                  "c_id")
+            .join(broadcast_if_small(games.select(F.col("gpos").alias("c_id"), "game_id",
+                                                  "game_name")), "c_id")
             .select("user_id", "rank", "game_id", "game_name", "score"))

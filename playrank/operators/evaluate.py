@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playrank.operators.model import FactorModel, predict
+from playrank.runtime import broadcast_if_small
 
 
 def rmse_report(scored: DataFrame, label: str = "log_hours",
@@ -144,7 +145,7 @@ def cold_start_test_rows(prepared: DataFrame) -> DataFrame:
     tg = train.select(F.col("game_idx").alias("_tg")).distinct().withColumn("_g", F.lit(True))
     test = prepared.where(F.col("split") == "test")
     tagged = (test.join(tu, test.user_idx == tu._tu, "left")
-              .join(F.broadcast(tg), F.col("game_idx") == tg._tg, "left"))
+              .join(broadcast_if_small(tg), F.col("game_idx") == tg._tg, "left"))
     u_cold = F.col("_u").isNull()
     g_cold = F.col("_g").isNull()
     reason = (F.when(u_cold & g_cold, "both").when(u_cold, "user").when(g_cold, "game"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playrank.functions.columns import PLAY, PURCHASE, behaviour_is
+from playrank.runtime import broadcast_if_small
 
 VALIDATION_RULES = (
     "null_user_id", "null_game_name", "null_behaviour", "null_value", "unknown_behaviour",
@@ -82,8 +83,8 @@ def quarantine_invalid_interactions(df: DataFrame, clean_path: str | None = None
                                     overwrite: bool = False):
     """Split the log into (clean, quarantined); quarantined rows carry a ``reason``.
 
-    With paths, both sides are written in one pass over the input (partitioned by a ``_side``
-    column) and read back.
+    With paths, the clean rows and the quarantined rows are written as two tables (refusing
+    existing targets unless ``overwrite``) and read back.
     """
     cols = ["user_id", "game_name", "behaviour", "value"]
     tagged = df.select(*cols, quarantine_reason().alias("reason"))
@@ -118,15 +119,15 @@ def unknown_catalog_titles(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Logged titles with no exact catalogue match, with the nearest catalogue id, if any.
 
     The near match is the smallest ``game_id`` whose name equals the title after trimming and
-    lower-casing both.  The catalogue is bounded, so both lookups broadcast it.
+    lower-casing both.  Both catalogue lookups are broadcast when the catalogue's size allows.
     """
     titles = (log.where(F.col("game_name").isNotNull())
               .groupBy("game_name").agg(F.count(F.lit(1)).alias("rows")))
     names = catalog.select(F.col("game_name").alias("_name")).distinct()
-    unknown = titles.join(F.broadcast(names), titles.game_name == names._name, "left_anti")
+    unknown = titles.join(broadcast_if_small(names), titles.game_name == names._name, "left_anti")
     folded = (catalog.groupBy(_fold(F.col("game_name")).alias("_key"))
               .agg(F.min("game_id").alias("near_match_game_id")))
-    return (unknown.join(F.broadcast(folded), _fold(unknown.game_name) == folded._key, "left")
+    return (unknown.join(broadcast_if_small(folded), _fold(unknown.game_name) == folded._key, "left")
             .select("game_name", "rows", "near_match_game_id"))
 
 

@@ -18,9 +18,10 @@ from playrank.operators.topk import top_k_dot
 from playrank.runtime import BROADCAST_MAX_ROWS, fits_broadcast
 
 
-def _labels(d: Dictionary, idx_col: str, label_col: str, small: bool = False) -> DataFrame:
+def _labels(d: Dictionary, idx_col: str, label_col: str) -> DataFrame:
+    """Index-to-label lookup, broadcast when the dictionary's (known) size allows."""
     t = d.labels(idx_col, label_col)
-    return F.broadcast(t) if small or d.size <= BROADCAST_MAX_ROWS else t
+    return F.broadcast(t) if d.size <= BROADCAST_MAX_ROWS else t
 
 
 def user_top_k(model: FactorModel, k: int = 10, exclude: DataFrame | None = None) -> DataFrame:
@@ -135,7 +136,9 @@ def most_recommended_items(flat_user_lists: DataFrame, dicts: IdDictionaries,
     top = counts.orderBy(*order).limit(n)
     ranked = top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                         "game_idx", "times_recommended")
-    return (ranked.join(_labels(dicts.games, "game_idx", "game_name", small=True), "game_idx", "left")
+    # ``n`` rows meet the dictionary: broadcast the n rows, not the dictionary.
+    labels = dicts.games.labels("game_idx", "game_name")
+    return (labels.join(F.broadcast(ranked), "game_idx", "right")
             .select("rank", "game_idx", "game_name", "times_recommended"))
 
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playrank.runtime import broadcast_if_small
+
 SESSION_COLS = ("session_id", "user_id", "game_id", "started_at", "minutes_played", "platform",
                 "received_at")
 
@@ -40,15 +42,15 @@ def sessions_to_play_hours(sessions: DataFrame, catalog: DataFrame):
     ``left_out`` lists the current sessions whose game id is not in the catalogue.
     """
     current = current_sessions(sessions)
-    names = catalog.select("game_id", "game_name")  # bounded catalogue
-    known = current.join(F.broadcast(names), "game_id", "inner")
+    names = broadcast_if_small(catalog.select("game_id", "game_name"))
+    known = current.join(names, "game_id", "inner")
     play = (known.where(F.col("minutes_played").isNotNull())
             .groupBy("user_id", "game_id")
             .agg(F.first("game_name").alias("game_name"),
                  F.sum("minutes_played").alias("_minutes"))
             .select("user_id", "game_id", "game_name", F.lit("play").alias("behaviour"),
                     (F.col("_minutes") / F.lit(60.0)).cast("float").alias("value")))
-    left_out = current.join(F.broadcast(names.select("game_id")), "game_id", "left_anti")
+    left_out = current.join(names.select("game_id"), "game_id", "left_anti")
     return play, left_out
 
 

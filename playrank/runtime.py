@@ -56,6 +56,13 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when its row count is proven to be at most ``max_rows``;
+    otherwise unchanged, so the join falls back to a shuffle (split by AQE when skewed)."""
+    from pyspark.sql import functions as F
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its (shared) file system."""
     jvm = spark.sparkContext._jvm
