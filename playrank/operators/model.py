@@ -12,7 +12,9 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
-from pyspark.ml.evaluation import RegressionEvaluator
+import math
+
+from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
@@ -90,9 +92,10 @@ def tune_als_grid(train: DataFrame, grid: dict | None = None, num_folds: int = 3
                   parallelism: int = 1):
     """K-fold cross-validated grid search by RMSE; the best config is refitted on all rows.
 
-    ``grid`` needs the keys ``rank``, ``reg_param`` and ``max_iter``.  Returns
-    ``(best_model, report)`` where ``report`` has one row per config:
-    (rank, reg_param, max_iter, mean_rmse, is_best).
+    ``grid`` needs the keys ``rank``, ``reg_param`` and ``max_iter``.  Folds are seeded random
+    thirds (``num_folds``); each fold is scored only on rows whose member and game were trained
+    on the other folds.  Returns ``(best_model, report)`` where ``report`` has one row per
+    config: (rank, reg_param, max_iter, mean_rmse, is_best).
     """
     grid = grid or DEFAULT_GRID
     missing = {"rank", "reg_param", "max_iter"} - set(grid)
@@ -105,16 +108,17 @@ def tune_als_grid(train: DataFrame, grid: dict | None = None, num_folds: int = 3
             .addGrid(als.regParam, [float(x) for x in grid["reg_param"]])
             .addGrid(als.maxIter, list(grid["max_iter"]))
             .build())
-    evaluator = RegressionEvaluator(metricName="rmse", labelCol=rating_col,
-                                    predictionCol="prediction")
+    evaluator = HeldOutRmse(rating_col)
     cv = CrossValidator(estimator=als, estimatorParamMaps=maps, evaluator=evaluator,
                         numFolds=num_folds, seed=seed, parallelism=parallelism)
     data = _rated(train, rating_col).select(user_col, item_col, rating_col)
     cv_model = cv.fit(data)
     metrics = list(cv_model.avgMetrics)
     best_i = min(range(len(metrics)), key=lambda i: metrics[i])
-    rows = [(int(m[als.rank]), float(m[als.regParam]), int(m[als.maxIter]), float(metrics[i]),
-             i == best_i) for i, m in enumerate(maps)]
+    # A config that could score no row of some fold has no mean RMSE (null in the report).
+    rows = [(int(m[als.rank]), float(m[als.regParam]), int(m[als.maxIter]),
+             float(metrics[i]) if math.isfinite(metrics[i]) else None, i == best_i)
+            for i, m in enumerate(maps)]
     spark = train.sparkSession
     report = spark.createDataFrame(
         rows, "rank int, reg_param double, max_iter int, mean_rmse double, is_best boolean")
@@ -124,6 +128,31 @@ def tune_als_grid(train: DataFrame, grid: dict | None = None, num_folds: int = 3
     return FactorModel(best.userFactors, best.itemFactors, best_params), report
 
 
+class HeldOutRmse(Evaluator):
+    """RMSE between a label and the prediction over the rows that were scored.
+
+    Unlike MLlib's ``RegressionEvaluator`` it accepts a fold in which no row could be scored
+    (every member or game cold) and reports it as infinitely bad, so such a config is never
+    chosen and the search goes on.
+    """
+
+    def __init__(self, label_col: str = "log_hours", prediction_col: str = "prediction"):
+        super().__init__()
+        self.label_col = label_col
+        self.prediction_col = prediction_col
+
+    def _evaluate(self, dataset: DataFrame) -> float:
+        y = F.col(self.label_col).cast("double")
+        p = F.col(self.prediction_col).cast("double")
+        row = (dataset.where(y.isNotNull() & p.isNotNull() & ~F.isnan(p))
+               .agg(F.sqrt(F.avg((y - p) * (y - p))).alias("rmse"), F.count(F.lit(1)).alias("n"))
+               .first())
+        return float(row["rmse"]) if row["n"] else math.inf
+
+    def isLargerBetter(self) -> bool:
+        return False
+
+
 def dot(a: F.Column, b: F.Column) -> F.Column:
     """Dot product of two float arrays, accumulated in double."""
     return F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double")),

@@ -5,6 +5,7 @@ from playrank.sources.interactions import (
     INTERACTION_SCHEMA,
     load_interactions_csv,
     parse_interaction_lines,
+    read_export_lines,
     register_interactions_view,
     store_interaction_export,
     write_table,
@@ -15,6 +16,7 @@ __all__ = [
     "INTERACTION_SCHEMA",
     "load_interactions_csv",
     "parse_interaction_lines",
+    "read_export_lines",
     "register_interactions_view",
     "store_interaction_export",
     "write_table",
