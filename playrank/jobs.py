@@ -549,7 +549,7 @@ def tune_recommender_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     train = _side(prepared, "train").where(F.col("log_hours").isNotNull())
     best, report = fm.tune_als_grid(train, fm.DEFAULT_GRID, num_folds=3,
                                     num_blocks=_blocks_for(spark, train),
-                                    parallelism=max(1, min(4, spark.sparkContext.defaultParallelism)))
+                                    parallelism=fm.tuning_parallelism(spark))
     fm.save_bundle(best, dicts, run_folder(spark, "model") + "/tuned")
     return report
 
@@ -562,7 +562,7 @@ def evaluate_recommenders(spark: SparkSession, data_dir: str) -> DataFrame:
     blocks = _blocks_for(spark, train)
     default = fm.fit_implicit_als(train, **_default_args(), num_blocks=blocks)
     tuned, _ = fm.tune_als_grid(train, fm.DEFAULT_GRID, num_folds=3, num_blocks=blocks,
-                                parallelism=max(1, min(4, spark.sparkContext.defaultParallelism)))
+                                parallelism=fm.tuning_parallelism(spark))
     base = evaluate.mean_baseline_rmse(_side(prepared, "train"), test)
     return evaluate.compare_rmse(base, {"default": evaluate.model_rmse(default, test),
                                         "tuned": evaluate.model_rmse(tuned, test)})

@@ -54,6 +54,11 @@ def als_blocks(spark: SparkSession, n_rows: int, rows_per_block: int = 200_000,
     return max(1, min(parallel, max(min_blocks, -(-n_rows // rows_per_block))))
 
 
+def tuning_parallelism(spark: SparkSession, cap: int = 8) -> int:
+    """How many grid configs to fit at once: one per core, at most ``cap``."""
+    return max(1, min(cap, spark.sparkContext.defaultParallelism))
+
+
 def build_als(rank: int = 10, reg_param: float = 0.1, max_iter: int = 10, alpha: float = 1.0,
               seed: int = 42, user_col: str = "user_idx", item_col: str = "game_idx",
               rating_col: str = "log_hours", num_blocks: int | None = None,

@@ -128,8 +128,30 @@ def build_dictionary(df: DataFrame, label_col: str) -> Dictionary:
 
 def encode_ids(df: DataFrame, user_col: str = "user_id",
                game_col: str = "game_name") -> IdDictionaries:
-    """Fit the member and game dictionaries on ``df`` (usually the play rows)."""
-    return IdDictionaries(build_dictionary(df, user_col), build_dictionary(df, game_col))
+    """Fit the member and game dictionaries on ``df`` (usually the play rows).
+
+    Both are built from one scan and one ranking pass: every row contributes a (kind, label)
+    entry per id, the entries are counted with a partial aggregate and ranked by
+    (kind, count desc, label), and each kind's indices start at 0.
+    """
+    entries = df.select(F.explode(F.array(
+        F.struct(F.lit("game").alias("kind"), F.col(game_col).alias("label")),
+        F.struct(F.lit("user").alias("kind"), F.col(user_col).alias("label")))).alias("e"))
+    counts = (entries.select("e.kind", "e.label").where(F.col("label").isNotNull())
+              .groupBy("kind", "label").agg(F.count(F.lit(1)).alias("row_count")))
+    ranked = dense_rank_table(counts, [F.asc("kind"), F.desc("row_count"), F.asc("label")],
+                              "_pos")
+    sizes = {r["kind"]: int(r["n"]) for r in ranked.groupBy("kind").agg(
+        F.count(F.lit(1)).alias("n")).collect()}
+    n_games, n_users = sizes.get("game", 0), sizes.get("user", 0)
+
+    def part(kind, start):
+        return (ranked.where(F.col("kind") == kind)
+                .select("label", (F.col("_pos") - F.lit(start)).cast("int").alias("idx"),
+                        "row_count"))
+
+    return IdDictionaries(Dictionary(part("user", n_games), n_users),
+                          Dictionary(part("game", 0), n_games))
 
 
 def dictionary_rows(dicts: IdDictionaries) -> DataFrame:
