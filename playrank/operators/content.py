@@ -62,8 +62,9 @@ def hybrid_content_scores(model: FactorModel, user_labels: DataFrame, game_label
     """Top-``k`` catalogue games per member by the blended score.
 
     ``user_labels`` maps (user_idx, user_id) and ``game_labels`` (game_idx, game_name) for the
-    model's indices; ``profiles`` is :func:`user_genre_profiles`.  Members need factors or a
-    genre profile; every catalogue title is a candidate.  Returns
+    model's indices (the dictionaries fitted on the play rows); ``profiles`` is
+    :func:`user_genre_profiles`.  Members need factors or a genre profile; every catalogue
+    title is a candidate.  Returns
     (user_id, rank, game_id, game_name, score).
     """
     games = catalogue_by_name(catalog)
@@ -93,18 +94,19 @@ def hybrid_content_scores(model: FactorModel, user_labels: DataFrame, game_label
     shares = profiles.groupBy("user_id").agg(F.map_from_entries(
         F.collect_list(F.struct("genre", "share"))).alias("_m"))
     prof_vec = _unit(F.array(*[F.coalesce(F.col("_m")[g], F.lit(0.0)) for g in vocab]))
-    factors = model.user_factors.withColumnRenamed("id", "user_idx").join(user_labels, "user_idx")
-    members = factors.join(shares, "user_id", "full_outer")
-    ids = members.select("user_id").where(F.col("user_id").isNotNull()).distinct()
-    member_ids = dense_rank_table(ids, [F.asc("user_id")], "uid")
-    user = (members.join(member_ids, "user_id", "inner")
-            .select(F.col("uid").alias("id"),
-                    F.concat(F.transform(F.coalesce(F.col("features").cast("array<double>"),
-                                                    zeros_f), lambda x: x * wm),
-                             F.transform(F.coalesce(prof_vec, zeros_g), lambda x: x * wc))
-                    .cast("array<float>").alias("features")))
+    # Every member with factors or a genre profile has play rows, so the member dictionary
+    # (user_labels) indexes them all; members with neither are left out.
+    factors = model.user_factors.withColumnRenamed("id", "user_idx")
+    members = (user_labels.join(factors, "user_idx", "left").join(shares, "user_id", "left")
+               .where(F.col("features").isNotNull() | F.col("_m").isNotNull()))
+    user = members.select(
+        F.col("user_idx").alias("id"),
+        F.concat(F.transform(F.coalesce(F.col("features").cast("array<double>"), zeros_f),
+                             lambda x: x * wm),
+                 F.transform(F.coalesce(prof_vec, zeros_g), lambda x: x * wc))
+        .cast("array<float>").alias("features"))
     top = top_k_dot(user, item, k)
-    return (top.join(member_ids.withColumnRenamed("uid", "q_id"), "q_id")
+    return (top.join(user_labels.select(F.col("user_idx").alias("q_id"), "user_id"), "q_id")
             .join(broadcast_if_small(games.select(F.col("gpos").alias("c_id"), "game_id",
                                                   "game_name")), "c_id")
             .select("user_id", "rank", "game_id", "game_name", "score"))
