@@ -379,9 +379,8 @@ SELECT rule, CAST(violations AS BIGINT) AS violations, CAST(total_rows AS BIGINT
 
 def quarantine_invalid_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows unfit for training with the first check they fail; writes clean and quarantined logs."""
-    base = run_folder(spark, "quarantine")
     _, quarantined = quality.quarantine_invalid_interactions(
-        _log(spark, data_dir), f"{base}/clean", f"{base}/quarantine")
+        _log(spark, data_dir), run_folder(spark, "quarantine"))
     return quarantined
 
 

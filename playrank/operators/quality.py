@@ -78,24 +78,25 @@ def quarantine_reason() -> F.Column:
             .when((b == PURCHASE) & (v != 1), "purchase_value_not_one"))
 
 
-def quarantine_invalid_interactions(df: DataFrame, clean_path: str | None = None,
-                                    quarantine_path: str | None = None,
+def quarantine_invalid_interactions(df: DataFrame, out_dir: str | None = None,
                                     overwrite: bool = False):
     """Split the log into (clean, quarantined); quarantined rows carry a ``reason``.
 
-    With paths, the clean rows and the quarantined rows are written as two tables (refusing
-    existing targets unless ``overwrite``) and read back.
+    With ``out_dir`` both sides are written in one pass over the input, partitioned by
+    ``status``: the clean log under ``out_dir/status=clean`` and the quarantine (with reasons)
+    under ``out_dir/status=quarantined``; an existing ``out_dir`` is refused unless
+    ``overwrite``.  Returns the two sides as DataFrames.
     """
     cols = ["user_id", "game_name", "behaviour", "value"]
     tagged = df.select(*cols, quarantine_reason().alias("reason"))
-    if clean_path is None and quarantine_path is None:
-        return (tagged.where(F.col("reason").isNull()).select(*cols),
-                tagged.where(F.col("reason").isNotNull()))
-    mode = "overwrite" if overwrite else "errorifexists"
-    tagged.where(F.col("reason").isNull()).select(*cols).write.mode(mode).parquet(clean_path)
-    tagged.where(F.col("reason").isNotNull()).write.mode(mode).parquet(quarantine_path)
-    spark = df.sparkSession
-    return spark.read.parquet(clean_path), spark.read.parquet(quarantine_path)
+    if out_dir is not None:
+        status = F.when(F.col("reason").isNull(), "clean").otherwise("quarantined")
+        (tagged.withColumn("status", status).write
+         .mode("overwrite" if overwrite else "errorifexists")
+         .partitionBy("status").parquet(out_dir))
+        tagged = df.sparkSession.read.parquet(out_dir)
+    return (tagged.where(F.col("reason").isNull()).select(*cols),
+            tagged.where(F.col("reason").isNotNull()).select(*cols, "reason"))
 
 
 def deduplicate_play_pairs(df: DataFrame) -> DataFrame:

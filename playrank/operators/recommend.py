@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from playrank.functions.columns import PLAY, behaviour_is
 from playrank.operators.model import FactorModel
-from playrank.operators.prepare import Dictionary, IdDictionaries
+from playrank.operators.prepare import Dictionary, IdDictionaries, dense_rank_table
 from playrank.operators.topk import top_k_dot
 from playrank.runtime import BROADCAST_MAX_ROWS, fits_broadcast
 
@@ -160,14 +160,14 @@ def recommend_unplayed_items(model: FactorModel, history: DataFrame, k: int = 10
 def popular_games(interactions: DataFrame) -> DataFrame:
     """Games of the play rows ranked by total hours: (rank, game_name).
 
-    Each value is rounded to 2 decimals and summed exactly; ties by ascending title.
+    Each value is rounded to 2 decimals and summed exactly; ties by ascending title.  The
+    ranking is the distributed sort-and-offsets ranking, so no task holds every title.
     """
     play = interactions.where(behaviour_is(PLAY) & F.col("game_name").isNotNull())
     totals = play.groupBy("game_name").agg(
         F.coalesce(F.sum(F.col("value").cast("decimal(20,2)")), F.lit(0)).alias("_total"))
-    # One row per title of a bounded catalogue: a single ordered window is small.
-    w = Window.orderBy(F.desc("_total"), F.asc("game_name"))
-    return totals.select(F.row_number().over(w).cast("int").alias("rank"), "game_name")
+    ranked = dense_rank_table(totals, [F.desc("_total"), F.asc("game_name")], "_pos")
+    return ranked.select((F.col("_pos") + 1).cast("int").alias("rank"), "game_name")
 
 
 def _list_sizes(requests: DataFrame, default_items: int) -> DataFrame:

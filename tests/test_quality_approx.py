@@ -67,3 +67,15 @@ def test_heavy_hitters(spark):
     got = {r.game_name: r.rows_estimate for r in approx.approx_heavy_hitter_games(log).collect()}
     assert {g for g, c in exact.items() if c >= 0.01 * n} <= got.keys()
     assert all(exact[g] >= 0.009 * n and abs(got[g] - exact[g]) <= 0.001 * n for g in got)
+
+
+def test_quarantine_writes_both_sides_once(spark, tmp_path):
+    import pytest
+    df = rows(spark, [("u", "g", "play", 1.0), (None, "g", "play", 1.0), ("u", "g", "Play", 2.0)])
+    out = f"{tmp_path}/q"
+    clean, bad = quality.quarantine_invalid_interactions(df, out)
+    assert clean.count() == 1 and sorted(r.reason for r in bad.collect()) == [
+        "bad_behaviour", "null_user_id"]
+    assert spark.read.parquet(f"{out}/status=clean").count() == 1
+    with pytest.raises(Exception):
+        quality.quarantine_invalid_interactions(df, out)
