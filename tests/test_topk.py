@@ -70,3 +70,19 @@ def test_empty_sides(spark):
     one = _factors(spark, [1], [[1.0, 2.0]])
     assert topk.top_k_dot(empty, one, 5).count() == 0
     assert topk.top_k_dot(one, empty, 5).count() == 0
+
+
+def test_nested_lists_flatten_back(spark):
+    from playrank.operators import model as fm
+    from playrank.operators import recommend
+    rng = np.random.default_rng(9)
+    m = fm.FactorModel(_factors(spark, range(30), rng.random((30, 4))),
+                       _factors(spark, range(20), rng.random((20, 4))))
+    nested = recommend.recommend_for_all_users(m, 5)
+    assert nested.schema.simpleString() == (
+        "struct<user_idx:int,recommendations:array<struct<game_idx:int,rating:float>>>")
+    flat = recommend.flatten_recommendations(nested, "user_idx", "game_idx")
+    direct = recommend.user_top_k(m, 5)
+    key = ["user_idx", "game_idx", "rank", "predicted_score"]
+    assert sorted(tuple(r) for r in flat.select(*key).collect()) == \
+        sorted(tuple(r) for r in direct.select(*key).collect())
