@@ -35,8 +35,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Largest broadcast side of the block product, in bytes of vector data.
 BROADCAST_MAX_BYTES = 256 * 1024 * 1024
-# Vectors per block of the streamed side and of the broadcast side.
-STREAM_BLOCK = 2048
+# Vectors per block of the streamed side and of the broadcast side.  Scores are computed in
+# chunks of MAX_SCORES_PER_CHUNK, so block sizes bound the task's input, not its working memory.
+STREAM_BLOCK = 16384
 SMALL_BLOCK = 8192
 # Scores materialised at once inside a task (rows x candidates), bounding task memory.
 MAX_SCORES_PER_CHUNK = 1 << 22
@@ -74,8 +75,22 @@ def _top_rows(scores: np.ndarray, k: int):
     return rows[keep], pos[keep], sc[keep], ranks[keep]
 
 
+def _merge_top(parts, k: int) -> pd.DataFrame:
+    """Keep each query's best ``k`` of the partial lists of one task and renumber the ranks."""
+    out = pd.concat(parts, ignore_index=True)
+    if len(parts) > 1:
+        out = (out.sort_values(["q_id", "score", "c_id"], ascending=[True, False, True],
+                               kind="stable")
+               .groupby("q_id", sort=False).head(k).reset_index(drop=True))
+        out["rank"] = (out.groupby("q_id", sort=False).cumcount() + 1).astype(np.int32)
+    return out
+
+
 def _score_pairs(k: int, rank: int, with_excl: bool):
     def score(batches):
+        # Every block pair of this task contributes a partial list per query; they are merged
+        # here, so at most k rows per query leave the task however many pairs it scored.
+        parts = []
         for pdf in batches:
             for row in pdf.itertuples(index=False):
                 q_ids = np.asarray(row.q_ids, dtype=np.int64)
@@ -105,12 +120,14 @@ def _score_pairs(k: int, rank: int, with_excl: bool):
                     if top is None or len(top[0]) == 0:
                         continue
                     r, cpos, sc, rk = top
-                    yield pd.DataFrame({
+                    parts.append(pd.DataFrame({
                         "q_id": q_ids[lo + r].astype(np.int32),
                         "c_id": c_ids[cpos].astype(np.int32),
                         "score": sc,
                         "rank": rk.astype(np.int32),
-                    })
+                    }))
+        if parts:
+            yield _merge_top(parts, k)
     return score
 
 
