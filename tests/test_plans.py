@@ -50,3 +50,19 @@ def test_batch_job_resumes_after_interruption(spark, tmp_path):
     lists = spark.read.option("header", "true").csv(
         f"{second['recommend'].output}/user_recommendations")
     assert lists.count() > 0
+
+
+def test_score_blocks_spread_and_catalogue_side_broadcast(spark):
+    import numpy as np
+
+    from playrank.operators import topk
+    rng = np.random.default_rng(2)
+    users = spark.createDataFrame([(i, rng.random(4).tolist()) for i in range(500)],
+                                  "id int, features array<float>")
+    games = spark.createDataFrame([(i, rng.random(4).tolist()) for i in range(40)],
+                                  "id int, features array<float>")
+    plan = _plan(topk.top_k_dot(users, games, 5))
+    assert "REPARTITION_BY_NUM" in plan              # one score block per task
+    assert "BroadcastNestedLoopJoin" in plan and "BroadcastExchange" in plan
+    assert "CartesianProduct" not in plan
+    assert "MapInPandas" in plan
