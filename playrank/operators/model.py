@@ -81,11 +81,20 @@ def _rated(train: DataFrame, rating_col: str) -> DataFrame:
 def fit_implicit_als(train: DataFrame, rank: int = 10, reg_param: float = 0.1,
                      max_iter: int = 10, alpha: float = 1.0, seed: int = 42,
                      user_col: str = "user_idx", item_col: str = "game_idx",
-                     rating_col: str = "log_hours", num_blocks: int | None = None) -> FactorModel:
-    """Fit implicit ALS on the rated training rows (each row one observation)."""
+                     rating_col: str = "log_hours", num_blocks: int | None = None,
+                     sum_pairs: bool = False) -> FactorModel:
+    """Fit implicit ALS on the rated training rows.
+
+    By default each row is one observation, so a repeated (member, game) pair weighs more.
+    ``sum_pairs`` first sums the ratings of each pair (a partial aggregate) so every pair is one
+    observation.
+    """
     als = build_als(rank, reg_param, max_iter, alpha, seed, user_col, item_col, rating_col,
                     num_blocks)
-    model = als.fit(_rated(train, rating_col).select(user_col, item_col, rating_col))
+    rated = _rated(train, rating_col).select(user_col, item_col, rating_col)
+    if sum_pairs:
+        rated = rated.groupBy(user_col, item_col).agg(F.sum(rating_col).alias(rating_col))
+    model = als.fit(rated)
     params = {"rank": rank, "reg_param": reg_param, "max_iter": max_iter, "alpha": alpha,
               "seed": seed}
     return FactorModel(model.userFactors, model.itemFactors, params)

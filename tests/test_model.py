@@ -83,3 +83,16 @@ def test_grid_search_reports_every_config(spark):
     assert best.user_factors.select(F.size("features")).first()[0] == best_row.rank
     with pytest.raises(ValueError):
         fm.tune_als_grid(ratings, {"rank": [2]})
+
+
+def test_summing_repeated_pairs_equals_fitting_the_sums(spark):
+    rows = [(0, 0, 1.0), (0, 0, 2.0), (0, 1, 0.5), (1, 1, 2.0), (1, 0, 1.0), (2, 1, 1.5)]
+    df = spark.createDataFrame(rows, "user_idx int, game_idx int, log_hours double")
+    summed = spark.createDataFrame([(0, 0, 3.0), (0, 1, 0.5), (1, 1, 2.0), (1, 0, 1.0), (2, 1, 1.5)],
+                                   "user_idx int, game_idx int, log_hours double")
+    a = fm.fit_implicit_als(df, rank=2, max_iter=5, num_blocks=1, sum_pairs=True)
+    b = fm.fit_implicit_als(summed, rank=2, max_iter=5, num_blocks=1)
+    fa = {r.id: r.features for r in a.user_factors.collect()}
+    fb = {r.id: r.features for r in b.user_factors.collect()}
+    assert fa.keys() == fb.keys()
+    assert all(np.allclose(fa[i], fb[i], atol=1e-5) for i in fa)
