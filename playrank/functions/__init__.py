@@ -7,6 +7,8 @@ from playrank.functions.columns import (
     cap_above,
     histogram_bin,
     ln_one_plus,
+    plus_minutes,
+    seconds_between,
     split_bucket,
     split_label,
 )
@@ -18,6 +20,8 @@ __all__ = [
     "cap_above",
     "histogram_bin",
     "ln_one_plus",
+    "plus_minutes",
+    "seconds_between",
     "split_bucket",
     "split_label",
 ]

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DayTimeIntervalType, DecimalType
 
 # The two behaviour values of the interaction log.  Matching is exact: 'Play', ' play' and
 # null are not play rows.
@@ -62,3 +63,18 @@ def histogram_bin(x: Column, lo: Column, hi: Column, n: int) -> Column:
     """
     raw = F.floor((x - lo) / (hi - lo) * F.lit(n))
     return F.least(raw, F.lit(n - 1)).cast("int")
+
+
+def seconds_between(start, end) -> Column:
+    """Seconds from ``start`` to ``end`` (``timestamp_ntz``) as double, on the wall-clock values.
+
+    Subtracting the two gives a day-time interval without consulting the session time zone
+    (``timestampdiff`` would shift a time inside a daylight-saving gap by an hour).
+    """
+    second = DayTimeIntervalType(DayTimeIntervalType.SECOND, DayTimeIntervalType.SECOND)
+    return ((_col(end) - _col(start)).cast(second).cast(DecimalType(20, 6)).cast("double"))
+
+
+def plus_minutes(ts, minutes) -> Column:
+    """``ts`` plus a whole number of minutes, as wall-clock arithmetic."""
+    return _col(ts) + F.make_dt_interval(F.lit(0), F.lit(0), _col(minutes))

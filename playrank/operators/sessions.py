@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playrank.functions.columns import plus_minutes, seconds_between
 from playrank.runtime import broadcast_if_small
 
 SESSION_COLS = ("session_id", "user_id", "game_id", "started_at", "minutes_played", "platform",
@@ -57,8 +58,8 @@ def sessions_to_play_hours(sessions: DataFrame, catalog: DataFrame):
 def late_session_audit(sessions: DataFrame, max_delay_hours: float = 24.0) -> DataFrame:
     """Sessions whose first delivery came more than ``max_delay_hours`` after the session ended."""
     first = first_deliveries(sessions)
-    end = F.timestamp_add("MINUTE", F.coalesce(F.col("minutes_played"), F.lit(0)), F.col("started_at"))
-    delay = F.timestamp_diff("MICROSECOND", end, F.col("received_at")) / F.lit(3_600_000_000.0)
+    end = plus_minutes("started_at", F.coalesce(F.col("minutes_played"), F.lit(0)))
+    delay = seconds_between(end, F.col("received_at")) / F.lit(3600.0)
     return (first.select("session_id", "user_id", "game_id", "started_at",
                          F.col("received_at").alias("first_received_at"),
                          delay.cast("double").alias("delay_hours"))
@@ -72,8 +73,7 @@ def time_decayed_preferences(sessions: DataFrame, half_life_days: float = 30.0)
     """
     t0 = sessions.agg(F.max("started_at").alias("_t0"))
     current = current_sessions(sessions).where(F.col("minutes_played").isNotNull())
-    age_days = (F.timestamp_diff("MICROSECOND", F.col("started_at"), F.col("_t0"))
-                / F.lit(86_400_000_000.0))
+    age_days = seconds_between("started_at", "_t0") / F.lit(86_400.0)
     hours = F.col("minutes_played") / F.lit(60.0)
     weighted = current.crossJoin(F.broadcast(t0)).select(  # one-row reference time
         "user_id", "game_id", hours.alias("h"),

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from playrank.functions.columns import seconds_between
 from playrank.operators.sessions import SESSION_COLS
 from playrank.runtime import path_exists
 
@@ -122,10 +123,10 @@ def stream_daily_game_minutes(stream: DataFrame, sink: str, checkpoint: str,
     :func:`daily_game_minutes`.
     """
     hold = max_delay_days + 1
-    start_us = F.unix_micros(F.col("started_at").cast("timestamp"))
-    recv_us = F.unix_micros(F.col("received_at").cast("timestamp"))
+    # The delay is measured on the wall-clock values themselves, independent of any time zone.
+    delay = seconds_between("started_at", "received_at")
     rows = (stream
-            .where(recv_us - start_us <= F.lit(max_delay_days * 86_400_000_000))
+            .where(delay <= F.lit(float(max_delay_days * 86_400)))
             .withColumn("_event", F.col("started_at").cast("timestamp"))
             .withWatermark("_event", f"{hold} days"))
     latest = (rows.groupBy("session_id", "game_id", F.to_date("started_at").alias("day"), "_event")

@@ -117,3 +117,25 @@ def test_incremental_append_is_exactly_once(spark, tmp_path):
                                                f"{base}/table", f"{base}/ck"))
     got = sorted(tuple(r) for r in spark.read.parquet(f"{base}/table").collect())
     assert got == [(1, "u1", "A", "play", 1.0), (3, "u2", "B, C", "play", 2.5)]
+
+
+def test_time_arithmetic_ignores_the_session_time_zone(spark):
+    # Made-up sessions; the first starts inside a daylight-saving gap of New York.
+    rows = [(1, "a", 10, dt.datetime(2016, 3, 13, 2, 42, 4), 50, "mac", dt.datetime(2016, 4, 20, 3, 0)),
+            (2, "a", 10, dt.datetime(2016, 6, 21, 16, 52, 30), 96, "mac", dt.datetime(2016, 6, 21, 18, 0)),
+            (3, "b", 11, dt.datetime(2016, 12, 29, 23, 45, 20), None, None, dt.datetime(2016, 12, 30, 1, 0))]
+    df = spark.createDataFrame(rows, SCHEMA)
+    results = []
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for tz in ["UTC", "America/New_York"]:
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            decayed = sorted(tuple(r) for r in batch.time_decayed_preferences(df, 30.0).collect())
+            late = sorted(tuple(r) for r in batch.late_session_audit(df, 24.0).collect())
+            results.append((decayed, late))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert results[0] == results[1]
+    late = results[0][1]
+    assert [r[0] for r in late] == [1]
+    assert late[0][-1] == (dt.datetime(2016, 4, 20, 3, 0) - dt.datetime(2016, 3, 13, 3, 32, 4)).total_seconds() / 3600
