@@ -19,7 +19,7 @@ from playrank.functions.columns import PLAY, behaviour_is
 from playrank.operators.model import FactorModel
 from playrank.operators.prepare import dense_rank_table
 from playrank.operators.topk import top_k_dot
-from playrank.runtime import broadcast_if_small
+from playrank.runtime import broadcast_if_small, materialize
 
 # Largest genre vocabulary turned into vector positions.
 MAX_GENRES = 10_000
@@ -105,7 +105,9 @@ def hybrid_content_scores(model: FactorModel, user_labels: DataFrame, game_label
                              lambda x: x * wm),
                  F.transform(F.coalesce(prof_vec, zeros_g), lambda x: x * wc))
         .cast("array<float>").alias("features"))
-    top = top_k_dot(user, item, k)
+    # Both vector tables are written once: the scorer reads each several times, and the member
+    # vectors come from a pass over the whole log.
+    top = top_k_dot(materialize(user, "hybrid-members"), materialize(item, "hybrid-games"), k)
     return (top.join(user_labels.select(F.col("user_idx").alias("q_id"), "user_id"), "q_id")
             .join(broadcast_if_small(games.select(F.col("gpos").alias("c_id"), "game_id",
                                                   "game_name")), "c_id")
