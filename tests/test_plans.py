@@ -66,3 +66,10 @@ def test_score_blocks_spread_and_catalogue_side_broadcast(spark):
     assert "BroadcastNestedLoopJoin" in plan and "BroadcastExchange" in plan
     assert "CartesianProduct" not in plan
     assert "MapInPandas" in plan
+
+
+def test_dictionary_lookups_are_broadcast(spark):
+    prepared, _ = prepare.prepare_play_training_set(_log(spark))
+    plan = _plan(prepared)
+    assert plan.count("BroadcastHashJoin") >= 2      # member and game lookups
+    assert "SortMergeJoin" not in plan
