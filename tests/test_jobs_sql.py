@@ -12,7 +12,7 @@ PAIRS = sorted(name[: -len("_SQL")].lower() for name in dir(jobs)
                if name.endswith("_SQL") and name != "PREPARED_PLAY_ROWS_CTE")
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", PAIRS)
 def test_job_matches_sql(spark, name, folder):
     data_dir = os.path.join(data_root(), folder)
