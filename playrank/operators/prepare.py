@@ -87,8 +87,9 @@ def dense_rank_table(counts: DataFrame, order_cols, idx_col: str = "idx",
     """Give the rows of ``counts`` dense 0-based positions in ``order_cols`` order.
 
     The global sort range-partitions the rows; each row's position is its partition's offset
-    plus its place in the partition.  The sorted rows are checkpointed once, so positions and
-    offsets are derived from exactly the same partitioning however often the result is read.
+    plus its place in the partition.  The sorted rows, with their partition and position
+    columns, are written once as a table in the run folder, so positions and offsets come from
+    exactly the same partitioning however often the result is read.
     With ``with_size`` returns ``(table, number_of_rows)``.
     """
     ordered = counts.orderBy(*order_cols).select(
