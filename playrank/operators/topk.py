@@ -8,9 +8,10 @@ the smaller candidate id.  This is the all-pairs scoring behind "top-N games per
 1. Both tables are cut into blocks of vectors (one row per block).  The larger table is the
    streamed side and is spread over many partitions; the smaller one (a bounded catalogue in
    practice) is broadcast when its size is within ``BROADCAST_MAX_BYTES``.
-2. Each (streamed block, broadcast block) pair is scored inside a task with one vectorised
-   matrix product (Arrow batches into NumPy), and only each query's best ``k`` candidates of
-   that pair leave the task - never the query x candidate matrix.
+2. Each (streamed block, broadcast block) pair is scored inside a task with vectorised matrix
+   products in bounded chunks (Arrow batches into NumPy); the partial lists of all pairs the
+   task scored are merged there, so only each query's best ``k`` candidates leave the task -
+   never the query x candidate matrix.
 3. When the candidates span more than one block, the per-block winners are merged with a
    ``row_number() <= k`` window, which Spark plans as a partial top-k before the shuffle.
 
