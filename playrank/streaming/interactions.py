@@ -5,9 +5,9 @@
   the checkpoint records source progress, so across runs and restarts each line is written
   exactly once and committed files are never rewritten.
 * :func:`stream_behaviour_breakdown` keeps the behaviour breakdown current.  Distinct counts are
-  not streaming aggregates, so member and game counts come from de-duplicated
-  (behaviour, id) streams whose state holds each pair once; three complete-mode aggregates are
-  written whole at every micro-batch (they have one row per behaviour value).
+  not streaming aggregates, so member and game counts come from a de-duplicated
+  (behaviour, kind, id) stream whose state holds each pair once; one complete-mode aggregate
+  (a few rows per behaviour value) is written whole at every micro-batch.
 """
 
 from __future__ import annotations
@@ -37,36 +37,37 @@ def _overwrite(path: str):
 
 def stream_behaviour_breakdown(stream: DataFrame, out_dir: str, checkpoint_dir: str,
                                available_now: bool = True) -> list:
-    """Start the three queries maintaining rows, members and games per behaviour value."""
-    parts = {
-        "rows": stream.groupBy("behaviour").agg(F.count(F.lit(1)).alias("row_count")),
-        "users": (stream.where(F.col("user_id").isNotNull()).select("behaviour", "user_id")
-                  .dropDuplicates().groupBy("behaviour")
-                  .agg(F.count(F.lit(1)).alias("unique_users"))),
-        "games": (stream.where(F.col("game_name").isNotNull()).select("behaviour", "game_name")
-                  .dropDuplicates().groupBy("behaviour")
-                  .agg(F.count(F.lit(1)).alias("unique_games"))),
-    }
-    queries = []
-    for name, df in parts.items():
-        w = (df.writeStream.outputMode("complete")
-             .option("checkpointLocation", f"{checkpoint_dir}/{name}")
-             .foreachBatch(_overwrite(f"{out_dir}/{name}")))
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-        queries.append(w.start())
-    return queries
+    """Start the query maintaining rows, members and games per behaviour value.
+
+    One query reads the source once per micro-batch: the raw rows feed the row counts, and a
+    de-duplicated stream of (behaviour, kind, id) entries - whose state holds each pair once -
+    feeds the distinct member and game counts.  The complete result (one row per behaviour and
+    kind) is rewritten at every micro-batch.
+    """
+    ids = (stream.select("behaviour", F.explode(F.array(
+        F.struct(F.lit("user").alias("kind"), F.col("user_id").alias("key")),
+        F.struct(F.lit("game").alias("kind"), F.col("game_name").alias("key")))).alias("e"))
+        .select("behaviour", "e.kind", "e.key").where(F.col("key").isNotNull())
+        .dropDuplicates(["behaviour", "kind", "key"]))
+    rows = stream.select("behaviour", F.lit("rows").alias("kind"),
+                         F.lit(None).cast("string").alias("key"))
+    counts = (ids.unionByName(rows).groupBy("behaviour", "kind")
+              .agg(F.count(F.lit(1)).alias("n")))
+    w = (counts.writeStream.outputMode("complete")
+         .option("checkpointLocation", f"{checkpoint_dir}/counts")
+         .foreachBatch(_overwrite(f"{out_dir}/counts")))
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
+    return [w.start()]
 
 
 def behaviour_breakdown_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current breakdown: (behaviour, row_count, unique_users, unique_games)."""
-    rows = spark.read.parquet(f"{out_dir}/rows")
-    users = spark.read.parquet(f"{out_dir}/users")
-    games = spark.read.parquet(f"{out_dir}/games")
-    key = "behaviour"
-    out = (rows.join(users, rows[key].eqNullSafe(users[key]), "left")
-           .select(rows[key], "row_count", "unique_users"))
-    out = (out.join(games, out[key].eqNullSafe(games[key]), "left")
-           .select(out[key], "row_count", "unique_users", "unique_games"))
-    return out.select(key, F.col("row_count").cast("long"),
-                      F.coalesce("unique_users", F.lit(0)).cast("long").alias("unique_users"),
-                      F.coalesce("unique_games", F.lit(0)).cast("long").alias("unique_games"))
+    counts = spark.read.parquet(f"{out_dir}/counts")
+
+    def of(kind):
+        return F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("n"))), F.lit(0)).cast("long")
+
+    return (counts.groupBy("behaviour")
+            .agg(of("rows").alias("row_count"), of("user").alias("unique_users"),
+                 of("game").alias("unique_games"))
+            .where(F.col("row_count") > 0))
