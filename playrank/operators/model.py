@@ -82,15 +82,16 @@ def fit_implicit_als(train: DataFrame, rank: int = 10, reg_param: float = 0.1,
                      max_iter: int = 10, alpha: float = 1.0, seed: int = 42,
                      user_col: str = "user_idx", item_col: str = "game_idx",
                      rating_col: str = "log_hours", num_blocks: int | None = None,
-                     sum_pairs: bool = False) -> FactorModel:
+                     sum_pairs: bool = False, checkpoint_interval: int = 10) -> FactorModel:
     """Fit implicit ALS on the rated training rows.
 
     By default each row is one observation, so a repeated (member, game) pair weighs more.
     ``sum_pairs`` first sums the ratings of each pair (a partial aggregate) so every pair is one
-    observation.
+    observation.  Every ``checkpoint_interval`` iterations the factors are checkpointed to the
+    shared checkpoint folder, so a lost executor costs at most that many iterations.
     """
     als = build_als(rank, reg_param, max_iter, alpha, seed, user_col, item_col, rating_col,
-                    num_blocks)
+                    num_blocks, checkpoint_interval)
     rated = _rated(train, rating_col).select(user_col, item_col, rating_col)
     if sum_pairs:
         rated = rated.groupBy(user_col, item_col).agg(F.sum(rating_col).alias(rating_col))
@@ -103,7 +104,7 @@ def fit_implicit_als(train: DataFrame, rank: int = 10, reg_param: float = 0.1,
 def tune_als_grid(train: DataFrame, grid: dict | None = None, num_folds: int = 3,
                   seed: int = 42, user_col: str = "user_idx", item_col: str = "game_idx",
                   rating_col: str = "log_hours", num_blocks: int | None = None,
-                  parallelism: int = 1):
+                  parallelism: int = 1, checkpoint_interval: int = 10):
     """K-fold cross-validated grid search by RMSE; the best config is refitted on all rows.
 
     ``grid`` needs the keys ``rank``, ``reg_param`` and ``max_iter``.  Folds are seeded random
@@ -116,7 +117,7 @@ def tune_als_grid(train: DataFrame, grid: dict | None = None, num_folds: int = 3
     if missing:
         raise ValueError(f"parameter grid lacks {sorted(missing)}")
     als = build_als(seed=seed, user_col=user_col, item_col=item_col, rating_col=rating_col,
-                    num_blocks=num_blocks)
+                    num_blocks=num_blocks, checkpoint_interval=checkpoint_interval)
     maps = (ParamGridBuilder()
             .addGrid(als.rank, list(grid["rank"]))
             .addGrid(als.regParam, [float(x) for x in grid["reg_param"]])
