@@ -86,6 +86,8 @@ def main_blocks(html: str | None) -> list[str]:
     """The blocks of the page's main text, in page order."""
     page = _Page()
     page.feed(html or "")
+    if page.rawdata.startswith("<!--"):  # a comment without an end is no text
+        page.rawdata = ""
     page.close()
     page.close_block()
     for node, text, linked in page.blocks:
