@@ -513,15 +513,11 @@ def _side(prepared, side):
     return prepared.where(F.col("split") == side)
 
 
-def _blocks_for(spark, rows):
-    return fm.als_blocks(spark, rows.count())
-
-
 def train_default_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the default implicit ALS on the training play rows and save it with its dictionaries."""
     prepared, dicts = _prepared(spark, data_dir)
     train = _side(prepared, "train").where(F.col("log_hours").isNotNull())
-    model = fm.fit_implicit_als(train, **_default_args(), num_blocks=_blocks_for(spark, train))
+    model = fm.fit_implicit_als(train, **_default_args())
     path = run_folder(spark, "model") + "/default"
     fm.save_bundle(model, dicts, path)
     saved, _ = fm.load_bundle(spark, path)
@@ -537,8 +533,7 @@ def purchase_feedback_model(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared, _ = prepare.prepare_play_training_set(_log(spark, data_dir),
                                                     behaviour=prepare.PURCHASE)
     train = _side(prepared, "train").where(F.col("value").isNotNull())
-    model = fm.fit_implicit_als(train, **_default_args(), rating_col="value",
-                                num_blocks=_blocks_for(spark, train))
+    model = fm.fit_implicit_als(train, **_default_args(), rating_col="value")
     return model.factor_rows()
 
 
@@ -547,7 +542,6 @@ def tune_recommender_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared, dicts = _prepared(spark, data_dir)
     train = _side(prepared, "train").where(F.col("log_hours").isNotNull())
     best, report = fm.tune_als_grid(train, fm.DEFAULT_GRID, num_folds=3,
-                                    num_blocks=_blocks_for(spark, train),
                                     parallelism=fm.tuning_parallelism(spark))
     fm.save_bundle(best, dicts, run_folder(spark, "model") + "/tuned")
     return report
@@ -558,9 +552,8 @@ def evaluate_recommenders(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared, _ = _prepared(spark, data_dir)
     train = _side(prepared, "train").where(F.col("log_hours").isNotNull())
     test = _side(prepared, "test")
-    blocks = _blocks_for(spark, train)
-    default = fm.fit_implicit_als(train, **_default_args(), num_blocks=blocks)
-    tuned, _ = fm.tune_als_grid(train, fm.DEFAULT_GRID, num_folds=3, num_blocks=blocks,
+    default = fm.fit_implicit_als(train, **_default_args())
+    tuned, _ = fm.tune_als_grid(train, fm.DEFAULT_GRID, num_folds=3,
                                 parallelism=fm.tuning_parallelism(spark))
     base = evaluate.mean_baseline_rmse(_side(prepared, "train"), test)
     return evaluate.compare_rmse(base, {"default": evaluate.model_rmse(default, test),
@@ -633,7 +626,7 @@ def hybrid_content_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = read_table(spark, data_dir, "game_catalog")
     prepared, dicts = _prepared(spark, data_dir)
     train = _side(prepared, "train").where(F.col("log_hours").isNotNull())
-    model = fm.fit_implicit_als(train, **_default_args(), num_blocks=_blocks_for(spark, train))
+    model = fm.fit_implicit_als(train, **_default_args())
     profiles = content.user_genre_profiles(log, catalog)
     return content.hybrid_content_scores(model, dicts.users.labels("user_idx", "user_id"),
                                          dicts.games.labels("game_idx", "game_name"),
@@ -736,7 +729,7 @@ def recommend_with_default_model(spark: SparkSession, data_dir: str) -> DataFram
     """Log -> prepared play rows -> default implicit ALS -> decoded top-10 games per member."""
     prepared, dicts = _prepared(spark, data_dir)
     train = _side(prepared, "train").where(F.col("log_hours").isNotNull())
-    model = fm.fit_implicit_als(train, **_default_args(), num_blocks=_blocks_for(spark, train))
+    model = fm.fit_implicit_als(train, **_default_args())
     return recommend.publish_user_recommendations(model, dicts, k=10)
 
 

@@ -21,9 +21,6 @@ from playrank.operators.prepare import dense_rank_table
 from playrank.operators.topk import top_k_dot
 from playrank.runtime import broadcast_if_small, materialize
 
-# Largest genre vocabulary turned into vector positions.
-MAX_GENRES = 10_000
-
 
 def catalogue_by_name(catalog: DataFrame) -> DataFrame:
     """One catalogue row per title: the one with the smallest game_id (game_name, game_id, genres)."""
@@ -51,9 +48,12 @@ def user_genre_profiles(log: DataFrame, catalog: DataFrame) -> DataFrame:
             .select("user_id", "genre", "hours", (F.col("hours") / F.col("_total")).alias("share")))
 
 
-def _unit(vec: F.Column) -> F.Column:
-    norm = F.sqrt(F.aggregate(vec, F.lit(0.0), lambda acc, x: acc + x * x))
-    return F.when(norm > 0, F.transform(vec, lambda x: x / norm)).otherwise(vec)
+def _unit(rows: DataFrame, out: str, vec: F.Column) -> DataFrame:
+    """Add ``vec`` scaled to length 1 as column ``out``; its length is computed once for a row."""
+    norm = F.sqrt(F.aggregate(out, F.lit(0.0), lambda acc, x: acc + x * x))
+    return (rows.withColumn(out, vec).withColumn("_norm", norm)
+            .withColumn(out, F.when(F.col("_norm") > 0, F.transform(out, lambda x: x / F.col("_norm")))
+                        .otherwise(F.col(out))).drop("_norm"))
 
 
 def hybrid_content_scores(model: FactorModel, user_labels: DataFrame, game_labels: DataFrame,
@@ -70,30 +70,29 @@ def hybrid_content_scores(model: FactorModel, user_labels: DataFrame, game_label
     games = catalogue_by_name(catalog)
     games = dense_rank_table(games, [F.asc("game_id")], "gpos")
     genres = (games.select(F.explode("genres").alias("g")).where(F.col("g").isNotNull())
-              .distinct().orderBy("g").limit(MAX_GENRES + 1))
+              .distinct().orderBy("g"))
     vocab = [r["g"] for r in genres.collect()]
-    if len(vocab) > MAX_GENRES:
-        raise ValueError("genre vocabulary too large for dense genre vectors")
     rank = int(model.params.get("rank") or
                model.item_factors.select(F.size("features")).first()[0])
     wm, wc = float(model_weight) ** 0.5, float(1.0 - model_weight) ** 0.5
     zeros_f = F.array_repeat(F.lit(0.0), rank)
     zeros_g = F.array_repeat(F.lit(0.0), len(vocab))
 
-    game_vec = _unit(F.array(*[F.when(F.array_contains("genres", g), 1.0).otherwise(0.0)
-                               for g in vocab]))
-    item = (games.join(broadcast_if_small(game_labels), "game_name", "left")
+    vectors = _unit(games, "_g", F.array(*[F.when(F.array_contains("genres", g), 1.0).otherwise(0.0)
+                                           for g in vocab]).cast("array<double>"))
+    item = (vectors.join(broadcast_if_small(game_labels), "game_name", "left")
             .join(broadcast_if_small(model.item_factors.withColumnRenamed("id", "game_idx")),
                   "game_idx", "left")
             .select(F.col("gpos").alias("id"),
                     F.concat(F.transform(F.coalesce(F.col("features").cast("array<double>"),
                                                     zeros_f), lambda x: x * wm),
-                             F.transform(F.coalesce(game_vec, zeros_g), lambda x: x * wc))
+                             F.transform(F.coalesce("_g", zeros_g), lambda x: x * wc))
                     .cast("array<float>").alias("features")))
 
     shares = profiles.groupBy("user_id").agg(F.map_from_entries(
         F.collect_list(F.struct("genre", "share"))).alias("_m"))
-    prof_vec = _unit(F.array(*[F.coalesce(F.col("_m")[g], F.lit(0.0)) for g in vocab]))
+    shares = _unit(shares, "_g", F.array(*[F.coalesce(F.col("_m")[g], F.lit(0.0)) for g in vocab])
+                   .cast("array<double>"))
     # Every member with factors or a genre profile has play rows, so the member dictionary
     # (user_labels) indexes them all; members with neither are left out.
     factors = model.user_factors.withColumnRenamed("id", "user_idx")
@@ -103,7 +102,7 @@ def hybrid_content_scores(model: FactorModel, user_labels: DataFrame, game_label
         F.col("user_idx").alias("id"),
         F.concat(F.transform(F.coalesce(F.col("features").cast("array<double>"), zeros_f),
                              lambda x: x * wm),
-                 F.transform(F.coalesce(prof_vec, zeros_g), lambda x: x * wc))
+                 F.transform(F.coalesce("_g", zeros_g), lambda x: x * wc))
         .cast("array<float>").alias("features"))
     # Both vector tables are written once: the scorer reads each several times, and the member
     # vectors come from a pass over the whole log.

@@ -2,7 +2,7 @@
 
 Training is MLlib's ALS in implicit mode (Hu, Koren and Volinsky): preference 1 for a positive
 rating, confidence ``1 + alpha * |rating|``, non-negative factors, regularisation scaled by each
-row's rating count.  Everything after training works on a :class:`FactorModel`, two factor
+member's or game's number of positive ratings.  Everything after training works on a :class:`FactorModel`, two factor
 tables ``(id int, features array<float>)`` - MLlib's own layout - so models trained elsewhere or
 loaded from a bundle are scored by the same code.
 """
@@ -25,6 +25,10 @@ from playrank.runtime import BROADCAST_MAX_ROWS, fits_broadcast, path_exists
 
 # The default model and the full tuning grid.
 DEFAULT_PARAMS = {"rank": 10, "reg_param": 0.1, "max_iter": 10, "alpha": 1.0, "seed": 42}
+#: ALS blocks per side.  The block count takes part in the result, so it is a setting of the model
+#: and never derived from the data or the cluster.  A block should hold about a million ratings at
+#: most: large logs are fitted with a larger ``num_blocks``.
+NUM_BLOCKS = 8
 DEFAULT_GRID = {"rank": [10, 20, 50], "reg_param": [0.01, 0.1, 1.0], "max_iter": [10, 20]}
 
 
@@ -44,16 +48,6 @@ class FactorModel:
                                                       F.col("id").alias("idx"), "features")))
 
 
-def als_blocks(spark: SparkSession, n_rows: int, rows_per_block: int = 200_000,
-               min_blocks: int = 4) -> int:
-    """Block count for ALS: one block per ``rows_per_block`` ratings (at least ``min_blocks``),
-    at most the parallelism.  Small inputs solve fastest in a few blocks; large ones spread over
-    every core.
-    """
-    parallel = spark.sparkContext.defaultParallelism
-    return max(1, min(parallel, max(min_blocks, -(-n_rows // rows_per_block))))
-
-
 def tuning_parallelism(spark: SparkSession, cap: int = 8) -> int:
     """How many grid configs to fit at once: one per core, at most ``cap``."""
     return max(1, min(cap, spark.sparkContext.defaultParallelism))
@@ -61,16 +55,14 @@ def tuning_parallelism(spark: SparkSession, cap: int = 8) -> int:
 
 def build_als(rank: int = 10, reg_param: float = 0.1, max_iter: int = 10, alpha: float = 1.0,
               seed: int = 42, user_col: str = "user_idx", item_col: str = "game_idx",
-              rating_col: str = "log_hours", num_blocks: int | None = None,
+              rating_col: str = "log_hours", num_blocks: int = NUM_BLOCKS,
               checkpoint_interval: int = 10) -> ALS:
     """The implicit, non-negative ALS estimator; cold rows are dropped when scoring."""
-    als = ALS(rank=rank, regParam=reg_param, maxIter=max_iter, alpha=alpha, seed=seed,
-              implicitPrefs=True, nonnegative=True, coldStartStrategy="drop",
-              userCol=user_col, itemCol=item_col, ratingCol=rating_col,
-              checkpointInterval=checkpoint_interval)
-    if num_blocks:
-        als = als.setNumUserBlocks(num_blocks).setNumItemBlocks(num_blocks)
-    return als
+    return ALS(rank=rank, regParam=reg_param, maxIter=max_iter, alpha=alpha, seed=seed,
+               implicitPrefs=True, nonnegative=True, coldStartStrategy="drop",
+               userCol=user_col, itemCol=item_col, ratingCol=rating_col,
+               checkpointInterval=checkpoint_interval, numUserBlocks=num_blocks,
+               numItemBlocks=num_blocks)
 
 
 def _rated(train: DataFrame, rating_col: str) -> DataFrame:
@@ -81,7 +73,7 @@ def _rated(train: DataFrame, rating_col: str) -> DataFrame:
 def fit_implicit_als(train: DataFrame, rank: int = 10, reg_param: float = 0.1,
                      max_iter: int = 10, alpha: float = 1.0, seed: int = 42,
                      user_col: str = "user_idx", item_col: str = "game_idx",
-                     rating_col: str = "log_hours", num_blocks: int | None = None,
+                     rating_col: str = "log_hours", num_blocks: int = NUM_BLOCKS,
                      sum_pairs: bool = False, checkpoint_interval: int = 10) -> FactorModel:
     """Fit implicit ALS on the rated training rows.
 
@@ -97,18 +89,23 @@ def fit_implicit_als(train: DataFrame, rank: int = 10, reg_param: float = 0.1,
         rated = rated.groupBy(user_col, item_col).agg(F.sum(rating_col).alias(rating_col))
     model = als.fit(rated)
     params = {"rank": rank, "reg_param": reg_param, "max_iter": max_iter, "alpha": alpha,
-              "seed": seed}
+              "seed": seed, "num_blocks": num_blocks}
     return FactorModel(model.userFactors, model.itemFactors, params)
 
 
+def seeded_fold(num_folds: int, seed: int, *cols: str) -> F.Column:
+    """The fold (from 0) of a row, from a hash of its values and the seed; equal rows share one."""
+    return F.pmod(F.xxhash64(*cols, F.lit(seed)), F.lit(num_folds)).cast("int")
+
+
 def tune_als_grid(train: DataFrame, grid: dict | None = None, num_folds: int = 3,
                   seed: int = 42, user_col: str = "user_idx", item_col: str = "game_idx",
-                  rating_col: str = "log_hours", num_blocks: int | None = None,
+                  rating_col: str = "log_hours", num_blocks: int = NUM_BLOCKS,
                   parallelism: int = 1, checkpoint_interval: int = 10):
     """K-fold cross-validated grid search by RMSE; the best config is refitted on all rows.
 
-    ``grid`` needs the keys ``rank``, ``reg_param`` and ``max_iter``.  Folds are seeded random
-    thirds (``num_folds``); each fold is scored only on rows whose member and game were trained
+    ``grid`` needs the keys ``rank``, ``reg_param`` and ``max_iter``.  Folds come from a
+    seeded hash of each row, whatever its partition; each fold is scored only on rows whose member and game were trained
     on the other folds.  Returns ``(best_model, report)`` where ``report`` has one row per
     config: (rank, reg_param, max_iter, mean_rmse, is_best).
     """
@@ -125,8 +122,9 @@ def tune_als_grid(train: DataFrame, grid: dict | None = None, num_folds: int = 3
             .build())
     evaluator = HeldOutRmse(rating_col)
     cv = CrossValidator(estimator=als, estimatorParamMaps=maps, evaluator=evaluator,
-                        numFolds=num_folds, seed=seed, parallelism=parallelism)
+                        numFolds=num_folds, seed=seed, parallelism=parallelism, foldCol="fold")
     data = _rated(train, rating_col).select(user_col, item_col, rating_col)
+    data = data.withColumn("fold", seeded_fold(num_folds, seed, user_col, item_col, rating_col))
     cv_model = cv.fit(data)
     metrics = list(cv_model.avgMetrics)
     best_i = min(range(len(metrics)), key=lambda i: metrics[i])
@@ -139,7 +137,8 @@ def tune_als_grid(train: DataFrame, grid: dict | None = None, num_folds: int = 3
         rows, "rank int, reg_param double, max_iter int, mean_rmse double, is_best boolean")
     best = cv_model.bestModel
     best_params = {"rank": rows[best_i][0], "reg_param": rows[best_i][1],
-                   "max_iter": rows[best_i][2], "alpha": 1.0, "seed": seed}
+                   "max_iter": rows[best_i][2], "alpha": 1.0, "seed": seed,
+                   "num_blocks": num_blocks}
     return FactorModel(best.userFactors, best.itemFactors, best_params), report
 
 

@@ -32,13 +32,12 @@ def change_log_writer(path: str):
 
 
 def latest_changes(spark: SparkSession, path: str, key_cols, schema) -> DataFrame:
-    """The current table of a change log: each key's row from its latest batch."""
+    """The current table of a change log: each key's row received last, wherever it stands."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    log = spark.read.schema(schema.add("batch_id", "long")).parquet(path)
-    w = Window.partitionBy(*key_cols).orderBy(F.desc("batch_id"))
-    return (log.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-            .drop("_rn", "batch_id"))
+    w = Window.partitionBy(*key_cols).orderBy(F.desc("received_at"))
+    return (spark.read.schema(schema).parquet(path).withColumn("_rn", F.row_number().over(w))
+            .where(F.col("_rn") == 1).drop("_rn"))
 
 
 def _start(df: DataFrame, output_mode: str, sink: str, checkpoint: str,
@@ -108,7 +107,8 @@ def session_totals(spark: SparkSession, table: str, schema) -> DataFrame:
 # Daily minutes per game with a lateness bound
 # ---------------------------------------------------------------------------------------------
 
-DAILY_SCHEMA = "session_id bigint, game_id bigint, day date, minutes int"
+DAILY_SCHEMA = ("session_id bigint, game_id bigint, day date, minutes int, "
+                "received_at timestamp_ntz")
 
 
 def stream_daily_game_minutes(stream: DataFrame, sink: str, checkpoint: str,
@@ -130,13 +130,17 @@ def stream_daily_game_minutes(stream: DataFrame, sink: str, checkpoint: str,
             .withColumn("_event", F.col("started_at").cast("timestamp"))
             .withWatermark("_event", f"{hold} days"))
     latest = (rows.groupBy("session_id", "game_id", F.to_date("started_at").alias("day"), "_event")
-              .agg(F.max_by("minutes_played", "received_at").alias("minutes"))
-              .select("session_id", "game_id", "day", "minutes"))
+              .agg(F.max(F.struct("received_at", "minutes_played")).alias("_r"))
+              .select("session_id", "game_id", "day", F.col("_r.minutes_played").alias("minutes"),
+                      "_r.received_at"))
     return _start(latest, "update", sink, checkpoint, available_now)
 
 
 def daily_game_minutes(spark: SparkSession, sink: str) -> DataFrame:
-    """(day, game_id, sessions, minutes) over the sessions' current minutes."""
+    """(day, game_id, sessions, minutes) over the sessions' current minutes.
+
+    A correction may move a session to another game or day; the delivery received last holds.
+    """
     current = latest_changes(spark, sink, ["session_id"], StructType.fromDDL(DAILY_SCHEMA))
     return current.groupBy("day", "game_id").agg(
         F.count(F.lit(1)).alias("sessions"),

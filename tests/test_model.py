@@ -96,3 +96,12 @@ def test_summing_repeated_pairs_equals_fitting_the_sums(spark):
     fb = {r.id: r.features for r in b.user_factors.collect()}
     assert fa.keys() == fb.keys()
     assert all(np.allclose(fa[i], fb[i], atol=1e-5) for i in fa)
+
+
+def test_folds_and_blocks_do_not_depend_on_partitions(spark):
+    rows = spark.range(200).selectExpr("int(id % 20) user_idx", "int(id % 17) game_idx", "double(id) log_hours")
+    fold = fm.seeded_fold(3, 42, "user_idx", "game_idx", "log_hours").alias("fold")
+    one, many = (sorted(tuple(r) for r in rows.repartition(n).select("*", fold).collect()) for n in (1, 7))
+    assert one == many and {r[3] for r in one} == {0, 1, 2}
+    model = fm.fit_implicit_als(rows.repartition(7), rank=2, max_iter=2)
+    assert model.params["num_blocks"] == fm.NUM_BLOCKS == fm.build_als().getNumUserBlocks()

@@ -85,6 +85,17 @@ def test_daily_minutes_drop_rows_beyond_the_lateness_bound(spark, tmp_path):
                    (day1, 99): (30, 150), (day2, 10): (1, 20)}
 
 
+def test_daily_minutes_follow_a_correction_to_another_game_and_day(spark, tmp_path):
+    at = lambda day: T0 + dt.timedelta(days=day)
+    rows = [(n, "a", 10, at(0), 30, "mac", at(1)) for n in range(8)]
+    moved = [(n, "a", 20, at(2), 50, "mac", at(3)) for n in range(8)]
+    src, base = f"{tmp_path}/src", f"{tmp_path}/run"
+    _write(spark, rows + moved, src)
+    _run(ss.stream_daily_game_minutes(_stream(spark, src), f"{base}/daily", f"{base}/ck", 35))
+    got = [tuple(r) for r in ss.daily_game_minutes(spark, f"{base}/daily").collect()]
+    assert got == [(at(2).date(), 20, 8, 400)]
+
+
 def test_behaviour_breakdown_stream_equals_batch(spark, tmp_path):
     rows = [("u1", "g", "play", 1.0), ("u1", "g", "play", 1.0), ("u2", None, "Play", 2.0),
             (None, "h", None, 1.0), ("u3", "h", "purchase", 1.0)]
