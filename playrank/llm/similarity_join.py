@@ -173,14 +173,16 @@ def components(edges: DataFrame) -> DataFrame:
     """The connected components of the links (u, v): ``node`` with its ``component``, the smallest
     node in it.
 
-    In each round every node joins the neighbour (or itself) that comes first in a new random
-    order, and links move to the nodes joined; a constant share of nodes disappears each time.
+    In each round every node joins the neighbour (or itself) that comes first, and links move to the
+    nodes joined.  Odd rounds go by the smallest id, which empties a bucket's star at once; even
+    rounds use a new random order, which shortens chains by a constant share.
     """
     edges = materialize(edges.select("u", "v").where("u <> v").distinct(), "links")
     found, turn = edges.select(F.col("u").alias("node")).union(edges.select("v")).distinct().withColumn("now", F.col("node")), 0
     while not edges.isEmpty():
         turn += 1
-        rank = lambda c: F.struct(F.xxhash64(F.col(c), F.lit(turn)).alias("h"), F.col(c).alias("id"))
+        order = lambda c: F.lit(0).cast("bigint") if turn % 2 else F.xxhash64(F.col(c), F.lit(turn))
+        rank = lambda c: F.struct(order(c).alias("h"), F.col(c).alias("id"))
         near = edges.select("u", rank("v").alias("r")).union(edges.select("v", rank("u")))
         joins = materialize(near.groupBy("u").agg(F.min("r").alias("r"))
                             .select(F.col("u").alias("old"), F.least("r", rank("u"))["id"].alias("new")), "joins")
