@@ -1,6 +1,5 @@
 """Token operators against the tokenizers library, brute force and exact round trips."""
 
-import os
 import random
 import struct
 import zlib
