@@ -6,7 +6,7 @@ documents, and so the probability that a document with a given pattern is good.
 probabilities then train a hashed linear scorer on byte trigrams, which judges whole texts.
 
 The vote counts cover all documents; their number of patterns is bounded by the heuristics.  The
-scorer learns from a bounded sample of about ``SAMPLE_DOCS`` documents, chosen by text hash.  Null and
+scorer learns from a bounded sample of at most about ``SAMPLE_DOCS`` different texts, chosen by hash.  Null and
 empty texts score 0.  Without any text to learn from, every text scores by an untrained scorer.
 """
 
@@ -131,10 +131,11 @@ def fit_quality_model(docs: DataFrame, text_col: str = "text", sample_docs: int
     texts = docs.select(F.col(text_col).alias("text")).where("text <> ''")
     counts = {r.votes: r["count"] for r in texts.select(vote_pattern(F.col("text")).alias("votes")).groupBy("votes").count().collect()}
     patterns = estimate_quality(counts)
-    # Every text has the same chance, whatever its place; the limit only guards against a freak draw.
+    # Every text has the same chance, whatever its place or number of copies, and is drawn once; the
+    # limit only guards against a freak draw.
     share = sample_docs / max(sum(counts.values()), sample_docs)
     chosen = F.xxhash64("text") <= F.lit(int((share - 0.5) * 2 ** 64) if share < 1 else 2 ** 63 - 1)
-    sample = [r.text for r in texts.where(chosen).limit(2 * sample_docs).collect()]
+    sample = sorted(r.text for r in texts.where(chosen).distinct().limit(2 * sample_docs).collect())
     features = np.stack([trigram_features(np.frombuffer(t.encode(), np.uint8)) if len(t.encode()) > 2 else np.zeros(BUCKETS + 1, np.float32)
                          for t in sample]) if sample else np.zeros((0, BUCKETS + 1), np.float32)
     return QualityModel(fit_scorer(features, np.array([patterns[votes(t)] for t in sample])), patterns)
