@@ -196,8 +196,7 @@ SELECT user_id, game_name, value, log_hours, user_idx, game_idx, split FROM prep
 
 def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Play rows on each side of the split."""
-    prepared, _ = prepare.prepare_play_training_set(_log(spark, data_dir))
-    return profile.split_sizes(prepared)
+    return profile.split_sizes(prepare.split_play_rows(_log(spark, data_dir)))
 
 
 SPLIT_SIZES_SQL = f"""
@@ -562,8 +561,8 @@ def evaluate_recommenders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mean_baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE of predicting the mean training log hours for every labelled test row."""
-    prepared, _ = _prepared(spark, data_dir)
-    return evaluate.mean_baseline_rmse(_side(prepared, "train"), _side(prepared, "test"))
+    rows = prepare.split_play_rows(_log(spark, data_dir))
+    return evaluate.mean_baseline_rmse(_side(rows, "train"), _side(rows, "test"))
 
 
 MEAN_BASELINE_RMSE_SQL = f"""
@@ -599,8 +598,7 @@ FROM t WHERE NOT ku OR NOT kg
 def popularity_fallback_for_cold_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Popular-game lists for requests from members without training rows."""
     log = _log(spark, data_dir)
-    prepared, _ = prepare.prepare_play_training_set(log)
-    known = _side(prepared, "train").where(F.col("user_id").isNotNull()).select("user_id")
+    known = _side(prepare.split_play_rows(log), "train").where(F.col("user_id").isNotNull()).select("user_id")
     requests = read_table(spark, data_dir, "recommendation_requests")
     return recommend.popularity_fallback_for_cold_users(requests, known,
                                                         recommend.popular_games(log))

@@ -127,6 +127,21 @@ def ndcg_at_k(flat_user_lists: DataFrame, test: DataFrame, trained_users: DataFr
                         F.avg("ndcg").alias("ndcg_at_k"))
 
 
+def map_at_k(flat_user_lists: DataFrame, test: DataFrame, trained_users: DataFrame,
+             k: int = 10) -> DataFrame:
+    """Mean average precision@k over trained members with at least one held-out game."""
+    rel = _relevant(test, trained_users)
+    n_rel = rel.groupBy("user_idx").agg(F.count(F.lit(1)).alias("n_rel"))
+    # At most k places per member; the i-th hit at place r has precision i / r.
+    hits = (flat_user_lists.where(F.col("rank") <= k).select("user_idx", "game_idx", "rank")
+            .join(rel, ["user_idx", "game_idx"], "inner")
+            .groupBy("user_idx").agg(F.sort_array(F.collect_list("rank")).alias("places")))
+    precision = F.aggregate(F.transform("places", lambda r, i: (i + 1) / r), F.lit(0.0), lambda a, p: a + p)
+    per_user = n_rel.join(hits, "user_idx", "left").select(
+        (F.coalesce(precision, F.lit(0.0)) / F.least(F.col("n_rel"), F.lit(k))).alias("ap"))
+    return per_user.agg(F.lit(k).alias("k"), F.count(F.lit(1)).alias("users"), F.avg("ap").alias("map_at_k"))
+
+
 def recommended_played_share(flat_user_lists: DataFrame, train: DataFrame) -> DataFrame:
     """How many list entries repeat a (member, game) pair of the training rows."""
     played = train.select("user_idx", "game_idx").distinct().withColumn("_played", F.lit(1))

@@ -20,7 +20,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playrank.operators.prepare import Dictionary, IdDictionaries
+from playrank.operators.prepare import Dictionary, IdDictionaries, dictionary_rows
 from playrank.runtime import BROADCAST_MAX_ROWS, fits_broadcast, path_exists
 
 # The default model and the full tuning grid.
@@ -212,6 +212,24 @@ def save_bundle(model: FactorModel, dicts: IdDictionaries, path: str,
      .coalesce(1).write.mode(mode).text(f"{path}/params"))
 
 
+def load_factor_folder(spark: SparkSession, path: str) -> FactorModel:
+    """Read a model folder as MLlib's ``ALSModel.save`` writes it, which holds no id dictionaries.
+
+    Save it complete with :func:`save_bundle`, with the dictionaries that
+    :func:`playrank.operators.prepare.encode_ids` gives for the log it was trained on.
+    """
+    params = json.loads(spark.read.text(f"{path}/metadata").first()[0])
+    return FactorModel(spark.read.parquet(f"{path}/userFactors"),
+                       spark.read.parquet(f"{path}/itemFactors"),
+                       {"rank": params["rank"], **params.get("paramMap", {})})
+
+
+def label_factors(model: FactorModel, dicts: IdDictionaries) -> DataFrame:
+    """Every vector with its label: (side, idx, label, features); the reserved index has none."""
+    labels = dictionary_rows(dicts).select(F.col("kind").alias("side"), "idx", "label")
+    return model.factor_rows().join(labels, ["side", "idx"], "left").select("side", "idx", "label", "features")
+
+
 def load_bundle(spark: SparkSession, path: str):
     """Load a bundle written by :func:`save_bundle`: ``(FactorModel, IdDictionaries)``."""
     meta = json.loads(spark.read.text(f"{path}/params").first()[0])

@@ -232,6 +232,11 @@ def split_sides(df: DataFrame, split_col: str = "split"):
 # The whole preparation step
 # ---------------------------------------------------------------------------------------------
 
+def split_play_rows(interactions: DataFrame, seed: int = 42, train_ratio: float = 0.8) -> DataFrame:
+    """Log-scaled play rows with their side of the split, for uses that need no indices."""
+    return train_test_split(log_transform(filter_play(interactions)), train_ratio, seed)
+
+
 PREPARED_COLS = ("user_id", "game_name", "value", "log_hours", "user_idx", "game_idx", "split")
 
 

@@ -20,8 +20,8 @@ VALIDATION_RULES = (
     "play_without_purchase",
 )
 
-# Leading or trailing white space.
-_UNTRIMMED = r"^\s|\s$"
+# Leading or trailing white space, no-break and ideographic spaces included.
+_UNTRIMMED = r"(?U)^\s|\s\z"
 
 
 def _purchase_pairs(df: DataFrame) -> DataFrame:
@@ -112,8 +112,12 @@ def deduplicate_play_pairs(df: DataFrame) -> DataFrame:
 
 
 def _fold(c: F.Column) -> F.Column:
-    """Trim white space at both ends and lower-case."""
-    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    """Trim Unicode white space at both ends and lower-case each character by itself.
+
+    ``lower`` treats two capitals specially: a sigma by its place in the word, and a dotted I as two
+    characters.  They are replaced first.
+    """
+    return F.lower(F.translate(F.regexp_replace(c, r"(?U)^\s+|\s+\z", ""), "\u03a3\u0130", "\u03c3i"))
 
 
 def unknown_catalog_titles(log: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -12,8 +12,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playrank.functions.columns import PLAY, behaviour_is
-from playrank.operators.model import FactorModel
-from playrank.operators.prepare import Dictionary, IdDictionaries, dense_rank_table
+from playrank.operators.model import FactorModel, load_bundle, predict
+from playrank.operators.prepare import (
+    Dictionary,
+    IdDictionaries,
+    apply_encoding,
+    dense_rank_table,
+    log_transform,
+)
 from playrank.operators.topk import top_k_dot
 from playrank.runtime import BROADCAST_MAX_ROWS, fits_broadcast
 
@@ -108,6 +114,17 @@ def publish_game_audiences(model: FactorModel, dicts: IdDictionaries, path: str
     return _write_csv(out, path, overwrite)
 
 
+def score_new_rows(rows: DataFrame, path: str) -> DataFrame:
+    """Score play rows logged after training with the model and dictionaries saved at ``path``.
+
+    Adds ``user_idx``, ``game_idx``, ``log_hours`` and ``prediction`` to rows with ``user_id``,
+    ``game_name`` and ``value``.  Nothing is refitted, so a row's result does not depend on the
+    other rows; rows whose member or game was not trained are dropped.
+    """
+    model, dicts = load_bundle(rows.sparkSession, path)
+    return predict(model, log_transform(apply_encoding(rows, dicts)))
+
+
 def recommendations_for_user(model: FactorModel, dicts: IdDictionaries, user_id: str,
                              k: int = 10) -> DataFrame:
     """One member's best games: (rank, game_name, predicted_score); unknown ids give no rows."""
@@ -136,9 +153,9 @@ def most_recommended_items(flat_user_lists: DataFrame, dicts: IdDictionaries,
     top = counts.orderBy(*order).limit(n)
     ranked = top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                         "game_idx", "times_recommended")
-    # ``n`` rows meet the dictionary: broadcast the n rows, not the dictionary.
-    labels = dicts.games.labels("game_idx", "game_name")
-    return (labels.join(F.broadcast(ranked), "game_idx", "right")
+    # Only ``n`` rows need names: they are broadcast to the dictionary, and their names back to them.
+    names = dicts.games.labels("game_idx", "game_name").join(F.broadcast(ranked), "game_idx", "left_semi")
+    return (ranked.join(F.broadcast(names), "game_idx", "left")
             .select("rank", "game_idx", "game_name", "times_recommended"))
 
 

@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playrank.operators import model as fm
-from playrank.operators import prepare
+from playrank.operators import prepare, recommend
 from playrank.operators.prepare import IdDictionaries
 
 
@@ -105,3 +105,24 @@ def test_folds_and_blocks_do_not_depend_on_partitions(spark):
     assert one == many and {r[3] for r in one} == {0, 1, 2}
     model = fm.fit_implicit_als(rows.repartition(7), rank=2, max_iter=2)
     assert model.params["num_blocks"] == fm.NUM_BLOCKS == fm.build_als().getNumUserBlocks()
+
+
+def test_saved_mllib_model_scores_new_rows(spark, tmp_path):
+    # Made-up members and games; the last new row's member is unknown to the model.
+    log = spark.createDataFrame(
+        [(f"u{u}", f"g{i}", "play", float(u + i)) for u in range(6) for i in range(4)],
+        "user_id string, game_name string, behaviour string, value float")
+    rows, dicts = prepare.prepare_play_training_set(log)
+    als = fm.build_als(rank=3, max_iter=2, num_blocks=2).fit(rows)
+    als.save(f"{tmp_path}/plain")
+    model = fm.load_factor_folder(spark, f"{tmp_path}/plain")
+    assert model.params["rank"] == 3
+    assert {(r.side, r.label) for r in fm.label_factors(model, dicts).collect()} == (
+        {("user", f"u{u}") for u in range(6)} | {("game", f"g{i}") for i in range(4)})
+    fm.save_bundle(model, dicts, f"{tmp_path}/complete")
+    new = spark.createDataFrame([("u1", "g2", 3.0), ("u1", "g2", None), ("new", "g2", 1.0)],
+                                "user_id string, game_name string, value float")
+    got = recommend.score_new_rows(new, f"{tmp_path}/complete").collect()
+    expected = {(r.user_id, r.game_name): r.prediction for r in als.transform(rows).collect()}
+    assert len(got) == 2 and {r.log_hours for r in got} == {float(np.log(4.0)), None}
+    assert all(r.prediction == pytest.approx(expected["u1", "g2"], rel=1e-5) for r in got)

@@ -79,3 +79,15 @@ def test_quarantine_writes_both_sides_once(spark, tmp_path):
     assert spark.read.parquet(f"{out}/status=clean").count() == 1
     with pytest.raises(Exception):
         quality.quarantine_invalid_interactions(df, out)
+
+
+def test_titles_fold_by_unicode_rules(spark):
+    # Made-up titles: a final sigma, a dotted capital I, no-break and ideographic spaces.
+    names = "game_id bigint, game_name string"
+    catalog = spark.createDataFrame([(1, "οδοσ"), (2, "οδος"), (3, "izmir")], names)
+    log = spark.createDataFrame([("u", t, "play", 1.0) for t in ("ΟΔΟΣ", " İzmir　")],
+                                "user_id string, game_name string, behaviour string, value float")
+    got = {r.game_name: r.near_match_game_id for r in quality.unknown_catalog_titles(log, catalog).collect()}
+    assert got == {"ΟΔΟΣ": 1, " İzmir　": 3}
+    rules = {r.rule: r.violations for r in quality.validate_interaction_log(log).collect()}
+    assert rules["untrimmed_text"] == 1
