@@ -2,7 +2,9 @@
 
 Every paragraph passes points for its length and its commas to the containers around it, halved
 from level to level and discounted by the share of its text inside links.  The best container is
-kept, and siblings of it that score at least a fifth as much or hold a plain long paragraph.
+raised to the article or main element around it, or else to the lowest one that also holds the
+page's top headings, and all its text is kept.  So are siblings of the best container that score at
+least a fifth as much, and plain long paragraphs elsewhere.
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are
 left out before scoring.
 
@@ -13,6 +15,7 @@ text-free pages give an empty text; unclosed and stray tags are tolerated.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -21,6 +24,7 @@ from pyspark.sql.functions import arrow_udf
 
 CONTAINERS = set("html body main article section div td th table tbody tr ul ol dl blockquote center figure details".split())
 BLOCKS = set("p h1 h2 h3 h4 h5 h6 li dt dd pre figcaption caption summary address hr option legend".split()) | CONTAINERS
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 LEFT_OUT = set("nav header footer aside form script style noscript template title iframe object svg select button textarea dialog menu".split())
 #: Words in a class, id or role that name a region outside the article.
 REGION = re.compile(
@@ -42,19 +46,23 @@ class _Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.node = self.root = _Node("page", None, False)
         self.blocks: list[tuple[_Node, str, int]] = []
+        self.headings: list[tuple[str, _Node]] = []
         self.text: list[str] = []
+        self.tag = ""
         self.links, self.linked = 0, 0
 
     def close_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
             self.blocks.append((self.node, text, min(self.linked, len(text))))
-        self.text, self.linked = [], 0
+            if self.tag in HEADINGS:
+                self.headings.append((self.tag, self.node))
+        self.text, self.linked, self.tag = [], 0, ""
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS or tag in LEFT_OUT:
             self.close_block()
-            self.links = 0
+            self.links, self.tag = 0, tag
         if tag in CONTAINERS or tag in LEFT_OUT:
             region = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
             outside = tag in LEFT_OUT or tag not in ("html", "body", "article", "main") and bool(REGION.search(region))
@@ -82,6 +90,32 @@ class _Page(HTMLParser):
             self.linked += self.links * len(data)
 
 
+def _path(node: _Node | None) -> list[_Node]:
+    """The node and all that it stands in, from the inside out."""
+    path = []
+    while node is not None:
+        path.append(node)
+        node = node.parent
+    return path
+
+
+def _whole(best: _Node, headings: list[tuple[str, _Node]]) -> _Node:
+    """The container of the whole text that ``best`` is the main part of."""
+    path = _path(best)
+    named = [n for n in path if n.tag in ("article", "main")]
+    if named:
+        return named[-1]
+    level = {n: i for i, n in enumerate(path)}
+    top = min((tag for tag, _ in headings), default="")
+    # Its parent at least: a text's parts stand side by side.
+    height = min(1, len(path) - 1)
+    for node in {node for tag, node in headings if tag == top}:
+        while node not in level:
+            node = node.parent
+        height = max(height, level[node])
+    return path[height]
+
+
 def main_blocks(html: str | None) -> list[str]:
     """The blocks of the page's main text, in page order."""
     page = _Page()
@@ -101,16 +135,23 @@ def main_blocks(html: str | None) -> list[str]:
     while best.parent is not None and best.parent.points > best.points:
         best = best.parent
 
+    whole = _whole(best, page.headings)
+    titles = {node for _, node in page.headings}
+    sizes, linked_sizes = Counter(), Counter()
+    for node, text, linked in page.blocks:
+        sizes[node] += len(text)
+        linked_sizes[node] += linked
+
     def kept(node: _Node, text: str, linked: int) -> bool:
-        below = node
-        while node is not None:
-            if node is best:
-                return True
-            if node.parent is best.parent and node.parent is not None:
-                return node.points >= best.points / 5
-            below, node = node, node.parent
-        # Text that stands loose beside the best container.
-        return below is not None and best.parent is not None and len(text) > 80 and linked < len(text) / 4
+        path = _path(node)
+        if best in path:
+            return True
+        if whole in path and (whole.tag in ("article", "main") or node in titles or 2 * linked_sizes[node] <= sizes[node]):
+            return True  # outside an article, a container of links is a menu
+        for n in path:
+            if n.parent is best.parent and n.parent is not None:
+                return n.points >= best.points / 5
+        return best.parent is not None and len(text) > 80 and linked < len(text) / 4
 
     return [text for node, text, linked in page.blocks if kept(node, text, linked)]
 

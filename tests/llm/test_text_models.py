@@ -41,6 +41,17 @@ def test_main_text_of_pages():
     assert html_text.main_blocks("plain &lt;text&gt;") == ["plain <text>"]
 
 
+def test_main_text_keeps_short_parts():
+    long = "A long text, with commas, and more of it, that wins the scoring. " * 9
+    parts = ["Title", "A short lead", long.strip(), "The end"]
+    inner = f"<h1>Title</h1><p>A short lead</p><div class=body><p>{long}</p></div><section><p>The end</p></section>"
+    for page in (f"<article>{inner}</article>", f"<main><div>{inner}</div></main>", f"<div>{inner}</div>", inner):
+        menu = "<ul><li><a href=a>One</a><li><a href=b>Two</a></ul>"
+        assert html_text.main_blocks(f"<body>{menu}{page}<footer>Foot</footer></body>") == parts
+    sections = f"<div><section><h2>A</h2><p>{long}</p></section></div><div><section><h2>B</h2><p>Short</p></section></div>"
+    assert html_text.main_blocks(sections) == ["A", long.strip(), "B", "Short"]
+
+
 def test_pages_columns(spark):
     pages = spark.createDataFrame([(None,), ("",), ("<p>a</p>",)], "html string")
     assert [r[0] for r in pages.select(html_text.main_text(F.col("html"))).collect()] == ["", "", "a"]
