@@ -6,7 +6,7 @@ raised to the article or main element around it, or else to the lowest one that
 page's top headings, and all its text is kept.  So are siblings of the best container that score at
 least a fifth as much, and plain long paragraphs elsewhere.
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are
-left out before scoring.
+left out before scoring.  One that wraps the page's article or most of its text is no such region.
 
 White space inside a block becomes one space; blocks are joined by an empty line.  Null, empty and
 text-free pages give an empty text; unclosed and stray tags are tolerated.
@@ -16,7 +16,10 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -26,17 +29,54 @@ CONTAINERS = set("html body main article section div td th table tbody tr ul ol
 BLOCKS = set("p h1 h2 h3 h4 h5 h6 li dt dd pre figcaption caption summary address hr option legend".split()) | CONTAINERS
 HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 LEFT_OUT = set("nav header footer aside form script style noscript template title iframe object svg select button textarea dialog menu".split())
-#: Words in a class, id or role that name a region outside the article.
-REGION = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|sponsor(?:ed)?|promo|banner|sidebar|menu|nav|navbar|navigation|breadcrumbs?|"
-    r"header|masthead|footer|notice|cookies?|consent|popup|modal|newsletter|subscribe|comments?|disqus|replies|related|share|"
-    r"social|widget|toolbar|complementary|contentinfo|search)(?:$|[\s_-]|\d)", re.IGNORECASE)
+#: Of these, the ones whose text is never read.
+UNREAD = set("script style noscript template title iframe object svg select button textarea".split())
+#: Words in a class, id or role that name a region outside the article ...
+REGION = set(
+    "ad ads advert adverts advertisement advertisements sponsor sponsored promo banner sidebar menu nav navbar navigation "
+    "breadcrumb breadcrumbs header masthead footer notice cookie cookies consent popup modal newsletter subscribe comment "
+    "comments disqus replies related share social widget toolbar complementary contentinfo search".split())
+#: ... and words that may stand beside them in one name ("left-sidebar", but not "has-sidebar").
+PLACES = set(
+    "left right top bottom main primary secondary site page global google mobile desktop sticky post posts article articles entry "
+    "user reader area section block box bar list item items link links icons button buttons form signup thread slot unit "
+    "text info law overlay trail container wrapper inner".split()) | {""}
+#: Regions that may hold more text than the article beside them.
+COMMENTS = {"comment", "comments", "disqus", "replies"}
+LONG = COMMENTS | {"footer", "contentinfo", "notice", "cookie", "cookies", "consent", "popup", "modal", "dialog"}
+
+
+@lru_cache(maxsize=4096)
+def region_words(names: str) -> frozenset[str]:
+    """The region words of those names (of a class, id or role) that name a region."""
+    found = set()
+    for name in names.lower().split():
+        parts = {part.strip("0123456789") for part in re.split("[_-]+", name)}
+        own = parts & REGION
+        if parts <= REGION | PLACES and not (own == {"header"} and parts & {"post", "article", "entry"}):
+            found |= own
+    return frozenset(found)
 
 
 class _Node:
-    def __init__(self, tag: str, parent: "_Node | None", left_out: bool):
-        self.tag, self.parent, self.points = tag, parent, 0.0
-        self.left_out = left_out or parent is not None and parent.left_out
+    """A container.  ``region`` and ``article`` are the innermost ones that it is or stands in."""
+
+    def __init__(self, tag: str, parent: "_Node | None", words: frozenset[str] = frozenset()):
+        self.tag, self.parent, self.points, self.words = tag, parent, 0.0, words
+        self.unread = tag in UNREAD or parent is not None and parent.unread
+        self.region: _Node | None = self if words else parent and parent.region
+        self.article: _Node | None = self if tag in ("article", "main") else parent and parent.article
+
+
+class _Block(NamedTuple):
+    node: _Node
+    text: str
+    linked: int
+    heading: str
+
+    @property
+    def points(self) -> float:
+        return (1 + self.text.count(",") + min(len(self.text) / 100, 10)) * (1 - self.linked / len(self.text))
 
 
 class _Page(HTMLParser):
@@ -44,9 +84,9 @@ class _Page(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.node = self.root = _Node("page", None, False)
-        self.blocks: list[tuple[_Node, str, int]] = []
-        self.headings: list[tuple[str, _Node]] = []
+        self.node = self.root = _Node("page", None)
+        self.blocks: list[_Block] = []
+        self.regions: list[_Node] = []
         self.text: list[str] = []
         self.tag = ""
         self.links, self.linked = 0, 0
@@ -54,9 +94,7 @@ class _Page(HTMLParser):
     def close_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((self.node, text, min(self.linked, len(text))))
-            if self.tag in HEADINGS:
-                self.headings.append((self.tag, self.node))
+            self.blocks.append(_Block(self.node, text, min(self.linked, len(text)), self.tag if self.tag in HEADINGS else ""))
         self.text, self.linked, self.tag = [], 0, ""
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -64,9 +102,12 @@ class _Page(HTMLParser):
             self.close_block()
             self.links, self.tag = 0, tag
         if tag in CONTAINERS or tag in LEFT_OUT:
-            region = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-            outside = tag in LEFT_OUT or tag not in ("html", "body", "article", "main") and bool(REGION.search(region))
-            self.node = _Node(tag, self.node, outside)
+            words = frozenset([tag]) if tag in LEFT_OUT else frozenset()
+            if not words and tag not in ("html", "body", "article", "main"):
+                words = region_words(" ".join(v or "" for k, v in attrs if k in ("class", "id", "role")))
+            self.node = _Node(tag, self.node, words)
+            if words:
+                self.regions.append(self.node)
         elif tag == "a":
             self.links = 1
         elif tag == "br":
@@ -85,11 +126,49 @@ class _Page(HTMLParser):
                 self.node = node.parent
 
     def handle_data(self, data: str) -> None:
-        if not self.node.left_out:
+        if not self.node.unread:
             self.text.append(data)
             self.linked += self.links * len(data)
 
 
+def _regions_around(node: _Node) -> Iterator[_Node]:
+    region = node.region
+    while region is not None:
+        yield region
+        region = region.parent.region
+
+
+def _outside_regions(page: _Page) -> list[_Block]:
+    """The blocks that stand in no left-out region, once those that wrap the article are opened."""
+    if all(b.node.region is None for b in page.blocks):
+        return page.blocks
+    own, inside = Counter(), Counter()
+    for block in page.blocks:
+        own[block.node.region] += block.points
+    for region in page.regions:
+        for around in _regions_around(region):
+            inside[around] += own[region]
+    articles = {b.node.article for b in page.blocks} - {None}
+    holds = {(region, a.tag) for a in articles for region in _regions_around(a)}
+    opened, free = {None}, own[None]
+    has_article = any(b.node.region is None and b.node.article for b in page.blocks)
+    for region in page.regions:
+        if region.parent.region not in opened or region.unread:
+            continue
+        if (region, "main") in holds:
+            wraps = True
+        elif (region, "article") in holds and not region.words & COMMENTS:
+            wraps = not has_article and inside[region] >= free
+        else:  # a lone line in a header or menu is no article
+            least = free if region.tag == "form" else max(free, 1)
+            wraps = not region.words & LONG and (region.article or not has_article) and inside[region] > 3 * least
+        if wraps:
+            opened.add(region)
+            free += own[region]
+            has_article = has_article or any(b.node.region is region and b.node.article for b in page.blocks)
+    return [b for b in page.blocks if b.node.region in opened]
+
+
 def _path(node: _Node | None) -> list[_Node]:
     """The node and all that it stands in, from the inside out."""
     path = []
@@ -99,17 +178,17 @@ def _path(node: _Node | None) -> list[_Node]:
     return path
 
 
-def _whole(best: _Node, headings: list[tuple[str, _Node]]) -> _Node:
+def _whole(best: _Node, blocks: list[_Block]) -> _Node:
     """The container of the whole text that ``best`` is the main part of."""
     path = _path(best)
     named = [n for n in path if n.tag in ("article", "main")]
     if named:
         return named[-1]
     level = {n: i for i, n in enumerate(path)}
-    top = min((tag for tag, _ in headings), default="")
+    top = min((b.heading for b in blocks if b.heading), default=None)
     # Its parent at least: a text's parts stand side by side.
     height = min(1, len(path) - 1)
-    for node in {node for tag, node in headings if tag == top}:
+    for node in {b.node for b in blocks if b.heading == top}:
         while node not in level:
             node = node.parent
         height = max(height, level[node])
@@ -124,25 +203,27 @@ def main_blocks(html: str | None) -> list[str]:
         page.rawdata = ""
     page.close()
     page.close_block()
-    for node, text, linked in page.blocks:
-        points = (1 + text.count(",") + min(len(text) / 100, 10)) * (1 - linked / len(text))
+    blocks = _outside_regions(page)
+    for block in blocks:
+        node, points = block.node, block.points
         while node is not None:
             node.points += points
             node, points = node.parent, points / 2
-    if not page.blocks:
+    if not blocks:
         return []
-    best = max((b[0] for b in page.blocks), key=lambda n: n.points)
+    best = max((b.node for b in blocks), key=lambda n: n.points)
     while best.parent is not None and best.parent.points > best.points:
         best = best.parent
 
-    whole = _whole(best, page.headings)
-    titles = {node for _, node in page.headings}
+    whole = _whole(best, blocks)
+    titles = {b.node for b in blocks if b.heading}
     sizes, linked_sizes = Counter(), Counter()
-    for node, text, linked in page.blocks:
-        sizes[node] += len(text)
-        linked_sizes[node] += linked
+    for block in blocks:
+        sizes[block.node] += len(block.text)
+        linked_sizes[block.node] += block.linked
 
-    def kept(node: _Node, text: str, linked: int) -> bool:
+    def kept(block: _Block) -> bool:
+        node = block.node
         path = _path(node)
         if best in path:
             return True
@@ -151,9 +232,9 @@ def main_blocks(html: str | None) -> list[str]:
         for n in path:
             if n.parent is best.parent and n.parent is not None:
                 return n.points >= best.points / 5
-        return best.parent is not None and len(text) > 80 and linked < len(text) / 4
+        return best.parent is not None and len(block.text) > 80 and block.linked < len(block.text) / 4
 
-    return [text for node, text, linked in page.blocks if kept(node, text, linked)]
+    return [b.text for b in blocks if kept(b)]
 
 
 def main_text(html: Column) -> Column:

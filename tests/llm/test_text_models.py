@@ -52,6 +52,19 @@ def test_main_text_keeps_short_parts():
     assert html_text.main_blocks(sections) == ["A", long.strip(), "B", "Short"]
 
 
+def test_wrappers_of_the_article_are_no_regions():
+    text = "A text, with commas, and enough words to be the article of a page."
+    inside = f"<h1>Title</h1><p>{text}</p><p>{text}</p>"
+    around = "<div class=left-sidebar><p>Side, side</p></div><div id=comments><article><p>I, a reader, agree.</p></article></div>"
+    for wrapper in ("div class='content has-sidebar'", "div class=no-sidebar", "form", "div class=widget", "div class=article-header"):
+        tag = wrapper.split()[0]
+        assert html_text.main_blocks(f"<{wrapper}>{inside}{around}</{tag}><footer>End</footer>") == ["Title", text, text]
+        assert html_text.main_blocks(f"<{wrapper}><article>{inside}</article>{around}</{tag}>") == ["Title", text, text]
+    assert html_text.main_blocks(f"<div class=modal><main>{inside}</main></div>") == ["Title", text, text]
+    assert html_text.main_blocks(f"<p>{text}</p><div class=comments>{inside * 9}</div>") == [text]
+    assert html_text.main_blocks("<header>Site</header><nav>Menu</nav><footer>End</footer>") == []
+
+
 def test_pages_columns(spark):
     pages = spark.createDataFrame([(None,), ("",), ("<p>a</p>",)], "html string")
     assert [r[0] for r in pages.select(html_text.main_text(F.col("html"))).collect()] == ["", "", "a"]
