@@ -1,8 +1,8 @@
 """Line-first cleaning: judge every line, drop the bad ones, then reject what lost too much.
 
 A line goes when it breaks one of three rules: punctuation (words that carry symbols or shouted
-marks), navigation (short entries between bars) or boilerplate (licence, cookie and similar
-notices).  A document is rejected when its base counts fail (fewer than 50 words, or more than half
+marks), navigation (short entries between bars) or boilerplate (mostly phrases of licence,
+cookie and similar notices).  A document is rejected when its base counts fail (fewer than 50 words, or more than half
 of its words in repeated three-word windows) or when less than ``KEPT_SHARE`` of its text is left.
 
 Null and empty texts have no words and are rejected; their cleaned text is null or empty.
@@ -23,11 +23,17 @@ KEPT_SHARE = 0.5
 #: Doubled marks; a word that carries one counts against its line.
 MARKS = ("##", "**", "$$", "%%", "&&", "||", "<<", ">>", "==", "~~", "!!", "??")
 MARKED_WORD = re.compile("|".join(f"{re.escape(m)}+" for m in MARKS))
-#: Phrases of notices that pages repeat, in lower case.
+#: Phrases of notices that pages repeat, in lower case; of two that start alike the longer comes first.
 BOILERPLATE = (
+    "this work is licensed under", "creative commons", "permission is hereby granted, free of charge, to any person obtaining a copy",
+    "to deal in the software without restriction", "subject to the following conditions",
+    "the above copyright notice and this permission notice shall be included", 'the software is provided "as is", without warranty of any kind',
     "all rights reserved", "licensed under", "license, version", "terms of use", "terms of service", "privacy policy",
     "cookie policy", "uses cookies", "enable javascript", "subscribe to our", "sign up for our newsletter",
     "permission is hereby granted", "without warranty of any kind")
+NOTICE = re.compile("|".join(map(re.escape, BOILERPLATE)))
+#: A line is boilerplate when notice phrases make up this share of its words.
+NOTICE_SHARE = 0.2
 
 REPORT = ("struct<n_words:bigint, word_chars:bigint, n_symbols:bigint, n_dup_lines:bigint, n_repeat_words:bigint, "
           "base_failed:boolean, kept:boolean, cleaned:string>")
@@ -55,7 +61,10 @@ def broken_rule(line: str, words: list[str]) -> str | None:
     if bars >= 2 and 3 * bars >= len(words) - bars:
         return "navigation"
     lowered = line.lower()
-    return "boilerplate" if any(phrase in lowered for phrase in BOILERPLATE) else None
+    if any(phrase in lowered for phrase in BOILERPLATE):
+        noted = sum(phrase.count(" ") + 1 for phrase in NOTICE.findall(lowered))
+        return "boilerplate" if noted >= NOTICE_SHARE * len(words) else None
+    return None
 
 
 def judge(text: str | None) -> tuple:

@@ -23,6 +23,15 @@ def test_lines_are_judged_one_by_one():
     assert not quality_rules.judge(PROSE[:90] + "\n" + " | ".join(f"item{i}" for i in range(300)))[6]
 
 
+def test_long_lines_may_mention_a_notice():
+    line = PROSE.replace("\n", " ") + " The privacy policy and the terms of use came up once."
+    assert quality_rules.judge(line)[6:] == (True, line)
+    # Made-up notices.
+    for notice in ("Read our privacy policy and terms of use.", "This site uses cookies, see the cookie policy for more.",
+                   "(c) 2020 Some Shop Ltd. All rights reserved.", "This work is licensed under a Creative Commons Attribution 4.0 International License."):
+        assert quality_rules.judge(f"{PROSE}\n{notice}")[6:] == (True, PROSE)
+
+
 def test_rules_keep_labelled_good_documents(spark, sf_mid):
     docs = spark.read.parquet(f"{sf_mid}/documents.parquet").join(spark.read.parquet(f"{sf_mid}/labels.parquet"), "doc_id")
     rows = docs.select("quality", quality_rules.clean_lines(F.col("text")).alias("r")).where("r.n_words >= 50").collect()
