@@ -1,7 +1,7 @@
 """Line-first cleaning: judge every line, drop the bad ones, then reject what lost too much.
 
-A line goes when it breaks one of three rules: punctuation (words that carry symbols or shouted
-marks), navigation (short entries between bars) or boilerplate (mostly phrases of licence,
+A line goes when it breaks one of three rules: punctuation (mostly signs, many words that carry
+symbols, or capitals with exclamation marks), navigation (short entries between separators) or boilerplate (mostly phrases of licence,
 cookie and similar notices).  A document is rejected when its base counts fail (fewer than 50 words, or more than half
 of its words in repeated three-word windows) or when less than ``KEPT_SHARE`` of its text is left.
 
@@ -23,6 +23,16 @@ KEPT_SHARE = 0.5
 #: Doubled marks; a word that carries one counts against its line.
 MARKS = ("##", "**", "$$", "%%", "&&", "||", "<<", ">>", "==", "~~", "!!", "??")
 MARKED_WORD = re.compile("|".join(f"{re.escape(m)}+" for m in MARKS))
+#: Signs that sentences don't need.
+SYMBOL = re.compile(r"[#$%&*+<=>@\\^`|~\u00a4\u00a6\u00a7\u00ac\u2020-\u2022\u2190-\u2bff]")
+NOT_PLAIN = bytes(b for b in range(128) if not chr(b).isalnum())
+#: Signs that also part the entries of a menu without spaces around them.
+TIGHT_SEPARATORS = "|>\u203a\u2022\u2192\u00a6"
+FREE_SIGN = re.compile(r"(?<!\S)[^\w\s]{1,3}(?!\S)")
+#: Free-standing signs that part no entries: some languages put spaces around their marks and quotes.
+SENTENCE_SIGNS = re.compile("[.,;!?\u2026'\"()\\[\\]\u00ab\u00bb\u2018-\u201f]+|:")
+#: Free-standing signs that sentences and sums hold too, so that a menu needs one more of them.
+DASHES = set("-+=&*\u2013\u2014")
 #: Phrases of notices that pages repeat, in lower case; of two that start alike the longer comes first.
 BOILERPLATE = (
     "this work is licensed under", "creative commons", "permission is hereby granted, free of charge, to any person obtaining a copy",
@@ -53,12 +63,38 @@ def repeated_words(words: list[str]) -> int:
     return covered
 
 
+def is_noise(line: str, words: list[str]) -> bool:
+    """Whether a line is mostly signs, symbols stuck to words, or shouting."""
+    if any(mark in line for mark in MARKS) and 5 * len(MARKED_WORD.findall(line)) > len(words):
+        return True
+    if SYMBOL.search(line):
+        # Amounts such as $5 and 10% are no noise.
+        if 2 * sum(1 for w in words if SYMBOL.search(w) and not any(map(str.isdigit, w))) > len(words):
+            return True
+    size = sum(map(len, words))
+    # Most lines have enough plain letters; only the others need a look at every character.
+    if 3 * len(line.encode("ascii", "ignore").translate(None, NOT_PLAIN)) < size and 3 * sum(map(str.isalnum, line)) < size:
+        return True
+    if len(words) > 1 and ("!" in line or "\uff01" in line):
+        capitals, small = sum(map(str.isupper, line)), sum(map(str.islower, line))
+        return capitals > 3 and capitals > 2 * small
+    return False
+
+
+def is_menu(line: str, words: list[str]) -> bool:
+    """Whether a line is a row of entries of at most three words on average between equal separators."""
+    free = Counter(sign for sign in FREE_SIGN.findall(line) if not SENTENCE_SIGNS.fullmatch(sign))
+    entries = len(words) - free.total()
+    if any(n >= 2 + (sign in DASHES) and 3 * n >= entries > 0 for sign, n in free.items()):
+        return True
+    return any(n >= 2 and 3 * n >= entries > 0 for n in map(line.count, TIGHT_SEPARATORS))
+
+
 def broken_rule(line: str, words: list[str]) -> str | None:
     """The rule that this line of words breaks, or None."""
-    if any(mark in line for mark in MARKS) and 5 * len(MARKED_WORD.findall(line)) > len(words):
+    if is_noise(line, words):
         return "punctuation"
-    bars = words.count("|")
-    if bars >= 2 and 3 * bars >= len(words) - bars:
+    if is_menu(line, words):
         return "navigation"
     lowered = line.lower()
     if any(phrase in lowered for phrase in BOILERPLATE):

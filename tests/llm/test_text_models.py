@@ -23,6 +23,21 @@ def test_lines_are_judged_one_by_one():
     assert not quality_rules.judge(PROSE[:90] + "\n" + " | ".join(f"item{i}" for i in range(300)))[6]
 
 
+# Made-up junk and plain lines.
+@pytest.mark.parametrize("junk", [
+    "# $ % & *", "~ ^ ~ ^ = = +", "some$ words# that% carry& one* sign@", "such@@@ words^^^ too~~~", "BUY NOW! FREE!", "\u00a1OFERTA \u00daNICA! HOY", "-----", ". . , ; !",
+    "Home > Shop > Shoes", "Home \u00b7 About us \u00b7 Contact", "Home \u203a News \u203a Sport", "Home / News / Sport", "Home - News - Sport - Log in", "Home|News|Sport", "Home :: News :: Sport"])
+def test_junk_of_any_form_is_dropped(junk):
+    assert quality_rules.judge(f"{PROSE}\n{junk}")[6:] == (True, PROSE)
+
+
+@pytest.mark.parametrize("line", [
+    "\"No!\"", "CHAPTER ONE", "Apples cost $5, pears \u20ac6 and 10% less.", "5 + 3 = 8", "He came \u2013 late \u2013 and left.", "\u00ab Oui ! \u00bb dit-il. \u00ab Non ! \u00bb",
+    "\u0939\u093f\u0928\u094d\u0926\u0940 \u092e\u0947\u0902 \u0932\u093f\u0916\u093e", "NASA said: go!", "x = y + 1", "The and/or rule & its use"])
+def test_plain_lines_stay(line):
+    assert quality_rules.judge(f"{PROSE}\n{line}")[6:] == (True, f"{PROSE}\n{line}")
+
+
 def test_long_lines_may_mention_a_notice():
     line = PROSE.replace("\n", " ") + " The privacy policy and the terms of use came up once."
     assert quality_rules.judge(line)[6:] == (True, line)
