@@ -118,6 +118,8 @@ class WordTokenizer:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        #: Strings with ids of their own, matched before the tokenizer lowers case; A-Z are lowered here.
+        self.special = {t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()} - {b""}
         self.forget()
 
     def forget(self) -> None:
@@ -126,6 +128,7 @@ class WordTokenizer:
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the texts ``data[offsets[i]:offsets[i+1]]``: (ids, offsets)."""
+        given = data
         data = data + ((data >= 65) & (data <= 90)) * np.uint8(32)  # it lowers case itself; fewer words differ
         space = (data == 32) | ((data >= 9) & (data <= 13))
         cut = np.zeros(len(data) + 1, bool)
@@ -135,6 +138,7 @@ class WordTokenizer:
         at = at[at > 0]
         cut[at[(data[at - 1] >= 97) & (data[at - 1] <= 122)]] = True
         cut[offsets] = True
+        self.restore_special(data, given)
         solid = offsets_of(~space)
         pieces = solid[np.flatnonzero(cut)]  # where each piece starts once white space is dropped
         numbers, words, ends = distinct_pieces(data[~space], pieces)
@@ -150,6 +154,15 @@ class WordTokenizer:
         ids, ends = gather(self.ids[0], self.starts[0], rows[numbers])
         return ids, ends[np.searchsorted(np.flatnonzero(cut), offsets)]
 
+    def restore_special(self, data: np.ndarray, given: np.ndarray) -> None:
+        """Put back the case of what reads like a special string in lowered ``data``."""
+        lowered = data.tobytes()
+        for special in self.special:
+            at = lowered.find(special)
+            while at >= 0:
+                data[at:at + len(special)] = given[at:at + len(special)]
+                at = lowered.find(special, at + 1)
+
     def learn(self, words: list[bytes]) -> None:
         if not words:
             return

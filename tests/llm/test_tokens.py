@@ -15,7 +15,7 @@ BYTE, WORD = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("word_bpe_49k.j
 
 # Made-up fragments that meet at every kind of boundary: spaces, marks, accents, special strings.
 PIECES = ["a", "e", "the", "The", " ", "  ", "\n", "\t", " ", "　", " ", "é", "É", "ß", "'", "'s", "'ll", "1", "23", "!",
-          "...", "<|endoftext|>", "<|startoftext|>", "<|", "\x1c", "\x85", "\r\n", "漢字", "かな", "😀", "́", "zq", "aaaa", "“", "”",
+          "...", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|EndOfText|>", "<|", "\x1c", "\x85", "\r\n", "漢字", "かな", "😀", "́", "zq", "aaaa", "“", "”",
           ".", ",", "\x00", "\x7f", "İ"]
 
 
