@@ -189,10 +189,12 @@ def offsets_of_sums(values: np.ndarray) -> np.ndarray:
 
 def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
                        sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
-    """Train on at most ``sample_docs`` whole documents of each language, chosen by text hash."""
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    rows = rows.select("lang", F.row_number().over(order).alias("n"), "text").where(F.col("n") <= sample_docs).collect()
+    """Train on at most ``sample_docs`` different whole texts of each language, chosen by hash."""
+    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("hash")).where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'")
+    order = Window.partitionBy("lang").orderBy("hash")
+    # Hashes are numbered once each, so copies of a text take no other's place.
+    drawn = rows.select("lang", "hash").distinct().withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample_docs)
+    rows = rows.join(F.broadcast(drawn), ["lang", "hash"]).select("lang", "n", "text").distinct().collect()
     languages = sorted({r.lang for r in rows})
     if not languages:
         return LanguageModel([], None)

@@ -122,6 +122,14 @@ def test_language_model_on_held_out_documents(spark, sf_mid):
     assert {r[0].lang for r in odd.select(nothing.predict(odd.text)).collect()} == {"und"}
 
 
+def test_language_sample_draws_each_text_once(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(language_id, "train", lambda texts, labels, n_labels: seen.extend(zip(labels, texts)))
+    rows = [(lang, f"text {chr(97 + i)}") for lang in ("de", "en") for i in range(8) for _ in range(30)]
+    language_id.fit_language_model(spark.createDataFrame(rows, "lang string, text string"), sample_docs=6)
+    assert len(seen) == len(set(seen)) == 12
+
+
 def test_network_gradients_match_differences():
     import numpy as np
     w = language_id.train(["abc", "xyz"], [0, 1], 2)
