@@ -83,8 +83,8 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     found = decontaminate.find_shared_spans(docs, items).withColumnRenamed("doc_id", "id")
     ids = F.array_join(F.array_sort(F.transform("item_ids", lambda i: i.cast("string"))), ",")
     return (docs.select("doc_id", F.size(decontaminate.words_of(F.col("text"))).cast("bigint").alias("n_words"))
-            .join(found, F.col("doc_id") == F.col("id"), "left")
+            .join(found, F.col("doc_id").eqNullSafe(F.col("id")), "left")
             .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("bigint").alias("n_hit"),
                     F.coalesce(F.size("item_ids"), F.lit(0)).cast("bigint").alias("n_items"),
                     F.sha2(F.coalesce(ids, F.lit("")), 256).alias("items_sha256"),
-                    F.col("id").isNotNull().alias("contaminated")))
+                    (F.coalesce("n_hit", F.lit(0)) > 0).alias("contaminated")))
