@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playrank.llm import (bpe, byte_bpe, decontaminate, html_text, language_id, quality_model,
-                          quality_rules, similarity_join, token_blocks, token_counts)
+from playrank.llm import (bpe, byte_bpe, decontaminate, html_text, infill, language_id, quality_model,
+                          quality_rules, simhash, similarity_join, token_blocks, token_counts)
 from playrank.runtime import run_folder
 
 BYTE_VOCABULARY, WORD_VOCABULARY = "byte_bpe_50k.json", "word_bpe_49k.json"
@@ -88,3 +88,17 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce(F.size("item_ids"), F.lit(0)).cast("bigint").alias("n_items"),
                     F.sha2(F.coalesce(ids, F.lit("")), 256).alias("items_sha256"),
                     (F.coalesce("n_hit", F.lit(0)) > 0).alias("contaminated")))
+
+
+def group_by_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and the component of documents with close ones."""
+    found = simhash.similar_fingerprints(_documents(spark, data_dir))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def make_infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example: its cuts, and digests of the example and of the
+    text rebuilt from it."""
+    examples = infill.infilling_examples(_documents(spark, data_dir))
+    return examples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                           F.sha2(infill.original_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
