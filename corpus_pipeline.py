@@ -27,17 +27,18 @@ def clean_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate class.  Rows with equal ids are
-    one document, and rows without an id stay."""
-    others = similarity_join.near_duplicates(docs).where("doc_id <> class_id").select("doc_id")
-    return docs.join(materialize(others, "near-duplicates"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each near-duplicate class, the one with the smallest id.  Rows are told
+    apart by id and text, so a repeated row stays once, and rows without an id are compared as well."""
+    return similarity_join.keep_one_of_each(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a window of a benchmark item."""
+    """Drop documents that hold a window of a benchmark item.  Each text is judged by itself, whatever
+    other rows share its id."""
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    leaks = materialize(decontaminate.find_shared_spans(docs, items).select("doc_id"), "benchmark-leaks")
-    return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["doc_id"]), "left_anti")
+    keyed = docs.select(F.xxhash64("text").alias("text_key"), "text")
+    leaks = materialize(decontaminate.find_shared_spans(keyed, items, id_col="text_key").select("text_key"), "benchmark-leaks")
+    return docs.join(leaks, F.xxhash64(docs["text"]) == leaks["text_key"], "left_anti")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -12,8 +12,8 @@ import pyarrow as pa
 SLICE_BYTES = 4 << 20
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The texts (null: empty) in consecutive groups of about ``SLICE_BYTES``, each as
+def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The texts (null: empty) in consecutive groups of about ``slice_bytes``, each as
     (UTF-8 bytes, offsets)."""
     raw = texts.cast(pa.large_binary()).fill_null(b"")
     if not len(raw):
@@ -22,7 +22,7 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     data = np.frombuffer(raw.buffers()[2] or b"", np.uint8)
     first = 0
     while first < len(raw):
-        last = max(first + 1, int(np.searchsorted(ends, ends[first] + SLICE_BYTES, "right")) - 1)
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] + slice_bytes, "right")) - 1)
         yield data[ends[first]:ends[last]], ends[first:last + 1] - ends[first]
         first = last
 

@@ -2,16 +2,18 @@
 0.8 or more, grouped into classes.
 
 1. Documents with equal shingle sets collapse into one representative, however many they are.
-2. Banded MinHash values link representatives that may be similar; linked ones form clusters.
+2. Banded MinHash values link representatives that may be similar: all texts that share a band are linked
+   to the first of them, its head.  Linked ones form clusters.
 3. Inside a cluster, in blocks, pairs compare their MinHash values a few at a time.  After each
    step a pair goes when the posterior probability that it reaches the threshold (uniform prior,
-   binomial agreement) has fallen below ``tolerance``; the rest are verified exactly.
+   binomial agreement) has fallen below ``tolerance``; the rest are verified exactly.  A large cluster of
+   loosely linked texts is compared head by head instead: texts that share a band share a head.
 4. Each block reports link counts and a spanning forest of its links, never all pairs.
 
 Words are runs of digits, letters and non-ASCII characters, with A-Z lowered.  A text of one to four
 words is a single shingle.  Null and empty texts, and texts without words, are classes of their
-own without links.  Ids are integers that name one document each; of rows with equal ids, copies
-count as copies and a second text is compared by whichever row comes first.  Null ids are left out.
+own without links.  Every row counts, whatever its id: ids may repeat or be null, and rows are
+compared by their text.  Texts are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ from playrank.llm.arrays import distinct_pieces, offsets_of, text_slices
 from playrank.runtime import materialize
 
 SHINGLE = 5
+#: Bytes of text that are cut into shingles at a time.
+SLICE_BYTES = 1 << 19
 BANDS, ROWS = 30, 5  # a pair at the threshold shares a band with probability 0.99999
 BLOCK = 256
 #: MinHash values compared before a pair is judged again.
@@ -48,7 +52,7 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 def shingles(texts: pa.Array) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text."""
-    for data, offsets in text_slices(texts):
+    for data, offsets in text_slices(texts, SLICE_BYTES):
         data = data + ((data >= 65) & (data <= 90)) * np.uint8(32)
         inside = WORD_BYTES[data]
         cut = inside.copy()
@@ -195,48 +199,109 @@ def components(edges: DataFrame) -> DataFrame:
     return found.join(least, "now").select("node", "component")
 
 
-def near_duplicates(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-6,
-                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document id: ``class_id`` (the smallest id among the documents it is joined to,
-    directly or through others) and ``n_links`` (other documents similar to it, copies included)."""
-    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
-    rows = materialize(texts.select("id", _set_features(F.col("text")).alias("f")).select("id", "f.*"), "shingle-sets")
-    sets = materialize(rows.where("set_key IS NOT NULL").groupBy("set_key")
-                       .agg(F.min("id").alias("rep"), F.count("*").alias("copies"), F.first("bands").alias("bands")), "distinct-sets")
-    bands = sets.select("rep", F.explode("bands").alias("band"))
-    heads = bands.groupBy("band").agg(F.min("rep").alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
-    clusters = materialize(components(bands.join(heads, "band").select(F.col("rep").alias("u"), F.col("head").alias("v"))), "clusters")
-    blocks = (clusters.join(clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")), "component")
-              .join(sets.select("rep", "copies"), F.col("node") == F.col("rep"))
-              .select("node", "component", "copies", "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block")))
-    pairs = (texts.join(blocks, F.col("id") == F.col("node")).dropDuplicates(["id"])
+def _band_clusters(sets: DataFrame) -> DataFrame:
+    """The groups of sets (key, bands) in which similar pairs can lie: (key, cluster, heads), where ``heads``
+    is null if all pairs of the cluster are to be compared."""
+    bands = sets.select("key", F.explode("bands").alias("band"))
+    heads = bands.groupBy("band").agg(F.min("key").alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
+    linked = materialize(bands.join(heads, "band").select("key", "head").distinct(), "band-heads")
+    clusters = components(linked.select(F.col("key").alias("u"), F.col("head").alias("v")))
+    members = materialize(linked.groupBy("key").agg(F.collect_set("head").alias("heads"))
+                          .join(clusters, F.col("key") == F.col("node")).select("key", "heads", "component"), "clusters")
+    # Texts that are sent to tasks, if the cluster is compared whole and if it is compared head by head.
+    sent = F.col("n") * F.ceil(F.col("n") / BLOCK)
+    whole = members.groupBy("component").agg(F.count("*").alias("n")).select("component", "n", sent.alias("whole"))
+    by_head = (members.select("component", F.explode("heads").alias("head")).groupBy("component", "head").agg(F.count("*").alias("n"))
+               .groupBy("component").agg(F.sum(sent).alias("by_head")))
+    plan = whole.join(by_head, "component").select("component", ((F.col("n") > BLOCK) & (F.col("by_head") < F.col("whole"))).alias("split"))
+    return members.join(plan, "component").select("key", F.when(F.col("split"), F.array_sort("heads")).alias("heads"), F.explode(
+        F.when(F.col("split"), F.col("heads")).otherwise(F.array("component"))).alias("cluster"))
+
+
+def _pairs_to_compare(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of a block, or of two different blocks, that no other group compares."""
+    left, right = np.triu_indices(len(group), 1)
+    if group["a"][0] != group["b"][0]:
+        block = group["block"].to_numpy()
+        across = block[left] != block[right]
+        left, right = left[across], right[across]
+    if group["heads"][0] is None or not len(left):
+        return left, right
+    # Of all heads that two texts share, the first one's group compares them.
+    heads, column = np.unique(np.concatenate(group["heads"].tolist()), return_inverse=True)
+    has = np.zeros((len(group), len(heads)), bool)
+    has[np.repeat(np.arange(len(group)), group["heads"].map(len)), column] = True
+    here = np.searchsorted(heads, group["cluster"][0])
+    earlier = has[:, :here].astype(np.float32)
+    first = (earlier @ earlier.T)[left, right] == 0
+    return left[first], right[first]
+
+
+def classify(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-6,
+             id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per document: ``id``, ``text_key`` (a hash of its text), ``class`` (null for a text without words)
+    and ``n_links`` (other documents similar to it, copies included)."""
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
+    rows = materialize(texts.select("id", "text_key", _set_features(F.col("text")).alias("f"))
+                       .select("id", "text_key", F.xxhash64("f.set_key").alias("key"), F.col("f.bands").alias("bands"))
+                       .withColumn("key", F.when(F.col("bands").isNotNull(), F.col("key"))), "shingle-sets")
+    sets = materialize(rows.where("key IS NOT NULL").groupBy("key").agg(
+        F.min(F.struct("id", "text_key")).alias("of"), F.count("*").alias("copies"), F.first("bands").alias("bands")), "distinct-sets")
+    members = materialize(_band_clusters(sets), "members")
+    blocks = (members.join(members.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")), "cluster")
+              .join(sets.select("key", "of", "copies"), "key")
+              .withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")))
+    # One text for each set, sent to the groups afterwards.
+    wanted = blocks.groupBy("key", "of", "copies").agg(F.collect_list(F.struct("cluster", "heads", "blocks", "block")).alias("groups"))
+    pairs = (texts.join(wanted, texts["id"].eqNullSafe(F.col("of.id")) & (texts["text_key"] == F.col("of.text_key")))
+             .dropDuplicates(["key"]).select("key", "copies", "text", F.explode("groups").alias("g")).select("key", "copies", "text", "g.*")
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("component", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"),
-                     "block", "id", "copies", "text"))
+             .select("cluster", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"),
+                     "block", "heads", "key", "copies", "text"))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("id", ignore_index=True)
-        left, right = np.triu_indices(len(group), 1)
-        if group["a"][0] != group["b"][0]:
-            block = group["block"].to_numpy()
-            across = block[left] != block[right]
-            left, right = left[across], right[across]
-        left, right = similar_pairs(list(shingles(pa.array(group["text"], pa.string()))), left, right, threshold, tolerance)
-        ids, copies = group["id"].to_numpy(), group["copies"].to_numpy()
-        links = (np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))).astype(np.int64)
-        forest = np.array(spanning_forest(len(ids), left, right), np.int64).reshape(-1, 2)
+        group = group.sort_values("key", ignore_index=True)
+        left, right = similar_pairs(list(shingles(pa.array(group["text"], pa.string()))), *_pairs_to_compare(group), threshold, tolerance)
+        keys, copies = group["key"].to_numpy(), group["copies"].to_numpy()
+        links = (np.bincount(left, copies[right], len(keys)) + np.bincount(right, copies[left], len(keys))).astype(np.int64)
+        forest = np.array(spanning_forest(len(keys), left, right), np.int64).reshape(-1, 2)
         linked = np.flatnonzero(links)
-        return pd.DataFrame({"u": np.concatenate((ids[linked], ids[forest[:, 0]])),
-                             "v": np.concatenate((ids[linked], ids[forest[:, 1]])),
+        return pd.DataFrame({"u": np.concatenate((keys[linked], keys[forest[:, 0]])),
+                             "v": np.concatenate((keys[linked], keys[forest[:, 1]])),
                              "links": np.concatenate((links[linked], np.zeros(len(forest), np.int64)))})
 
-    found = materialize(pairs.groupBy("component", "a", "b").applyInPandas(compare, "u bigint, v bigint, links bigint"), "similar-texts")
-    classes = components(found.select("u", "v"))
+    found = materialize(pairs.groupBy("cluster", "a", "b").applyInPandas(compare, "u bigint, v bigint, links bigint"), "similar-texts")
     links = found.groupBy("u").agg(F.sum("links").alias("links"))
-    of_set = (sets.select("set_key", "rep", "copies")
-              .join(classes, F.col("rep") == F.col("node"), "left").join(links, F.col("rep") == F.col("u"), "left")
-              .select("set_key", F.coalesce("component", "rep").alias("class_id"),
-                      (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")))
-    return (rows.select("id", "set_key").join(of_set, "set_key", "left")
-            .groupBy("id").agg(F.min("class_id").alias("class_id"), F.max("n_links").alias("n_links"))
-            .select(F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")))
+    of_set = (sets.select("key", "copies")
+              .join(components(found.select("u", "v")), F.col("key") == F.col("node"), "left").join(links, F.col("key") == F.col("u"), "left")
+              .select("key", F.coalesce("component", "key").alias("class"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")))
+    return rows.select("id", "text_key", "key").join(of_set, "key", "left").select("id", "text_key", "class", F.coalesce("n_links", F.lit(0)).alias("n_links"))
+
+
+def near_duplicates(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-6,
+                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per document: its id, ``class_id`` (the smallest id among the documents it is joined to,
+    directly or through others; null if none has one) and ``n_links`` (other documents similar to it, copies included)."""
+    rows = materialize(classify(docs, threshold, tolerance, id_col, text_col), "classes")
+    least = rows.where("class IS NOT NULL").groupBy("class").agg(F.min("id").alias("class_id"))
+    return rows.join(least, "class", "left").select(
+        F.col("id").alias(id_col), F.when(F.col("class").isNull(), F.col("id")).otherwise(F.col("class_id")).alias("class_id"), "n_links")
+
+
+def keep_one_of_each(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-6,
+                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one document of each near-duplicate class: the one with the smallest id (null ids
+    last), and a repeated row once.  Rows whose text has no words stay."""
+    rows = classify(docs, threshold, tolerance, id_col, text_col).where("class IS NOT NULL")
+    texts = materialize(rows.groupBy("class", "id", "text_key").agg(F.count("*").alias("n")), "classes")
+    rank = F.struct(F.col("id").isNull().alias("none"), "id", "text_key")
+    first = texts.groupBy("class").agg(F.min(rank).alias("first"))
+    judged = texts.join(first, "class").select(F.col("id").alias("_id"), F.col("text_key").alias("_text"), "n", (rank == F.col("first")).alias("stays"))
+    judged = materialize(judged.where("NOT stays OR n > 1"), "surplus-texts")
+    same = lambda other: docs[id_col].eqNullSafe(other["_id"]) & (F.xxhash64(docs[text_col]) == other["_text"])
+    kept = docs.join(judged, same(judged), "left_anti")
+    repeated = judged.where("stays")
+    if repeated.isEmpty():
+        return kept
+    once = docs.join(repeated, same(repeated), "left_semi").withColumn("_text", F.xxhash64(text_col)).dropDuplicates([id_col, "_text"])
+    return kept.union(once.select(*docs.columns))

@@ -4,6 +4,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from playrank.llm import decontaminate, similarity_join
 
@@ -54,6 +55,48 @@ def test_near_duplicates_equal_brute_force(spark, corpus):
     assert got == {i: (top(i), links[i]) for i in range(len(sets))}
 
 
+def test_long_chain_costs_in_proportion(spark):
+    # Each text shares enough words with the five before and after it.
+    chain = spark.createDataFrame([(i, " ".join(f"w{j}" for j in range(10 * i, 10 * i + 500))) for i in range(300)], "doc_id long, text string")
+    got = {r.doc_id: (r.class_id, r.n_links) for r in similarity_join.near_duplicates(chain).collect()}
+    assert got == {i: (0, min(i, 5) + min(299 - i, 5)) for i in range(300)}
+    # Made-up bands that link each text to its neighbours only; counts the texts sent to tasks.
+    sent = []
+    for n in (20_000, 40_000):
+        sets = spark.range(n).select(F.col("id").alias("key"), F.expr("transform(sequence(0, 29), b -> b * 1000000 + (id + b) div 6)").alias("bands"))
+        groups = similarity_join._band_clusters(sets).groupBy("cluster").count()
+        sent.append(groups.agg(F.sum(F.col("count") * F.ceil(F.col("count") / similarity_join.BLOCK))).first()[0])
+    assert sent[1] < 2.1 * sent[0] < 30 * 20_000
+
+
+def test_one_row_of_each_class_stays(spark):
+    long = [" ".join(f"{c}{i}" for i in range(60)) for c in "abcd"]
+    rows = [(5, long[0]), (5, long[1]), (3, long[1] + " more"), (4, long[0]), (4, long[0]), (None, long[0]), (None, long[2]), (None, long[2]),
+            (7, long[3]), (7, long[3]), (8, None), (8, None), (None, "!"), (9, "")]
+    docs = spark.createDataFrame([(i, t, n) for n, (i, t) in enumerate(rows)], "doc_id long, text string, n long")
+    kept = sorted((r.doc_id is None, r.doc_id or 0, r.text or "-") for r in similarity_join.keep_one_of_each(docs).collect())
+    assert kept == sorted((i is None, i or 0, t or "-") for i, t in
+                          [(4, long[0]), (3, long[1] + " more"), (None, long[2]), (7, long[3]), (8, None), (8, None), (None, "!"), (9, "")])
+    classes = similarity_join.near_duplicates(docs)
+    assert classes.count() == len(rows)
+    assert {r.n_links for r in classes.where("doc_id = 4").collect()} == {3}
+
+
+def test_shingling_needs_little_memory():
+    import subprocess
+    import sys
+    # Peak memory beyond the texts' own, in a fresh process.
+    code = """if True:
+        import resource, pyarrow as pa
+        from playrank.llm import similarity_join
+        texts = pa.array([" ".join(f"w{j % 977}x{i}" for j in range(300)) for i in range(8000)])
+        peak = lambda: resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
+        before = peak()
+        assert sum(len(s) > 0 for s in similarity_join.shingles(texts)) == len(texts)
+        print((peak() - before) // 1024)"""
+    assert int(subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True).stdout) < 60
+
+
 def test_pairs_are_pruned_only_when_hopeless():
     fewest = similarity_join.fewest_matches(0.8, 1e-6)
     assert fewest == sorted(fewest) and fewest[-1] < 0.8 * 150

@@ -157,3 +157,17 @@ def test_pipeline_drops_and_keeps(spark, sf_small):
         kept = stage(spark, docs, sf_small)
         assert kept.columns == docs.columns and 0 < kept.count() <= docs.count()
     assert corpus_pipeline.run(spark, sf_small).where("NOT decodes").count() == 0
+
+
+@pytest.mark.skipif(not os.path.exists("corpus_pipeline.py"), reason="the pipeline is not part of this checkout")
+def test_stages_judge_rows_by_their_own_text(spark, tmp_path):
+    import corpus_pipeline
+    leak = "one two three four five six seven eight nine ten"
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, leak), (None, PROSE), (1, PROSE + leak), (1, PROSE + " clean"), (2, None), (2, ""), (3, f"so {leak} it goes")]
+    docs = spark.createDataFrame([(i, t, "en", 1) for i, t in rows], "doc_id long, text string, lang string, n_chars long")
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(None, PROSE), (1, PROSE + " clean"), (2, None), (2, "")}
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0, name
+        stage(spark, docs, str(tmp_path)).count()
