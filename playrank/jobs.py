@@ -19,6 +19,7 @@ from playrank.operators import sessions
 from playrank.plans import batch_job
 from playrank.streaming import interactions as stream_log
 from playrank.streaming import sessions as stream_sessions
+from playrank.streaming.session_table import SessionTable
 from playrank.runtime import run_folder
 from playrank.sources import interactions as src
 
@@ -761,6 +762,19 @@ SELECT session_id, user_id, game_id, started_at, minutes_played, platform, recei
 """
 
 
+def compact_session_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream telemetry into the session table and compact it; returns the table as readers see it."""
+    base = run_folder(spark, "session-table")
+    stream = stream_table(spark, data_dir, "play_sessions")
+    _await(stream_sessions.upsert_session_corrections(stream, f"{base}/table", f"{base}/checkpoint"))
+    table = SessionTable(spark, f"{base}/table", stream.schema)
+    table.compact()
+    return table.read()
+
+
+COMPACT_SESSION_TABLE_SQL = UPSERT_SESSION_CORRECTIONS_SQL
+
+
 def stream_session_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream telemetry into per-(member, game) session totals; returns the current totals."""
     base = run_folder(spark, "session-totals")

@@ -8,6 +8,7 @@ Folders are unique per run, so nothing is ever cleaned up by deleting paths.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,9 +64,42 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its (shared) file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return bool(fs.exists(hpath))
+
+
+def write_note(spark: SparkSession, path: str, note: dict) -> None:
+    """Write a small JSON file that readers see whole or not at all.  An existing note stays."""
+    fs, target = _file_system(spark, path)
+    _, draft = _file_system(spark, f"{target.getParent().getParent()}/drafts/{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
+    out.write(bytearray(json.dumps(note, sort_keys=True).encode()))
+    out.close()
+    fs.mkdirs(target.getParent())
+    if not fs.exists(target):
+        fs.rename(draft, target)
+
+
+def read_note(spark: SparkSession, path: str) -> dict | None:
+    """The note at ``path``, or None if there is none."""
+    fs, hpath = _file_system(spark, path)
+    if not fs.exists(hpath):
+        return None
+    stream = fs.open(hpath)
+    try:
+        return json.loads(bytes(stream.readAllBytes()).decode())
+    finally:
+        stream.close()
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The names of the files in a folder of notes (none if it doesn't exist)."""
+    fs, hpath = _file_system(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(hpath)] if fs.exists(hpath) else []

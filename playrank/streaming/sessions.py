@@ -1,14 +1,16 @@
 """Streaming jobs over play-session telemetry.
 
 Telemetry arrives in ``received_at`` order with repeats, corrections (a later delivery of the
-same session replaces the earlier one) and late rows.  Each job keeps its running state - the
-latest delivery of every session - in the Structured Streaming state store of its checkpoint,
-as a built-in streaming aggregate keyed by session id (JVM-side, never a hot key).  A restart
-resumes exactly where the last committed micro-batch ended.  Every micro-batch writes the
+same session replaces the earlier one) and late rows.
+
+The session table and its totals are maintained by merging every micro-batch into a
+:class:`~playrank.streaming.session_table.SessionTable`.  The stream itself keeps no state: a batch
+looks up the sessions that it touches, and a replayed batch is recognised and left out.
+
+The daily minutes keep each session's latest delivery in the state store, as a built-in streaming
+aggregate keyed by session id (JVM-side, never a hot key), until its day is closed.  Every micro-batch writes the
 sessions it changed into its own ``batch_id=<n>`` partition of an append-only change log; a
-replayed batch overwrites only its own partition, so no row is ever counted twice.  Readers
-take each session's latest change and roll it up (per member and game, or per day and game)
-with partial aggregation.
+replayed batch overwrites only its own partition, so no row is ever counted twice.
 """
 
 from __future__ import annotations
@@ -19,8 +21,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from playrank.functions.columns import seconds_between
-from playrank.operators.sessions import SESSION_COLS
 from playrank.runtime import path_exists
+from playrank.streaming.session_table import SessionTable
 
 
 def change_log_writer(path: str):
@@ -50,57 +52,41 @@ def _start(df: DataFrame, output_mode: str, sink: str, checkpoint: str,
 
 
 # ---------------------------------------------------------------------------------------------
-# Current-state session table
+# Current-state session table and its totals
 # ---------------------------------------------------------------------------------------------
 
 def upsert_session_corrections(stream: DataFrame, table: str, checkpoint: str,
-                               available_now: bool = True) -> StreamingQuery:
-    """Merge telemetry into the current-state session table at ``table`` by session id.
+                               available_now: bool = True, compact_every: int = 20) -> StreamingQuery:
+    """Merge telemetry into the session table at ``table`` by session id, the latest delivery of
+    each session winning; every ``compact_every`` batches the table is compacted.
 
-    The state store keeps each session's latest delivery; every micro-batch writes the sessions
-    it changed.  Read the table with :func:`current_session_table`.
+    Read it with :func:`current_session_table` and :func:`session_totals`.
     """
-    cols = [c for c in SESSION_COLS if c != "session_id"]
-    latest = (stream.groupBy("session_id")
-              .agg(F.max_by(F.struct(*cols), "received_at").alias("_r"))
-              .select("session_id", *[F.col(f"_r.{c}").alias(c) for c in cols]))
-    return _start(latest, "update", table, checkpoint, available_now)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        target = SessionTable(batch.sparkSession, table, stream.schema)
+        target.merge(batch, checkpoint, batch_id)
+        if len(target.state()[1]) >= compact_every:
+            target.compact()
 
+    w = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
+    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")).start()
 
-def current_session_table(spark: SparkSession, table: str, schema) -> DataFrame:
-    """Current sessions: per session id the row with the latest ``received_at``."""
-    if not path_exists(spark, table):
-        return spark.createDataFrame([], schema)
-    log = spark.read.schema(schema).parquet(table)
-    w = Window.partitionBy("session_id").orderBy(F.desc("received_at"))
-    return (log.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-            .drop("_rn").select(*SESSION_COLS))
 
+def current_session_table(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """Current sessions: per session id the row with the latest ``received_at``."""
+    return SessionTable(spark, table, schema).read()
 
-# ---------------------------------------------------------------------------------------------
-# Per-member, per-game totals with corrections
-# ---------------------------------------------------------------------------------------------
 
 def stream_session_totals(stream: DataFrame, table: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
-    """Keep the current version of every session, from which the per-(member, game) totals
-    are rolled up by :func:`session_totals`.
-
-    The running state is one row per session id (its latest delivery) in the state store, so a
-    correction replaces the session's earlier contribution and a repeated delivery changes
-    nothing; the state is keyed by session, so a hot game never concentrates in one task.
-    """
+    """Maintain the per-(member, game) totals of the session table at ``table``: each batch adds its
+    sessions and takes off the versions they replace.  Read them with :func:`session_totals`."""
     return upsert_session_corrections(stream, table, checkpoint, available_now)
 
 
-def session_totals(spark: SparkSession, table: str, schema) -> DataFrame:
+def session_totals(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
     """(user_id, game_id, sessions, open_sessions, minutes) over the current sessions."""
-    current = current_session_table(spark, table, schema)
-    return current.groupBy("user_id", "game_id").agg(
-        F.count(F.lit(1)).alias("sessions"),
-        F.sum(F.when(F.col("minutes_played").isNull(), 1).otherwise(0)).cast("long")
-        .alias("open_sessions"),
-        F.coalesce(F.sum("minutes_played"), F.lit(0)).cast("long").alias("minutes"))
+    return SessionTable(spark, table, schema).totals()
 
 
 # ---------------------------------------------------------------------------------------------

@@ -2,12 +2,15 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from playrank.operators import sessions as batch
 from playrank.operators.profile import behaviour_breakdown
 from playrank.streaming import interactions as sl
+from playrank.streaming import session_table
 from playrank.streaming import sessions as ss
+from playrank.streaming.session_table import SessionTable
 
 SCHEMA = ("session_id long, user_id string, game_id long, started_at timestamp_ntz, "
           "minutes_played int, platform string, received_at timestamp_ntz")
@@ -71,6 +74,50 @@ def test_totals_and_upserts_resume_without_double_counting(spark, tmp_path):
     assert sorted(tuple(r) for r in table.collect()) == sorted(tuple(r) for r in cur.collect())
 
 
+def test_session_table_survives_compaction_replay_and_stops(spark, tmp_path, monkeypatch):
+    first, second = _session_rows()
+    frame = lambda rows: spark.createDataFrame(rows, SCHEMA)
+    shown = lambda df: sorted((tuple(r) for r in df.collect()), key=str)
+
+    def check(table, rows):
+        cur = batch.current_sessions(frame(rows))
+        assert shown(table.read()) == shown(cur)
+        assert shown(table.totals()) == shown(cur.groupBy("user_id", "game_id").agg(
+            F.count("*"), F.count_if(F.col("minutes_played").isNull()), F.coalesce(F.sum("minutes_played"), F.lit(0))))
+
+    table = SessionTable(spark, f"{tmp_path}/table", frame([]).schema)
+    check(table, [])
+    table.compact()
+    table.merge(frame(first), "a", 0)
+    table.merge(frame(second), "a", 0)      # a replay under the same number changes nothing
+    check(table, first)
+
+    def stop(*args):
+        raise RuntimeError("made-up stop")
+
+    for step in (table.compact, lambda: table.merge(frame(second), "a", 1)):   # stopped after writing data, before its note
+        with monkeypatch.context() as m, pytest.raises(RuntimeError):
+            m.setattr(session_table, "write_note", stop)
+            step()
+        check(table, first)
+    table.compact()
+    snapshot, batches = table.state()
+    assert batches == [] and spark.read.parquet(snapshot["sessions"]).count() == table.read().count()
+    table.compact()
+    assert table.state() == (snapshot, [])
+    check(table, first)
+    table.merge(frame(first), "a", 0)       # a replay after the compaction
+    table.merge(frame(second), "a", 1)
+    table.merge(frame(first + second[:1]), "b", 0)   # older versions and repeats, from another stream
+    check(table, first + second)
+    moved = [(1, "z", 77, T0, 9, None, T0 + dt.timedelta(days=9))]   # a correction to another member and game
+    table.merge(frame(moved), "b", 1)
+    before = table.read()
+    table.compact()
+    assert shown(before) == shown(table.read())      # a reader that started earlier still finds its files
+    check(table, first + second + moved)
+
+
 def test_daily_minutes_drop_rows_beyond_the_lateness_bound(spark, tmp_path):
     first, second = _session_rows()
     src = f"{tmp_path}/src"
