@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from playrank.operators import approx, content, evaluate, prepare, profile, quality, recommend
 from playrank.operators import model as fm
-from playrank.operators import sessions
+from playrank.operators import activity, selection, sessions
 from playrank.plans import batch_job
 from playrank.streaming import interactions as stream_log
 from playrank.streaming import sessions as stream_sessions
@@ -513,53 +513,68 @@ def _side(prepared, side):
     return prepared.where(F.col("split") == side)
 
 
-def train_default_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_default_recommender(spark: SparkSession, data_dir: str, num_blocks: int = fm.NUM_BLOCKS) -> DataFrame:
     """Fit the default implicit ALS on the training play rows and save it with its dictionaries."""
     prepared, dicts = _prepared(spark, data_dir)
     train = _side(prepared, "train").where(F.col("log_hours").isNotNull())
-    model = fm.fit_implicit_als(train, **_default_args())
+    model = fm.fit_implicit_als(train, **_default_args(num_blocks))
     path = run_folder(spark, "model") + "/default"
     fm.save_bundle(model, dicts, path)
     saved, _ = fm.load_bundle(spark, path)
     return saved.factor_rows()
 
 
-def _default_args():
-    return {k: fm.DEFAULT_PARAMS[k] for k in ("rank", "reg_param", "max_iter", "alpha", "seed")}
+def _default_args(num_blocks):
+    """The default model's settings; a large log needs more blocks (see ``model.NUM_BLOCKS``)."""
+    return dict(fm.DEFAULT_PARAMS, num_blocks=num_blocks)
 
 
-def purchase_feedback_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchase_feedback_model(spark: SparkSession, data_dir: str, num_blocks: int = fm.NUM_BLOCKS) -> DataFrame:
     """Fit implicit ALS on purchase rows as binary feedback (rating = purchase value)."""
     prepared, _ = prepare.prepare_play_training_set(_log(spark, data_dir),
                                                     behaviour=prepare.PURCHASE)
     train = _side(prepared, "train").where(F.col("value").isNotNull())
-    model = fm.fit_implicit_als(train, **_default_args(), rating_col="value")
+    model = fm.fit_implicit_als(train, **_default_args(num_blocks), rating_col="value")
     return model.factor_rows()
 
 
-def tune_recommender_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_recommender_grid(spark: SparkSession, data_dir: str, num_blocks: int = fm.NUM_BLOCKS) -> DataFrame:
     """3-fold cross-validated grid search; saves the refitted best model. One row per config."""
     prepared, dicts = _prepared(spark, data_dir)
     train = _side(prepared, "train").where(F.col("log_hours").isNotNull())
     best, report = fm.tune_als_grid(train, fm.DEFAULT_GRID, num_folds=3,
-                                    parallelism=fm.tuning_parallelism(spark))
+                                    parallelism=fm.tuning_parallelism(spark), num_blocks=num_blocks)
     fm.save_bundle(best, dicts, run_folder(spark, "model") + "/tuned")
     return report
 
 
-def evaluate_recommenders(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_recommenders(spark: SparkSession, data_dir: str, num_blocks: int = fm.NUM_BLOCKS) -> DataFrame:
     """Held-out RMSE of the mean baseline, the default model and the tuned model."""
     prepared, _ = _prepared(spark, data_dir)
     train = _side(prepared, "train").where(F.col("log_hours").isNotNull())
     test = _side(prepared, "test")
-    default = fm.fit_implicit_als(train, **_default_args())
+    default = fm.fit_implicit_als(train, **_default_args(num_blocks))
     tuned, _ = fm.tune_als_grid(train, fm.DEFAULT_GRID, num_folds=3,
-                                parallelism=fm.tuning_parallelism(spark))
+                                parallelism=fm.tuning_parallelism(spark), num_blocks=num_blocks)
     base = evaluate.mean_baseline_rmse(_side(prepared, "train"), test)
     return evaluate.compare_rmse(base, {"default": evaluate.model_rmse(default, test),
                                         "tuned": evaluate.model_rmse(tuned, test)})
 
 
+def compare_feedback_modes(spark: SparkSession, data_dir: str, choose_by: str = "rmse", num_blocks: int = fm.NUM_BLOCKS) -> DataFrame:
+    """Cross-validate implicit against explicit feedback by error and by ranking; saves the refitted better one."""
+    prepared, dicts = _prepared(spark, data_dir)
+    best, report = selection.compare_feedback_modes(_side(prepared, "train"), choose_by, num_blocks=num_blocks,
+                                                    parallelism=fm.tuning_parallelism(spark))
+    fm.save_bundle(best, dicts, run_folder(spark, "model") + f"/{best.params['feedback']}")
+    return report
+
+
+def backtest_recency_weighting(spark: SparkSession, data_dir: str, num_blocks: int = fm.NUM_BLOCKS) -> DataFrame:
+    """Ranking quality on later play of models fitted to plain and to time-decayed play hours."""
+    return selection.backtest_recency_weighting(_sessions(spark, data_dir), num_blocks=num_blocks)
+
+
 def mean_baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE of predicting the mean training log hours for every labelled test row."""
     rows = prepare.split_play_rows(_log(spark, data_dir))
@@ -619,13 +634,13 @@ SELECT c.request_id, c.user_id, p.rank, p.game_name FROM cold c JOIN pop p ON p.
 """
 
 
-def hybrid_content_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def hybrid_content_scores(spark: SparkSession, data_dir: str, num_blocks: int = fm.NUM_BLOCKS) -> DataFrame:
     """Top-10 catalogue games per member blending ALS scores with genre similarity."""
     log = _log(spark, data_dir)
     catalog = read_table(spark, data_dir, "game_catalog")
     prepared, dicts = _prepared(spark, data_dir)
     train = _side(prepared, "train").where(F.col("log_hours").isNotNull())
-    model = fm.fit_implicit_als(train, **_default_args())
+    model = fm.fit_implicit_als(train, **_default_args(num_blocks))
     profiles = content.user_genre_profiles(log, catalog)
     return content.hybrid_content_scores(model, dicts.users.labels("user_idx", "user_id"),
                                          dicts.games.labels("game_idx", "game_name"),
@@ -724,11 +739,11 @@ def explore_interaction_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.explore(_log(spark, data_dir))
 
 
-def recommend_with_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_with_default_model(spark: SparkSession, data_dir: str, num_blocks: int = fm.NUM_BLOCKS) -> DataFrame:
     """Log -> prepared play rows -> default implicit ALS -> decoded top-10 games per member."""
     prepared, dicts = _prepared(spark, data_dir)
     train = _side(prepared, "train").where(F.col("log_hours").isNotNull())
-    model = fm.fit_implicit_als(train, **_default_args())
+    model = fm.fit_implicit_als(train, **_default_args(num_blocks))
     return recommend.publish_user_recommendations(model, dicts, k=10)
 
 
@@ -793,6 +808,13 @@ FROM cur GROUP BY user_id, game_id
 """
 
 
+def active_players_per_game(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream telemetry into daily player summaries; returns active players per day and over 30 days."""
+    base = run_folder(spark, "active-players")
+    _await(activity.stream_player_summaries(stream_table(spark, data_dir, "play_sessions"), f"{base}/summaries", f"{base}/checkpoint"))
+    return activity.stored_active_players(spark, f"{base}/summaries")
+
+
 def stream_daily_game_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream telemetry into daily minutes per game, accepting rows up to 35 days late."""
     base = run_folder(spark, "daily-minutes")
@@ -837,15 +859,15 @@ def incremental_interaction_append(spark: SparkSession, data_dir: str) -> DataFr
 # The whole batch job
 # ---------------------------------------------------------------------------------------------
 
-def run_recommender_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_recommender_end_to_end(spark: SparkSession, data_dir: str, num_blocks: int = fm.NUM_BLOCKS) -> DataFrame:
     """Export lines -> table -> profile -> prepare -> fit and tune -> evaluate -> lists -> diagnose."""
     return batch_job.run_recommender(spark, read_table(spark, data_dir, "log_lines"),
-                                     run_folder(spark, "batch"))
+                                     run_folder(spark, "batch"), num_blocks=num_blocks)
 
 
-def resume_recommender_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_recommender_run(spark: SparkSession, data_dir: str, num_blocks: int = fm.NUM_BLOCKS) -> DataFrame:
     """Interrupt a batch run after tuning, then restart it: finished stages are skipped."""
     lines = read_table(spark, data_dir, "log_lines")
     run_dir = run_folder(spark, "batch")
-    batch_job.run_recommender(spark, lines, run_dir, stop_after="tune")
-    return batch_job.run_recommender(spark, lines, run_dir)
+    batch_job.run_recommender(spark, lines, run_dir, stop_after="tune", num_blocks=num_blocks)
+    return batch_job.run_recommender(spark, lines, run_dir, num_blocks=num_blocks)

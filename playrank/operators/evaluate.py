@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playrank.operators.model import FactorModel, predict
-from playrank.runtime import broadcast_if_small
+from playrank.runtime import broadcast_if_small, materialize
 
 
 def rmse_report(scored: DataFrame, label: str = "log_hours",
@@ -72,6 +74,52 @@ def compare_rmse(baseline: DataFrame, models: dict) -> DataFrame:
                     .otherwise(pct).alias("improvement_pct")))
 
 
+#: Groups of test rows that are resampled together, and the number of resamples.
+RESAMPLED_GROUPS, RESAMPLES = 1 << 16, 2000
+
+
+def rmse_error_ranges(model: FactorModel, train: DataFrame, test: DataFrame, level: float = 0.95, seed: int = 42) -> DataFrame:
+    """How far the two errors and the improvement of :func:`compare_rmse` could move by chance:
+    (metric, estimate, lower, upper), with the ``level`` range over resamples of the test rows.
+
+    The rows are read once and their squared errors summed in random groups, each row its own group in
+    small tests.  A resample takes every group a Poisson-distributed number of times.  Without a value
+    for a metric its three numbers are null.
+    """
+    mean = train.agg(F.avg("log_hours")).first()[0]
+    labelled = materialize(test.where("log_hours IS NOT NULL").select("user_idx", "game_idx", "log_hours", F.monotonically_increasing_id().alias("row")), "labelled-rows")
+    squared = lambda guess: F.pow(F.col("log_hours") - guess, F.lit(2.0))
+    # Scored rows appear a second time with the model's error; the row number keeps them in one group.
+    errors = labelled.select("row", F.lit(0).alias("side"), squared(F.lit(mean).cast("double")).alias("e")).unionByName(
+        predict(model, labelled).select("row", F.lit(1).alias("side"), squared(F.col("prediction").cast("double")).alias("e")))
+    of_side = lambda side, value: F.sum(F.when(F.col("side") == side, value).otherwise(0.0))
+    groups = (errors.where("e IS NOT NULL").groupBy(F.pmod(F.xxhash64("row", F.lit(seed)), F.lit(RESAMPLED_GROUPS)).alias("group"))
+              .agg(*(of_side(i, v).alias(f"{n}{i}") for i in (0, 1) for n, v in (("n", F.lit(1.0)), ("e", F.col("e"))))))
+
+    def resample(batches):
+        sums = np.zeros((RESAMPLES + 1, 4))
+        for batch in batches:
+            for at in range(0, len(batch), 1024):
+                part = batch.iloc[at:at + 1024]
+                draws = np.random.default_rng([seed, int(part["group"].iloc[0])]).poisson(1.0, (RESAMPLES, len(part)))
+                sums += np.vstack((np.ones(len(part)), draws)) @ part[["n0", "e0", "n1", "e1"]].to_numpy()
+        yield pd.DataFrame(sums, columns=["n0", "e0", "n1", "e1"]).assign(resample=np.arange(RESAMPLES + 1))
+
+    # The zeros stand for a test without any rows.
+    zeros = train.sparkSession.range(RESAMPLES + 1).selectExpr("0D AS n0", "0D AS e0", "0D AS n1", "0D AS e1", "int(id) AS resample")
+    sums = groups.mapInPandas(resample, zeros.schema).union(zeros).groupBy("resample").agg(
+        *(F.sum(c).alias(c) for c in ("n0", "e0", "n1", "e1")))
+    base, fitted = (F.sqrt(F.try_divide(f"e{i}", f"n{i}")) for i in (0, 1))
+    metrics = {"mean_baseline_rmse": base, "model_rmse": fitted, "improvement_pct": F.try_divide((base - fitted) * 100.0, base)}
+    values = sums.select("resample", F.explode(F.array(*(F.struct(F.lit(n).alias("metric"), v.alias("value")) for n, v in metrics.items()))).alias("m"))
+    drawn = F.when(F.col("resample") > 0, F.col("m.value"))
+    edge = lambda share: F.percentile(drawn, F.lit(share))
+    found = values.groupBy("m.metric").agg(F.max(F.when(F.col("resample") == 0, F.col("m.value"))).alias("estimate"),
+                                           edge((1 - level) / 2).alias("lower"), edge((1 + level) / 2).alias("upper"))
+    known = lambda c: F.when(F.col("estimate").isNotNull(), F.col(c)).alias(c)
+    return found.select("metric", "estimate", known("lower"), known("upper"))
+
+
 def coverage_report(prepared: DataFrame, flat_user_lists: DataFrame) -> DataFrame:
     """Catalogue and member coverage of the lists; denominators count all encoded play rows."""
     totals = prepared.agg(F.count_distinct(F.struct("game_idx")).alias("total_games"),

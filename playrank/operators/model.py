@@ -56,10 +56,16 @@ def tuning_parallelism(spark: SparkSession, cap: int = 8) -> int:
 def build_als(rank: int = 10, reg_param: float = 0.1, max_iter: int = 10, alpha: float = 1.0,
               seed: int = 42, user_col: str = "user_idx", item_col: str = "game_idx",
               rating_col: str = "log_hours", num_blocks: int = NUM_BLOCKS,
-              checkpoint_interval: int = 10) -> ALS:
-    """The implicit, non-negative ALS estimator; cold rows are dropped when scoring."""
+              checkpoint_interval: int = 10, feedback: str = "implicit") -> ALS:
+    """The non-negative ALS estimator; cold rows are dropped when scoring.
+
+    With ``feedback="implicit"`` ratings are confidence in a preference; with ``"explicit"`` the
+    ratings themselves are predicted.
+    """
+    if feedback not in ("implicit", "explicit"):
+        raise ValueError(f"unknown feedback {feedback!r}")
     return ALS(rank=rank, regParam=reg_param, maxIter=max_iter, alpha=alpha, seed=seed,
-               implicitPrefs=True, nonnegative=True, coldStartStrategy="drop",
+               implicitPrefs=feedback == "implicit", nonnegative=True, coldStartStrategy="drop",
                userCol=user_col, itemCol=item_col, ratingCol=rating_col,
                checkpointInterval=checkpoint_interval, numUserBlocks=num_blocks,
                numItemBlocks=num_blocks)
@@ -70,12 +76,13 @@ def _rated(train: DataFrame, rating_col: str) -> DataFrame:
     return train.where(F.col(rating_col).isNotNull())
 
 
-def fit_implicit_als(train: DataFrame, rank: int = 10, reg_param: float = 0.1,
-                     max_iter: int = 10, alpha: float = 1.0, seed: int = 42,
-                     user_col: str = "user_idx", item_col: str = "game_idx",
-                     rating_col: str = "log_hours", num_blocks: int = NUM_BLOCKS,
-                     sum_pairs: bool = False, checkpoint_interval: int = 10) -> FactorModel:
-    """Fit implicit ALS on the rated training rows.
+def fit_als(train: DataFrame, rank: int = 10, reg_param: float = 0.1,
+            max_iter: int = 10, alpha: float = 1.0, seed: int = 42,
+            user_col: str = "user_idx", item_col: str = "game_idx",
+            rating_col: str = "log_hours", num_blocks: int = NUM_BLOCKS,
+            sum_pairs: bool = False, checkpoint_interval: int = 10,
+            feedback: str = "implicit") -> FactorModel:
+    """Fit ALS for ``"implicit"`` or ``"explicit"`` feedback on the rated training rows.
 
     By default each row is one observation, so a repeated (member, game) pair weighs more.
     ``sum_pairs`` first sums the ratings of each pair (a partial aggregate) so every pair is one
@@ -83,21 +90,36 @@ def fit_implicit_als(train: DataFrame, rank: int = 10, reg_param: float = 0.1,
     shared checkpoint folder, so a lost executor costs at most that many iterations.
     """
     als = build_als(rank, reg_param, max_iter, alpha, seed, user_col, item_col, rating_col,
-                    num_blocks, checkpoint_interval)
+                    num_blocks, checkpoint_interval, feedback)
     rated = _rated(train, rating_col).select(user_col, item_col, rating_col)
     if sum_pairs:
         rated = rated.groupBy(user_col, item_col).agg(F.sum(rating_col).alias(rating_col))
     model = als.fit(rated)
     params = {"rank": rank, "reg_param": reg_param, "max_iter": max_iter, "alpha": alpha,
-              "seed": seed, "num_blocks": num_blocks}
+              "seed": seed, "num_blocks": num_blocks, "feedback": feedback}
     return FactorModel(model.userFactors, model.itemFactors, params)
 
 
+def fit_implicit_als(train: DataFrame, **settings) -> FactorModel:
+    """:func:`fit_als` for implicit feedback."""
+    return fit_als(train, feedback="implicit", **settings)
+
+
 def seeded_fold(num_folds: int, seed: int, *cols: str) -> F.Column:
     """The fold (from 0) of a row, from a hash of its values and the seed; equal rows share one."""
     return F.pmod(F.xxhash64(*cols, F.lit(seed)), F.lit(num_folds)).cast("int")
 
 
+def with_folds(rated: DataFrame, num_folds: int, seed: int, *cols: str) -> tuple[DataFrame, int]:
+    """``rated`` with its ``fold``, and the number of folds.  A fold that gets no row, as happens in
+    very small logs, is left out and the others are numbered without a gap."""
+    data = rated.withColumn("fold", seeded_fold(num_folds, seed, *cols))
+    used = sorted(r["fold"] for r in data.select("fold").distinct().collect())
+    if len(used) < num_folds:
+        data = data.withColumn("fold", F.array_position(F.array(*map(F.lit, used)), F.col("fold")).cast("int") - 1)
+    return data, len(used)
+
+
 def tune_als_grid(train: DataFrame, grid: dict | None = None, num_folds: int = 3,
                   seed: int = 42, user_col: str = "user_idx", item_col: str = "game_idx",
                   rating_col: str = "log_hours", num_blocks: int = NUM_BLOCKS,
@@ -121,12 +143,15 @@ def tune_als_grid(train: DataFrame, grid: dict | None = None, num_folds: int = 3
             .addGrid(als.maxIter, list(grid["max_iter"]))
             .build())
     evaluator = HeldOutRmse(rating_col)
-    cv = CrossValidator(estimator=als, estimatorParamMaps=maps, evaluator=evaluator,
-                        numFolds=num_folds, seed=seed, parallelism=parallelism, foldCol="fold")
-    data = _rated(train, rating_col).select(user_col, item_col, rating_col)
-    data = data.withColumn("fold", seeded_fold(num_folds, seed, user_col, item_col, rating_col))
-    cv_model = cv.fit(data)
-    metrics = list(cv_model.avgMetrics)
+    data, folds = with_folds(_rated(train, rating_col).select(user_col, item_col, rating_col),
+                             num_folds, seed, user_col, item_col, rating_col)
+    if folds > 1:
+        cv_model = CrossValidator(estimator=als, estimatorParamMaps=maps, evaluator=evaluator, numFolds=folds,
+                                  seed=seed, parallelism=parallelism, foldCol="fold").fit(data)
+        metrics, best = list(cv_model.avgMetrics), cv_model.bestModel
+    else:
+        # Nothing to validate on: no config has an error, and the first one is fitted.
+        metrics, best = [math.inf] * len(maps), als.fit(data, maps[0])
     best_i = min(range(len(metrics)), key=lambda i: metrics[i])
     # A config that could score no row of some fold has no mean RMSE (null in the report).
     rows = [(int(m[als.rank]), float(m[als.regParam]), int(m[als.maxIter]),
@@ -135,10 +160,9 @@ def tune_als_grid(train: DataFrame, grid: dict | None = None, num_folds: int = 3
     spark = train.sparkSession
     report = spark.createDataFrame(
         rows, "rank int, reg_param double, max_iter int, mean_rmse double, is_best boolean")
-    best = cv_model.bestModel
     best_params = {"rank": rows[best_i][0], "reg_param": rows[best_i][1],
                    "max_iter": rows[best_i][2], "alpha": 1.0, "seed": seed,
-                   "num_blocks": num_blocks}
+                   "num_blocks": num_blocks, "feedback": "implicit"}
     return FactorModel(best.userFactors, best.itemFactors, best_params), report
 
 

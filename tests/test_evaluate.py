@@ -78,3 +78,32 @@ def test_serving_and_fallback(spark):
                    (2, 1, "y", "popular"), (2, 2, "x", "popular"), (2, 3, "z", "popular"),
                    (3, 1, "y", "popular")]
     assert [r.request_id for r in rejected.collect()] == [4]
+
+
+def test_error_ranges_match_plain_resampling(spark):
+    import numpy as np
+    from playrank.operators.model import FactorModel
+    rng = np.random.default_rng(3)
+    truth, guess = rng.random(400) * 3, rng.random(20) * 2
+    # Every member scores as its one factor; members 20 and above are cold.
+    rows = [(i % 25, 0, float(x)) for i, x in enumerate(truth)] + [(1, 0, None)]
+    test = spark.createDataFrame(rows, "user_idx int, game_idx int, log_hours double").repartition(3)
+    train = spark.createDataFrame([(1, 0, 1.0), (1, 0, 2.0)], test.schema)
+    model = FactorModel(spark.createDataFrame([(i, [float(g)]) for i, g in enumerate(guess)], "id int, features array<double>"),
+                        spark.createDataFrame([(0, [1.0])], "id int, features array<double>"))
+    got = {r.metric: (r.estimate, r.lower, r.upper) for r in evaluate.rmse_error_ranges(model, train, test).collect()}
+
+    base, warm = (truth - 1.5) ** 2, np.arange(400) % 25 < 20
+    fitted = np.where(warm, (truth - np.append(guess, np.zeros(5))[np.arange(400) % 25]) ** 2, 0)
+
+    def metrics(i):
+        b, m = np.sqrt(base[i].mean()), np.sqrt(fitted[i].sum() / warm[i].sum())
+        return b, m, 100 * (b - m) / b
+
+    drawn = np.array([metrics(rng.integers(0, 400, 400)) for _ in range(20_000)])
+    for j, metric in enumerate(("mean_baseline_rmse", "model_rmse", "improvement_pct")):
+        low, high = np.quantile(drawn[:, j], (0.025, 0.975))
+        assert np.allclose(got[metric], (metrics(np.arange(400))[j], low, high), rtol=0, atol=0.1 * (high - low))
+        assert abs(got[metric][0] - metrics(np.arange(400))[j]) < 1e-4
+    none = evaluate.rmse_error_ranges(model, train, test.limit(0)).collect()
+    assert {tuple(r)[1:] for r in none} == {(None, None, None)} and len(none) == 3
