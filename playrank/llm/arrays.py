@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,7 +10,14 @@ import pyarrow as pa
 
 #: Bytes of text that one pass of a vectorised operator holds in its working arrays.  A longer
 #: text is a pass of its own.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system, so that a worker that waits for its next task holds little."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
 
 
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -25,6 +33,7 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tup
         last = max(first + 1, int(np.searchsorted(ends, ends[first] + slice_bytes, "right")) - 1)
         yield data[ends[first]:ends[last]], ends[first:last + 1] - ends[first]
         first = last
+    release_memory()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
