@@ -50,8 +50,8 @@ def _step(members: Column, place: Column) -> Column:
 def _placed(rows: DataFrame, *order: str) -> DataFrame:
     """Number the rows of each ``tree`` from 0 in ``place``, and count them in ``size``, without bringing a tree into
     one task: ranges of the order are numbered on their own and shifted by the rows before them."""
-    keys = [F.col("tree"), *map(F.col, order)]
-    ranged = materialize(rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    # Equal ids share a range, where their digests order them.
+    ranged = materialize(rows.repartitionByRange("tree", order[0]).sortWithinPartitions("tree", *order)
                          .withColumn("row", F.monotonically_increasing_id()), "ordered-leaves")
     part = F.shiftright("row", 33)
     runs = ranged.groupBy("tree", part.alias("part")).agg(F.min("row").alias("first"), F.count("*").alias("n"))
@@ -98,7 +98,7 @@ def _paths_to_root(steps: list[DataFrame], root: str, height: int) -> DataFrame:
         # Nodes that have arrived leave, and the further the pointers reach, the fewer nodes they meet.
         under_way = segments.where(F.col("parent") != root)
         ahead = segments.where(F.col("level") >= reach).select(F.col("node").alias("at"), F.col("parent").alias("next"), F.col("path").alias("rest"))
-        moved = under_way.join(broadcast_if_small(ahead, 100_000), F.col("parent") == F.col("at")).select(
+        moved = under_way.join(broadcast_if_small(ahead, 20_000), F.col("parent") == F.col("at")).select(
             "node", F.col("next").alias("parent"), F.concat("path", "rest").alias("path"), "level")
         segments = materialize(moved.union(segments.where(F.col("parent") == root)), "path-segments")
         reach *= 2
