@@ -20,7 +20,7 @@ from playrank.operators.prepare import (
     dense_rank_table,
     log_transform,
 )
-from playrank.operators.topk import top_k_dot
+from playrank.operators.topk import list_entries, top_k_dot, top_k_lists
 from playrank.runtime import BROADCAST_MAX_ROWS, fits_broadcast
 
 
@@ -45,24 +45,36 @@ def item_top_k(model: FactorModel, k: int = 10) -> DataFrame:
                       "rank", F.col("score").cast("float").alias("predicted_score"))
 
 
-def _nest(flat: DataFrame, key: str, other: str) -> DataFrame:
-    # At most k entries per key, so collecting a key's list is bounded.
-    entries = F.sort_array(F.collect_list(F.struct("rank", F.col(other),
-                                                   F.col("predicted_score").alias("rating"))))
-    return (flat.groupBy(key).agg(entries.alias("_e"))
-            .select(key, F.transform("_e", lambda e: F.struct(e[other].alias(other),
-                                                              e["rating"].alias("rating")))
-                    .alias("recommendations")))
+def _nested(query: DataFrame, candidates: DataFrame, k: int, key: str, other: str) -> DataFrame:
+    return top_k_lists(query, candidates, k).select(
+        F.col("q_id").alias(key), list_entries(other, "rating").alias("recommendations"))
 
 
 def recommend_for_all_users(model: FactorModel, k: int = 10) -> DataFrame:
     """Nested lists per trained member: (user_idx, recommendations array<(game_idx, rating)>)."""
-    return _nest(user_top_k(model, k), "user_idx", "game_idx")
+    return _nested(model.user_factors, model.item_factors, k, "user_idx", "game_idx")
 
 
 def recommend_for_all_items(model: FactorModel, k: int = 10) -> DataFrame:
     """Nested audiences per trained game: (game_idx, recommendations array<(user_idx, rating)>)."""
-    return _nest(item_top_k(model, k), "game_idx", "user_idx")
+    return _nested(model.item_factors, model.user_factors, k, "game_idx", "user_idx")
+
+
+def similar_games(model: FactorModel, dicts: IdDictionaries, k: int = 10) -> DataFrame:
+    """For each trained game the ``k`` others with the smallest angle to its vector.
+
+    ``similarity`` is the cosine, rounded to 8 decimals; ties go to the smaller index.  A vector of zeros has
+    the similarity 0 to all.  Returns (game_idx, game_name, rank, similar_game_idx, similar_game_name, similarity).
+    """
+    vectors = model.item_factors.select("id", F.col("features").cast("array<double>").alias("f"))
+    length = F.sqrt(F.aggregate("f", F.lit(0.0), lambda total, x: total + x * x))
+    unit = vectors.withColumn("l", length).select("id", F.transform("f", lambda x: F.when(F.col("l") > 0, x / F.col("l")).otherwise(0.0)).alias("features"))
+    itself = unit.select(F.col("id").alias("q_id"), F.col("id").alias("c_id"))
+    top = top_k_dot(unit, unit, k, exclude=itself, decimals=8)
+    return (top.join(_labels(dicts.games, "q_id", "game_name"), "q_id", "left")
+            .join(_labels(dicts.games, "c_id", "similar_game_name"), "c_id", "left")
+            .select(F.col("q_id").alias("game_idx"), "game_name", "rank", F.col("c_id").alias("similar_game_idx"),
+                    "similar_game_name", F.col("score").alias("similarity")))
 
 
 def flatten_recommendations(nested: DataFrame, key: str, other: str) -> DataFrame:
@@ -193,12 +205,14 @@ def _list_sizes(requests: DataFrame, default_items: int) -> DataFrame:
 
 def _attach_popular(reqs: DataFrame, popular: DataFrame) -> DataFrame:
     """Give each request the first ``_n`` popular games, one row per rank."""
-    max_n = reqs.agg(F.max("_n")).first()[0] or 0
+    sizes = reqs.agg(F.max("_n").alias("asked")).crossJoin(popular.agg(F.max("rank").alias("games"))).first()
+    max_n = min(sizes["asked"] or 0, sizes["games"] or 0)
     head = popular.where(F.col("rank") <= max_n)
     if fits_broadcast(head, BROADCAST_MAX_ROWS):
         head = F.broadcast(head)
-    # One row per requested place; places beyond the list's end find no game.
-    wanted = reqs.select("*", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("rank"))
+    # One row per place that both the request and the list have.
+    places = F.slice(F.sequence(F.lit(1), F.greatest(F.least(F.col("_n"), F.lit(max_n)), F.lit(1))), 1, max_n)
+    wanted = reqs.select("*", F.explode(places).alias("rank"))
     return wanted.join(head, "rank", "inner")
 
 
@@ -238,11 +252,12 @@ def serve_recommendation_requests(requests: DataFrame, model: FactorModel, dicts
 
     by_model = tagged.where(F.col("_uidx").isNotNull())
     max_n = by_model.agg(F.max("_n")).first()[0] or 0
-    asking = by_model.select(F.col("_uidx").alias("id")).distinct()
+    asking = by_model.groupBy(F.col("_uidx").alias("id")).agg(F.max("_n").alias("_longest"))
     answers = []
     if max_n > 0:
-        subset = model.user_factors.join(asking, "id", "left_semi")
-        top = top_k_dot(subset, model.item_factors, int(max_n))
+        # Each member's list is as long as the longest that they ask for.
+        subset = model.user_factors.join(asking, "id")
+        top = top_k_dot(subset, model.item_factors, int(max_n), size_col="_longest")
         scored = (by_model.join(top, by_model._uidx == top.q_id, "inner")
                   .where(F.col("rank") <= F.col("_n"))
                   .join(_labels(dicts.games, "c_id", "game_name"), "c_id", "left")

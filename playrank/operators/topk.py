@@ -9,11 +9,12 @@ the smaller candidate id.  This is the all-pairs scoring behind "top-N games per
    streamed side and is spread over many partitions; the smaller one (a bounded catalogue in
    practice) is broadcast when its size is within ``BROADCAST_MAX_BYTES``.
 2. Each (streamed block, broadcast block) pair is scored inside a task with vectorised matrix
-   products in bounded chunks (Arrow batches into NumPy); the partial lists of all pairs the
+   products in bounded chunks (Arrow lists into NumPy); the partial lists of all pairs the
    task scored are merged there, so only each query's best ``k`` candidates leave the task -
    never the query x candidate matrix.
-3. When the candidates span more than one block, the per-block winners are merged with a
-   ``row_number() <= k`` window, which Spark plans as a partial top-k before the shuffle.
+3. A streamed query meets every candidate in its own task, so its list is finished there.  Only when
+   the candidates are streamed, or no side is small enough to broadcast, are the tasks' lists shuffled
+   and merged.
 
 Scores are computed in double precision from the float vectors.  Optional exclusions (for
 example games a member already played) are applied inside the task, so the result is still
@@ -26,9 +27,10 @@ import math
 import sys
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Ship this module's scoring code to executors by value, so they need no installed copy.
@@ -42,15 +44,19 @@ STREAM_BLOCK = 16384
 SMALL_BLOCK = 8192
 # Scores materialised at once inside a task (rows x candidates), bounding task memory.
 MAX_SCORES_PER_CHUNK = 1 << 22
+# Excluded pairs in one block of queries, and list entries a task holds before it merges them.
+EXCLUDED_PER_BLOCK = 1 << 20
+HELD_ENTRIES = 1 << 21
 
-RESULT_SCHEMA = "q_id int, c_id int, score double, rank int"
+# Entries of a list in ascending order: highest score first, ties by the smaller candidate id.
+LIST_SCHEMA = "q_id int, best array<struct<cost:double,c_id:int>>"
 
 
 def _top_rows(scores: np.ndarray, k: int):
     """Per row of ``scores`` (-inf = unavailable): the best ``k`` columns, best first.
 
     Ties are broken by the smaller column position.  Returns flat arrays
-    (row, position, score, rank) of the finite entries.
+    (row, position, score) of the finite entries.
     """
     m, n = scores.shape
     kk = min(k, n)
@@ -70,120 +76,143 @@ def _top_rows(scores: np.ndarray, k: int):
         best = cand[np.lexsort((cand, -scores[i, cand]))[:kk]]
         pos[i] = best
         sc[i] = scores[i, best]
-    ranks = np.broadcast_to(np.arange(1, kk + 1), (m, kk))
     rows = np.broadcast_to(np.arange(m)[:, None], (m, kk))
     keep = np.isfinite(sc)
-    return rows[keep], pos[keep], sc[keep], ranks[keep]
+    return rows[keep], pos[keep], sc[keep]
 
 
-def _merge_top(parts, k: int) -> pd.DataFrame:
-    """Keep each query's best ``k`` of the partial lists of one task and renumber the ranks."""
-    out = pd.concat(parts, ignore_index=True)
-    if len(parts) > 1:
-        out = (out.sort_values(["q_id", "score", "c_id"], ascending=[True, False, True],
-                               kind="stable")
-               .groupby("q_id", sort=False).head(k).reset_index(drop=True))
-        out["rank"] = (out.groupby("q_id", sort=False).cumcount() + 1).astype(np.int32)
-    return out
+def _merge_top(parts: list, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each query's best ``k`` entries of partial lists (query ids, candidate ids, scores), best first."""
+    q, c, score = (np.concatenate(column) for column in zip(*parts))
+    order = np.lexsort((c, -score, q))
+    q = q[order]
+    place = np.arange(len(q)) - np.searchsorted(q, q)
+    order, q = order[place < k], q[place < k]
+    return q, c[order], score[order]
 
 
-def _score_pairs(k: int, rank: int, with_excl: bool):
+def _excluded(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """(position of the query, candidate id) of every excluded pair of a block."""
+    sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+    return np.repeat(np.arange(len(sizes)), sizes), lists.flatten().to_numpy(zero_copy_only=False)
+
+
+def score_blocks(k: int, rank: int, decimals: int | None = None):
+    """Task function: best ``k`` candidates per query over the block pairs of the task, as one list each.
+
+    With ``decimals`` scores are rounded before they are compared.  A block with ``q_sizes`` holds the
+    length that each query's list needs.
+    """
     def score(batches):
-        # Every block pair of this task contributes a partial list per query; they are merged
-        # here, so at most k rows per query leave the task however many pairs it scored.
-        parts = []
-        for pdf in batches:
-            for row in pdf.itertuples(index=False):
-                q_ids = np.asarray(row.q_ids, dtype=np.int64)
-                c_ids = np.asarray(row.c_ids, dtype=np.int64)
-                if len(q_ids) == 0 or len(c_ids) == 0:
-                    continue
-                q = np.asarray(row.q_vec, dtype=np.float64).reshape(len(q_ids), rank)
-                c = np.asarray(row.c_vec, dtype=np.float64).reshape(len(c_ids), rank)
+        held, size = [], 0
+        for batch in batches:
+            for row in range(batch.num_rows):
+                cell = {name: batch.column(name)[row].values for name in batch.schema.names}
+                q_ids, c_ids = (cell[n].to_numpy(zero_copy_only=False) for n in ("q_ids", "c_ids"))
+                q = cell["q_vec"].to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(q_ids), rank)
+                c = cell["c_vec"].to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(c_ids), rank)
                 order = np.argsort(c_ids, kind="stable")
                 c_ids, c = c_ids[order], c[order]
-                excl = row.q_excl if with_excl else None
+                wanted = cell["q_sizes"].to_numpy(zero_copy_only=False) if "q_sizes" in cell else np.full(len(q_ids), k)
+                who, what = _excluded(cell["q_excl"]) if "q_excl" in cell else (np.zeros(0, int), np.zeros(0, int))
+                at = np.minimum(np.searchsorted(c_ids, what), len(c_ids) - 1)
+                known = c_ids[at] == what
+                who, at = who[known], at[known]
                 chunk = max(1, MAX_SCORES_PER_CHUNK // len(c_ids))
                 for lo in range(0, len(q_ids), chunk):
                     s = q[lo:lo + chunk] @ c.T
-                    if excl is not None:
-                        for i in range(s.shape[0]):
-                            e = excl[lo + i]
-                            if e is None or len(e) == 0:
-                                continue
-                            e = np.asarray(e, dtype=np.int64)
-                            p = np.searchsorted(c_ids, e)
-                            ok = p < len(c_ids)
-                            p = p[ok]
-                            p = p[c_ids[p] == e[ok]]
-                            s[i, p] = -np.inf
-                    top = _top_rows(s, k)
-                    if top is None or len(top[0]) == 0:
-                        continue
-                    r, cpos, sc, rk = top
-                    parts.append(pd.DataFrame({
-                        "q_id": q_ids[lo + r].astype(np.int32),
-                        "c_id": c_ids[cpos].astype(np.int32),
-                        "score": sc,
-                        "rank": rk.astype(np.int32),
-                    }))
-        if parts:
-            yield _merge_top(parts, k)
+                    if decimals is not None:
+                        s = np.round(s, decimals)
+                    first, last = np.searchsorted(who, (lo, lo + chunk))
+                    s[who[first:last] - lo, at[first:last]] = -np.inf
+                    top = _top_rows(s, min(k, int(wanted[lo:lo + chunk].max())))
+                    if top is not None and len(top[0]):
+                        held.append((q_ids[lo + top[0]], c_ids[top[1]], top[2]))
+                        size += len(top[0])
+                    if size > HELD_ENTRIES:
+                        held = [_merge_top(held, k)]
+                        # Lists that are full already don't count towards the next merge.
+                        size = 0
+        if held:
+            q, c, s = _merge_top(held, k)
+            starts = np.flatnonzero(np.append(True, q[1:] != q[:-1]))
+            entries = pa.StructArray.from_arrays([pa.array(-s, pa.float64()), pa.array(c, pa.int32())], ["cost", "c_id"])
+            lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(q)), pa.int32()), entries)
+            yield pa.RecordBatch.from_arrays([pa.array(q[starts], pa.int32()), lists], ["q_id", "best"])
     return score
 
 
-def _blocked(df: DataFrame, id_col: str, n_blocks: int, prefix: str,
-             excl: DataFrame | None = None, spread: bool = False) -> DataFrame:
-    """One row per block of vectors: ids, flattened vectors and optional exclusion lists.
+def gather_blocks(rows: DataFrame, keys: list[str], prefix: str) -> DataFrame:
+    """One row per value of ``keys``: ids, flattened vectors and any exclusion lists (x) and list sizes (n)
+    of rows with ``id`` and ``f``."""
+    names = {"id": "ids", "x": "excl", "n": "sizes"}
+    fields = [c for c in ("id", "f", "x", "n") if c in rows.columns]
+    blocks = rows.groupBy(*keys).agg(F.collect_list(F.struct(*fields)).alias("_rows"))
+    return blocks.select(*keys, F.flatten(F.col("_rows.f")).alias(f"{prefix}_vec"),
+                         *(F.col(f"_rows.{c}").alias(f"{prefix}_{names[c]}") for c in fields if c != "f"))
 
-    With ``spread`` the rows are first hash-partitioned into ``n_blocks`` partitions by block,
-    so every block is built - and later scored - in a task of its own (a shuffle with a
-    requested partition count is never coalesced by adaptive execution).
-    """
-    rows = df.select(F.col(id_col).cast("int").alias("id"), F.col("features").alias("f"))
-    fields = [F.col("id"), F.col("f")]
-    if excl is not None:
-        rows = rows.join(excl, "id", "left")
-        fields.append(F.col("x"))
+
+def _blocked(rows: DataFrame, n_blocks: int, prefix: str, tasks: int | None = None) -> DataFrame:
+    """Blocks of vectors; with ``tasks`` they are built - and later scored - in that many tasks (a shuffle
+    with a requested partition count is never coalesced by adaptive execution)."""
     rows = rows.withColumn("_b", F.pmod(F.xxhash64("id"), F.lit(n_blocks)))
-    if spread:
-        rows = rows.repartition(n_blocks, "_b")
-    blocks = rows.groupBy("_b").agg(F.collect_list(F.struct(*fields)).alias("_rows"))
-    cols = [F.col("_b").alias(f"{prefix}_block"),
-            F.transform("_rows", lambda r: r["id"]).alias(f"{prefix}_ids"),
-            F.flatten(F.transform("_rows", lambda r: r["f"])).alias(f"{prefix}_vec")]
-    if excl is not None:
-        cols.append(F.transform("_rows", lambda r: r["x"]).alias(f"{prefix}_excl"))
-    return blocks.select(*cols)
-
-
-def top_k_dot(query: DataFrame, candidates: DataFrame, k: int, *, query_id: str = "id",
-              candidate_id: str = "id", exclude: DataFrame | None = None,
-              exclude_query: str = "q_id", exclude_candidate: str = "c_id") -> DataFrame:
-    """For each query vector, its ``k`` best candidates by dot product.
-
-    ``query`` and ``candidates`` have an int id column and ``features array<float>`` of one
-    common length (the layout of MLlib's ``userFactors`` / ``itemFactors``).  ``exclude`` holds
-    (query id, candidate id) pairs that must not be returned.  Returns
-    ``(q_id int, c_id int, score double, rank int)`` with ranks 1..k per query (fewer when
-    fewer candidates remain); queries without any candidate have no rows.
+    if tasks:
+        rows = rows.repartition(tasks, "_b")
+    return gather_blocks(rows, ["_b"], prefix).drop("_b")
+
+
+def merge_lists(partial: DataFrame, k: int) -> DataFrame:
+    """One list per query from the partial lists of several tasks (at most ``k`` entries each)."""
+    entries = F.sort_array(F.flatten(F.collect_list("best")))
+    return partial.groupBy("q_id").agg(F.slice(entries, 1, k).alias("best"))
+
+
+def list_entries(other: str, score: str) -> Column:
+    """The entries of ``best`` as structs of candidate id and float score, under these names."""
+    return F.transform("best", lambda e: F.struct(e["c_id"].alias(other), (-e["cost"]).cast("float").alias(score)))
+
+
+def flat_lists(lists: DataFrame) -> DataFrame:
+    """One row per list entry: (q_id int, c_id int, score double, rank int), ranks from 1."""
+    return lists.select("q_id", F.posexplode("best").alias("pos", "e")).select(
+        "q_id", "e.c_id", (-F.col("e.cost")).alias("score"), (F.col("pos") + 1).alias("rank"))
+
+
+def top_k_dot(query: DataFrame, candidates: DataFrame, k: int, **options) -> DataFrame:
+    """The lists of :func:`top_k_lists`, one row per entry: (q_id int, c_id int, score double, rank int)."""
+    return flat_lists(top_k_lists(query, candidates, k, **options))
+
+
+def top_k_lists(query: DataFrame, candidates: DataFrame, k: int, *, exclude: DataFrame | None = None,
+                exclude_query: str = "q_id", exclude_candidate: str = "c_id", size_col: str | None = None,
+                decimals: int | None = None) -> DataFrame:
+    """For each query vector, its ``k`` best candidates by dot product, as one list.
+
+    ``query`` and ``candidates`` have an int ``id`` and ``features`` of one common length (the layout of
+    MLlib's ``userFactors`` / ``itemFactors``).  ``exclude`` holds (query id, candidate id) pairs that must
+    not be returned.  ``size_col`` names a column of ``query`` with the length its list needs, if shorter
+    than ``k``; entries beyond it may be missing.  With ``decimals`` scores are rounded before they are compared.
+
+    Returns ``q_id`` and ``best``, in order (shorter when fewer candidates remain); queries without any
+    candidate have no rows.
     """
     spark = query.sparkSession
-    # Both table sizes and the vector length in one job (two one-row aggregates).
+    left_out = (spark.createDataFrame([], "id int, c int") if exclude is None else
+                exclude.select(F.col(exclude_query).cast("int").alias("id"), F.col(exclude_candidate).cast("int").alias("c")))
+    # All table sizes and the vector length in one job (one-row aggregates).
     sizes = (query.agg(F.count(F.lit(1)).alias("n_q"))
-             .crossJoin(candidates.agg(F.count(F.lit(1)).alias("n_c"),
-                                       F.max(F.size("features")).alias("rank")))
-             .first())
-    n_q, n_c = int(sizes["n_q"]), int(sizes["n_c"])
+             .crossJoin(candidates.agg(F.count(F.lit(1)).alias("n_c"), F.max(F.size("features")).alias("rank")))
+             .crossJoin(left_out.agg(F.count(F.lit(1)).alias("n_x"))).first())
+    n_q, n_c, n_x = int(sizes["n_q"]), int(sizes["n_c"]), int(sizes["n_x"])
     if n_q == 0 or n_c == 0 or k <= 0:
-        return spark.createDataFrame([], RESULT_SCHEMA)
+        return spark.createDataFrame([], LIST_SCHEMA)
     rank = int(sizes["rank"])
 
-    excl = None
-    if exclude is not None:
-        excl = (exclude.select(F.col(exclude_query).cast("int").alias("id"),
-                               F.col(exclude_candidate).cast("int").alias("c"))
-                .groupBy("id").agg(F.collect_set("c").alias("x")))
+    q_rows = query.select(F.col("id").cast("int").alias("id"), F.col("features").alias("f"),
+                          *([F.col(size_col).cast("int").alias("n")] if size_col else []))
+    c_rows = candidates.select(F.col("id").cast("int").alias("id"), F.col("features").alias("f"))
+    if n_x:
+        q_rows = q_rows.join(left_out.groupBy("id").agg(F.collect_set("c").alias("x")), "id", "left")
 
     parallel = spark.sparkContext.defaultParallelism
     stream_query = n_q >= n_c
@@ -191,19 +220,13 @@ def top_k_dot(query: DataFrame, candidates: DataFrame, k: int, *, query_id: str
     big_blocks = max(min(parallel * 2, max(1, n_big // 64)), math.ceil(n_big / STREAM_BLOCK))
     small_blocks = max(1, math.ceil(n_small / SMALL_BLOCK))
     q_blocks, c_blocks = (big_blocks, small_blocks) if stream_query else (small_blocks, big_blocks)
-
-    qb = _blocked(query, query_id, q_blocks, "q", excl, spread=stream_query)
-    cb = _blocked(candidates, candidate_id, c_blocks, "c", spread=not stream_query)
+    q_blocks = max(q_blocks, math.ceil(n_x / EXCLUDED_PER_BLOCK))
+    # Streamed candidates leave one list per query and task, so tasks grow with the cluster, not with the data.
+    qb = _blocked(q_rows, q_blocks, "q", q_blocks if stream_query else None)
+    cb = _blocked(c_rows, c_blocks, "c", None if stream_query else min(c_blocks, parallel * 2))
     big, small = (qb, cb) if stream_query else (cb, qb)
-    if n_small * (rank * 4 + 16) <= BROADCAST_MAX_BYTES:
-        small = F.broadcast(small)
-    # Block-level pairing: big_blocks x small_blocks rows, each scored by one vectorised task.
-    pairs = big.crossJoin(small)
-    cols = ["q_ids", "q_vec", "c_ids", "c_vec"] + (["q_excl"] if excl is not None else [])
-    scored = pairs.select(*cols).mapInPandas(_score_pairs(k, rank, excl is not None),
-                                             RESULT_SCHEMA)
-    if c_blocks == 1:
-        return scored
-    w = Window.partitionBy("q_id").orderBy(F.desc("score"), F.asc("c_id"))
-    return (scored.withColumn("rank", F.row_number().over(w).cast("int"))
-            .where(F.col("rank") <= k))
+    broadcast = n_small * (rank * 8 + 16) + (0 if stream_query else 4 * n_x) <= BROADCAST_MAX_BYTES
+    # Block-level pairing: every pair of blocks is one row, scored by one vectorised product.
+    pairs = big.crossJoin(F.broadcast(small) if broadcast else small)
+    scored = pairs.mapInArrow(score_blocks(k, rank, decimals), LIST_SCHEMA)
+    return scored if c_blocks == 1 or (stream_query and broadcast) else merge_lists(scored, k)

@@ -86,3 +86,34 @@ def test_nested_lists_flatten_back(spark):
     key = ["user_idx", "game_idx", "rank", "predicted_score"]
     assert sorted(tuple(r) for r in flat.select(*key).collect()) == \
         sorted(tuple(r) for r in direct.select(*key).collect())
+
+
+def test_lists_finish_where_they_are_scored(spark):
+    """With the games broadcast, members' lists need no shuffle after scoring."""
+    members, games = _factors(spark, range(300), np.ones((300, 2))), _factors(spark, range(20), np.ones((20, 2)))
+    plan = topk.top_k_lists(members, games, 3)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan[plan.index("MapInArrow"):] and "Exchange" not in plan[:plan.index("MapInArrow")]
+
+
+def test_lists_as_long_as_asked_for(spark):
+    q = spark.createDataFrame([(i, [1.0, float(i)], 1 + i % 3) for i in range(50)], "id int, features array<float>, want int")
+    c = _factors(spark, range(30), [[i, 1] for i in range(30)])
+    got = _got(topk.top_k_dot(q, c, 3, size_col="want"))
+    assert all([c for c, _ in got[i]][:1 + i % 3] == [29, 28, 27][:1 + i % 3] for i in range(50))
+
+
+def test_similar_games_against_brute_force(spark):
+    from playrank.operators import recommend
+    from playrank.operators.model import FactorModel
+    from playrank.operators.prepare import encode_ids
+    from tests.fixtures import golden
+    vectors = np.array([[1, 0], [2, 0], [1, 1], [0, 0], [0, 3]], float)
+    games = _factors(spark, range(5), vectors)
+    dicts = encode_ids(golden(spark))
+    rows = recommend.similar_games(FactorModel(games, games), dicts, 3).collect()
+    norm = np.linalg.norm(vectors, axis=1)
+    cosine = np.round(vectors @ vectors.T / np.maximum(np.outer(norm, norm), 1e-9), 8)
+    for i in range(5):
+        best = sorted((j for j in range(5) if j != i), key=lambda j: (-cosine[i, j], j))[:3]
+        mine = sorted((r for r in rows if r.game_idx == i), key=lambda r: r["rank"])
+        assert [(r.similar_game_idx, r.similarity) for r in mine] == [(j, cosine[i, j]) for j in best]
