@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from playrank.operators import approx, content, evaluate, prepare, profile, quality, recommend
 from playrank.operators import model as fm
-from playrank.operators import activity, selection, sessions
+from playrank.operators import activity, selection, sessions, together
 from playrank.plans import batch_job
 from playrank.streaming import interactions as stream_log
 from playrank.streaming import sessions as stream_sessions
@@ -444,6 +444,44 @@ FROM u LEFT JOIN f ON lower(regexp_replace(u.game_name, '^\s+|\s+$', '', 'g')) =
 """
 
 
+def repair_interaction_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log with spelling variants of ids, titles and behaviours repaired, stored as a table for training."""
+    return quality.repair_interaction_log(_log(spark, data_dir), read_table(spark, data_dir, "game_catalog"),
+                                          run_folder(spark, "repaired") + "/interaction_table")
+
+
+REPAIR_INTERACTION_LOG_SQL = r"""
+WITH c AS (SELECT *, lower(regexp_replace(game_name, '^\s+|\s+$', '', 'g')) AS k FROM game_catalog WHERE game_name IS NOT NULL),
+f AS (SELECT k, arg_min(game_name, game_id) AS close FROM c GROUP BY k),
+r AS (SELECT regexp_replace(l.user_id, '^\s+|\s+$', '', 'g') AS user_id,
+             CASE WHEN l.game_name IN (SELECT game_name FROM c) THEN l.game_name ELSE COALESCE(f.close, l.game_name) END AS game_name,
+             lower(regexp_replace(l.behaviour, '^\s+|\s+$', '', 'g')) AS behaviour, l.value,
+             l.user_id AS u, l.game_name AS g, l.behaviour AS b
+      FROM interaction_log l LEFT JOIN f ON lower(regexp_replace(l.game_name, '^\s+|\s+$', '', 'g')) = f.k)
+SELECT user_id, game_name, behaviour, value,
+       user_id IS DISTINCT FROM u OR game_name IS DISTINCT FROM g OR behaviour IS DISTINCT FROM b AS repaired
+FROM r
+"""
+
+
+def games_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of games that at least 1 % of the buying members own both of, with their lift."""
+    return together.games_bought_together(_log(spark, data_dir), 1.0)
+
+
+GAMES_BOUGHT_TOGETHER_SQL = """
+WITH o AS (SELECT DISTINCT user_id, game_name FROM interaction_log
+           WHERE behaviour = 'purchase' AND user_id IS NOT NULL AND game_name IS NOT NULL),
+m AS (SELECT COUNT(DISTINCT user_id) AS n FROM o),
+t AS (SELECT game_name, COUNT(*) AS owners FROM o GROUP BY game_name),
+p AS (SELECT a.game_name AS game_a, b.game_name AS game_b, COUNT(*) AS n
+      FROM o a JOIN o b ON a.user_id = b.user_id AND a.game_name < b.game_name GROUP BY 1, 2)
+SELECT game_a, game_b, ta.owners AS owners_a, tb.owners AS owners_b, p.n AS owners_both,
+       CAST(p.n AS DOUBLE) * m.n / (CAST(ta.owners AS DOUBLE) * tb.owners) AS lift
+FROM p JOIN t ta ON ta.game_name = game_a JOIN t tb ON tb.game_name = game_b, m WHERE p.n * 100 >= m.n
+"""
+
+
 def purchase_play_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per game: buyers, players and how many buyers played."""
     return quality.purchase_play_conversion(_log(spark, data_dir))

@@ -15,7 +15,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playrank.functions.columns import seconds_between
 from playrank.operators.model import FactorModel, predict
+from playrank.operators.sessions import current_sessions
 from playrank.runtime import broadcast_if_small, materialize
 
 
@@ -215,3 +217,30 @@ def cold_start_test_rows(prepared: DataFrame) -> DataFrame:
     return (tagged.where(u_cold | g_cold)
             .select("user_id", "game_name", "user_idx", "game_idx", "log_hours",
                     reason.alias("reason")))
+
+
+def measure_served_lists(lists: DataFrame, requests: DataFrame, sessions: DataFrame, catalog: DataFrame, days: int = 30) -> DataFrame:
+    """How many served games members went on to play within ``days``, by source of the list and place in it.
+
+    ``lists`` are the answers to ``requests`` (request_id, rank, game_name, source); those to anonymous requests
+    don't count.  An entry is played if a session of the same member, in a game with that title, started after
+    the request and at most ``days`` x 24 hours later.  Returns (source, rank, shown, played).
+    """
+    def period(time: str) -> F.Column:
+        return F.floor(seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), time) / (86_400 * days))
+
+    names = catalog.where(F.col("game_name").isNotNull()).select("game_id", F.col("game_name").alias("title"))
+    # Such a session lies in the request's own period of ``days`` or in the next one.  It is there if the
+    # first's last start comes after the request, or the next one's first start comes soon enough.
+    starts = (current_sessions(sessions).join(broadcast_if_small(names), "game_id")
+              .groupBy(F.col("user_id").alias("member"), "title", period("started_at").alias("period"))
+              .agg(F.min("started_at").alias("first"), F.max("started_at").alias("last")))
+    starts = starts.select("member", "title", F.explode(F.array(
+        F.struct("period", "last", F.lit(None).cast("timestamp_ntz").alias("first")),
+        F.struct((F.col("period") - 1).alias("period"), F.lit(None).cast("timestamp_ntz").alias("last"), "first"))).alias("s"))
+    starts = starts.groupBy("member", "title", "s.period").agg(F.max("s.last").alias("last"), F.min("s.first").alias("next"))
+    asked = requests.where(F.col("user_id").isNotNull()).select("request_id", "user_id", "requested_at", period("requested_at").alias("asked_in"))
+    entries = lists.select("request_id", "rank", "game_name", "source").join(asked, "request_id")
+    met = entries.join(starts, (F.col("user_id") == F.col("member")) & (F.col("game_name") == F.col("title")) & (F.col("asked_in") == F.col("period")), "left")
+    soon = F.col("next") <= F.col("requested_at") + F.make_dt_interval(F.lit(days))
+    return met.groupBy("source", "rank").agg(F.count("*").alias("shown"), F.count_if((F.col("last") > F.col("requested_at")) | soon).alias("played"))

@@ -111,13 +111,18 @@ def deduplicate_play_pairs(df: DataFrame) -> DataFrame:
         F.sum(F.col("copies") - 1).cast("long").alias("dropped_repeats"))
 
 
+def _trim(c: F.Column) -> F.Column:
+    """Trim Unicode white space at both ends."""
+    return F.regexp_replace(c, r"(?U)^\s+|\s+\z", "")
+
+
 def _fold(c: F.Column) -> F.Column:
     """Trim Unicode white space at both ends and lower-case each character by itself.
 
     ``lower`` treats two capitals specially: a sigma by its place in the word, and a dotted I as two
     characters.  They are replaced first.
     """
-    return F.lower(F.translate(F.regexp_replace(c, r"(?U)^\s+|\s+\z", ""), "\u03a3\u0130", "\u03c3i"))
+    return F.lower(F.translate(_trim(c), "\u03a3\u0130", "\u03c3i"))
 
 
 def unknown_catalog_titles(log: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -136,6 +141,27 @@ def unknown_catalog_titles(log: DataFrame, catalog: DataFrame) -> DataFrame:
             .select("game_name", "rows", "near_match_game_id"))
 
 
+def repair_interaction_log(log: DataFrame, catalog: DataFrame, path: str) -> DataFrame:
+    """Write the log with repaired ids, titles and behaviours to ``path``; returns the stored table.
+
+    Member ids are trimmed, behaviours trimmed and lower-cased.  A title that isn't in the catalogue becomes
+    the catalogue's title that equals it once both are trimmed and lower-cased (of several, that with the
+    smallest ``game_id``); without one it stays.  Every row stays, nulls stay null, and ``repaired`` tells
+    whether any text changed.  Repairing the result again changes nothing.
+    """
+    names = catalog.where(F.col("game_name").isNotNull())
+    exact = names.select(F.col("game_name").alias("_exact")).distinct()
+    close = names.groupBy(_fold(F.col("game_name")).alias("_key")).agg(F.min_by("game_name", "game_id").alias("_close"))
+    found = (log.join(broadcast_if_small(exact), F.col("game_name") == F.col("_exact"), "left")
+             .join(broadcast_if_small(close), _fold(F.col("game_name")) == F.col("_key"), "left"))
+    texts = {"user_id": _trim(F.col("user_id")), "game_name": F.coalesce("_exact", "_close", "game_name"),
+             "behaviour": _fold(F.col("behaviour"))}
+    same = [F.col(name).eqNullSafe(new) for name, new in texts.items()]
+    found.select(*(new.alias(name) for name, new in texts.items()), "value",
+                 (~(same[0] & same[1] & same[2])).alias("repaired")).write.parquet(path)
+    return log.sparkSession.read.parquet(path)
+
+
 def purchase_play_conversion(df: DataFrame) -> DataFrame:
     """Per game: buyers, players, buyers who also played and the conversion percentage."""
     rows = df.where(F.col("user_id").isNotNull() & F.col("game_name").isNotNull()

@@ -20,8 +20,9 @@ from playrank.operators.prepare import (
     dense_rank_table,
     log_transform,
 )
+from playrank.operators.approx_topk import approx_top_k
 from playrank.operators.topk import list_entries, top_k_dot, top_k_lists
-from playrank.runtime import BROADCAST_MAX_ROWS, fits_broadcast
+from playrank.runtime import BROADCAST_MAX_ROWS, fits_broadcast, write_note
 
 
 def _labels(d: Dictionary, idx_col: str, label_col: str) -> DataFrame:
@@ -60,6 +61,17 @@ def recommend_for_all_items(model: FactorModel, k: int = 10) -> DataFrame:
     return _nested(model.item_factors, model.user_factors, k, "game_idx", "user_idx")
 
 
+def approx_recommend_for_all_users(model: FactorModel, report_path: str, k: int = 10, share: float = 0.98) -> DataFrame:
+    """Near-best lists per member, without scoring every game: (user_idx, rank, game_idx, predicted_score).
+
+    The measured share of the true best games in them, at least ``share``, is written as JSON to ``report_path``.
+    """
+    top, report = approx_top_k(model.user_factors, model.item_factors, k, share)
+    write_note(top.sparkSession, report_path, report)
+    return top.select(F.col("q_id").alias("user_idx"), "rank", F.col("c_id").alias("game_idx"),
+                      F.col("score").cast("float").alias("predicted_score"))
+
+
 def similar_games(model: FactorModel, dicts: IdDictionaries, k: int = 10) -> DataFrame:
     """For each trained game the ``k`` others with the smallest angle to its vector.
 

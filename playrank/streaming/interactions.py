@@ -12,10 +12,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from playrank.runtime import names_in, read_note, write_note
 from playrank.sources.interactions import parse_interaction_lines
 
 
@@ -29,9 +32,12 @@ def incremental_interaction_append(lines: DataFrame, table: str, checkpoint: str
     return w.start(table)
 
 
-def _overwrite(path: str):
+def _publish(folder: str):
+    """Write each batch's counts to a folder of their own, then name it in a note: readers never see half a table."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        data = f"{folder}/counts/{uuid.uuid4().hex}"
+        batch.write.parquet(data)
+        write_note(batch.sparkSession, f"{folder}/versions/{batch_id:012d}", {"counts": data})
     return write
 
 
@@ -42,7 +48,7 @@ def stream_behaviour_breakdown(stream: DataFrame, out_dir: str, checkpoint_dir:
     One query reads the source once per micro-batch: the raw rows feed the row counts, and a
     de-duplicated stream of (behaviour, kind, id) entries - whose state holds each pair once -
     feeds the distinct member and game counts.  The complete result (one row per behaviour and
-    kind) is rewritten at every micro-batch.
+    kind) is written as a new version at every micro-batch.
     """
     ids = (stream.select("behaviour", F.explode(F.array(
         F.struct(F.lit("user").alias("kind"), F.col("user_id").alias("key")),
@@ -55,14 +61,16 @@ def stream_behaviour_breakdown(stream: DataFrame, out_dir: str, checkpoint_dir:
               .agg(F.count(F.lit(1)).alias("n")))
     w = (counts.writeStream.outputMode("complete")
          .option("checkpointLocation", f"{checkpoint_dir}/counts")
-         .foreachBatch(_overwrite(f"{out_dir}/counts")))
+         .foreachBatch(_publish(out_dir)))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return [w.start()]
 
 
 def behaviour_breakdown_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current breakdown: (behaviour, row_count, unique_users, unique_games)."""
-    counts = spark.read.parquet(f"{out_dir}/counts")
+    """The current breakdown: (behaviour, row_count, unique_users, unique_games).  Empty before the first batch."""
+    newest = max(names_in(spark, f"{out_dir}/versions"), default=None)
+    counts = (spark.createDataFrame([], "behaviour string, kind string, n bigint") if newest is None
+              else spark.read.parquet(read_note(spark, f"{out_dir}/versions/{newest}")["counts"]))
 
     def of(kind):
         return F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("n"))), F.lit(0)).cast("long")
