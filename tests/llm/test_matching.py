@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -155,3 +156,15 @@ def test_plan_runs_no_python(spark):
     items = spark.createDataFrame([(1, "a b c d e f g h i j")], "item_id long, text string")
     plan = decontaminate.find_shared_spans(docs, items)._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan and "Cartesian" not in plan
+
+
+def test_very_long_document(spark):
+    """A passage at the end of half a million words is found in a pass over them."""
+    words = [f"w{i % 9973}" for i in range(500_000)]
+    passage = [f"leak{i}" for i in range(12)]
+    docs = frame(spark, [" ".join(words + passage)])
+    items = spark.createDataFrame([(1, " ".join(passage))], "item_id long, text string")
+    start = time.time()
+    row = decontaminate.find_shared_spans(docs, items).collect()
+    assert [(r.n_hit, r.item_ids, r.hit_starts) for r in row] == [(12, [1], [500_000, 500_001, 500_002])]
+    assert time.time() - start < 60
