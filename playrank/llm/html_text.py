@@ -6,7 +6,8 @@ raised to the article or main element around it, or else to the lowest one that
 page's top headings, and all its text is kept.  So are siblings of the best container that score at
 least a fifth as much, and plain long paragraphs elsewhere.
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are
-left out before scoring.  One that wraps the page's article or most of its text is no such region.
+left out before scoring.  One that wraps the page's article or most of its text is no such region, and
+headings in an article's own header stay.
 
 White space inside a block becomes one space; blocks are joined by an empty line.  Null, empty and
 text-free pages give an empty text; unclosed and stray tags are tolerated.
@@ -15,8 +16,7 @@ text-free pages give an empty text; unclosed and stray tags are tolerated.
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
 from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -84,7 +84,9 @@ class _Page(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.node = self.root = _Node("page", None)
+        self.node = _Node("page", None)
+        self.nodes = [self.node]
+        self.open: Counter[str] = Counter()
         self.blocks: list[_Block] = []
         self.regions: list[_Node] = []
         self.text: list[str] = []
@@ -106,6 +108,8 @@ class _Page(HTMLParser):
             if not words and tag not in ("html", "body", "article", "main"):
                 words = region_words(" ".join(v or "" for k, v in attrs if k in ("class", "id", "role")))
             self.node = _Node(tag, self.node, words)
+            self.nodes.append(self.node)
+            self.open[tag] += 1
             if words:
                 self.regions.append(self.node)
         elif tag == "a":
@@ -118,12 +122,14 @@ class _Page(HTMLParser):
             self.close_block()
         if tag == "a":
             self.links = 0
-        if tag in CONTAINERS or tag in LEFT_OUT:
-            node = self.node
-            while node.parent is not None and node.tag != tag:
-                node = node.parent
-            if node.parent is not None:
-                self.node = node.parent
+        if self.open[tag]:  # a stray end tag closes nothing
+            while self.node.tag != tag:
+                self.close_node()
+            self.close_node()
+
+    def close_node(self) -> None:
+        self.open[self.node.tag] -= 1
+        self.node = self.node.parent
 
     def handle_data(self, data: str) -> None:
         if not self.node.unread:
@@ -131,33 +137,29 @@ class _Page(HTMLParser):
             self.linked += self.links * len(data)
 
 
-def _regions_around(node: _Node) -> Iterator[_Node]:
-    region = node.region
-    while region is not None:
-        yield region
-        region = region.parent.region
-
-
 def _outside_regions(page: _Page) -> list[_Block]:
     """The blocks that stand in no left-out region, once those that wrap the article are opened."""
     if all(b.node.region is None for b in page.blocks):
         return page.blocks
-    own, inside = Counter(), Counter()
+    own: Counter[_Node | None] = Counter()
     for block in page.blocks:
         own[block.node.region] += block.points
-    for region in page.regions:
-        for around in _regions_around(region):
-            inside[around] += own[region]
-    articles = {b.node.article for b in page.blocks} - {None}
-    holds = {(region, a.tag) for a in articles for region in _regions_around(a)}
+    # Points and articles in each region, those in regions inside it included (these come later in the page).
+    inside, articles = own.copy(), defaultdict(set)
+    for article in {b.node.article for b in page.blocks} - {None}:
+        articles[article.region].add(article.tag)
+    for region in reversed(page.regions):
+        inside[region.parent.region] += inside[region]
+        articles[region.parent.region] |= articles[region]
+    in_article = {b.node.region for b in page.blocks if b.node.article}
     opened, free = {None}, own[None]
-    has_article = any(b.node.region is None and b.node.article for b in page.blocks)
+    has_article = None in in_article
     for region in page.regions:
         if region.parent.region not in opened or region.unread:
             continue
-        if (region, "main") in holds:
+        if "main" in articles[region]:
             wraps = True
-        elif (region, "article") in holds and not region.words & COMMENTS:
+        elif "article" in articles[region] and not region.words & COMMENTS:
             wraps = not has_article and inside[region] >= free
         else:  # a lone line in a header or menu is no article
             least = free if region.tag == "form" else max(free, 1)
@@ -165,8 +167,14 @@ def _outside_regions(page: _Page) -> list[_Block]:
         if wraps:
             opened.add(region)
             free += own[region]
-            has_article = has_article or any(b.node.region is region and b.node.article for b in page.blocks)
-    return [b for b in page.blocks if b.node.region in opened]
+            has_article = has_article or region in in_article
+
+    def is_title(block: _Block) -> bool:
+        """Whether it is a heading in an article's own header."""
+        region = block.node.region
+        return bool(block.heading and region.tag == "header" and region.article and region.parent.region in opened)
+
+    return [b for b in page.blocks if b.node.region in opened or is_title(b)]
 
 
 def _path(node: _Node | None) -> list[_Node]:
@@ -189,8 +197,11 @@ def _whole(best: _Node, blocks: list[_Block]) -> _Node:
     # Its parent at least: a text's parts stand side by side.
     height = min(1, len(path) - 1)
     for node in {b.node for b in blocks if b.heading == top}:
+        climbed = []
         while node not in level:
+            climbed.append(node)
             node = node.parent
+        level.update(dict.fromkeys(climbed, level[node]))
         height = max(height, level[node])
     return path[height]
 
@@ -205,10 +216,9 @@ def main_blocks(html: str | None) -> list[str]:
     page.close_block()
     blocks = _outside_regions(page)
     for block in blocks:
-        node, points = block.node, block.points
-        while node is not None:
-            node.points += points
-            node, points = node.parent, points / 2
+        block.node.points += block.points
+    for node in reversed(page.nodes[1:]):  # the inner ones first
+        node.parent.points += node.points / 2
     if not blocks:
         return []
     best = max((b.node for b in blocks), key=lambda n: n.points)
@@ -222,16 +232,23 @@ def main_blocks(html: str | None) -> list[str]:
         sizes[block.node] += len(block.text)
         linked_sizes[block.node] += block.linked
 
+    # What each container stands in: the best one, the whole text, and which one beside the best.
+    inside: dict[_Node | None, tuple[bool, bool, _Node | None]] = {None: (False, False, None)}
+    for node in page.nodes:
+        in_best, in_whole, beside = inside[node.parent]
+        if node.parent is not None and node.parent is best.parent:
+            beside = node
+        inside[node] = in_best or node is best, in_whole or node is whole, beside
+
     def kept(block: _Block) -> bool:
         node = block.node
-        path = _path(node)
-        if best in path:
+        in_best, in_whole, beside = inside[node]
+        if in_best:
             return True
-        if whole in path and (whole.tag in ("article", "main") or node in titles or 2 * linked_sizes[node] <= sizes[node]):
+        if in_whole and (whole.tag in ("article", "main") or node in titles or 2 * linked_sizes[node] <= sizes[node]):
             return True  # outside an article, a container of links is a menu
-        for n in path:
-            if n.parent is best.parent and n.parent is not None:
-                return n.points >= best.points / 5
+        if beside is not None:
+            return beside.points >= best.points / 5
         return best.parent is not None and len(block.text) > 80 and block.linked < len(block.text) / 4
 
     return [b.text for b in blocks if kept(b)]
