@@ -121,6 +121,8 @@ def train(texts: list[str], labels: list[int], n_labels: int, seed: int = 7) ->
         classes = [c for c in range(n_labels) if len(pools[part][c])]
         if not classes:
             continue
+        if len(classes) > BATCH:  # more languages than places: each step sees some of them
+            classes = random.choice(classes, BATCH, replace=False)
         rows = np.concatenate([random.choice(pools[part][c], BATCH // len(classes)) for c in classes])
         want = label[owner[part][rows] + base[part]]
         x, inside = _columns(*words[part], rows)
@@ -191,9 +193,13 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
                        sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
     """Train on at most ``sample_docs`` different whole texts of each language, chosen by hash."""
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("hash")).where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'")
-    order = Window.partitionBy("lang").orderBy("hash")
-    # Hashes are numbered once each, so copies of a text take no other's place.
-    drawn = rows.select("lang", "hash").distinct().withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample_docs)
+    # Hashes are numbered once each, so copies of a text take no other's place.  Each part of a language
+    # is thinned by itself first, so that no task sees all of a frequent one.
+    drawn = rows.select("lang", "hash", F.pmod("hash", F.lit(64)).alias("part")).distinct()
+    for keys in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(*keys).orderBy("hash")
+        drawn = drawn.withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample_docs)
+    drawn = drawn.drop("part")
     rows = rows.join(F.broadcast(drawn), ["lang", "hash"]).select("lang", "n", "text").distinct().collect()
     languages = sorted({r.lang for r in rows})
     if not languages:

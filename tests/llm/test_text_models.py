@@ -1,7 +1,9 @@
 """Cleaning, extraction, chat formatting and the trained models on small and labelled data."""
 
 import os
+import time
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,6 +91,29 @@ def test_wrappers_of_the_article_are_no_regions():
     assert html_text.main_blocks("<header>Site</header><nav>Menu</nav><footer>End</footer>") == []
 
 
+def test_titles_in_the_header_of_an_article_stay():
+    text = "Rain fell, and the river rose. " * 9
+    page = f"<header><h2>Site</h2></header><article><header><h1>Title</h1><p>By A. Writer</p></header><p>{text}</p></article>"
+    assert html_text.main_blocks(page) == ["Title", text.strip()]
+
+
+@pytest.mark.parametrize("part", ["<div>", "<nav>", "<div><h2>a</h2>", "<div></section>", "<form><p>text</p>"])
+def test_deep_nesting_takes_time_in_proportion(part):
+    seconds = []
+    for n in (4_000, 32_000):
+        start = time.process_time()
+        html_text.main_blocks(part * n + "<p>The end, at last.</p>")
+        seconds.append(time.process_time() - start)
+    assert seconds[1] < 24 * seconds[0] + 0.5
+
+
+def test_more_languages_than_places_in_a_step(monkeypatch):
+    monkeypatch.setattr(language_id, "STEPS", 3)
+    texts = [f"word{i} other{i}" for i in range(300)]
+    weights = language_id.train(texts, list(range(300)), 300)
+    assert len(weights["bias"]) == 300 and all(np.isfinite(w).all() for w in weights.values())
+
+
 def test_pages_columns(spark):
     pages = spark.createDataFrame([(None,), ("",), ("<p>a</p>",)], "html string")
     assert [r[0] for r in pages.select(html_text.main_text(F.col("html"))).collect()] == ["", "", "a"]
