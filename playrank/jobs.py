@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from playrank.operators import approx, content, evaluate, prepare, profile, quality, recommend
 from playrank.operators import model as fm
-from playrank.operators import activity, selection, sessions, together
+from playrank.operators import activity, history, selection, sessions, together
 from playrank.plans import batch_job
 from playrank.streaming import interactions as stream_log
 from playrank.streaming import sessions as stream_sessions
@@ -752,6 +752,27 @@ FROM e WHERE date_diff('microsecond', ended, received_at) / 3600000000.0 > 24
 """
 
 
+def member_history_at_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request, what the store knew of the member's play at that moment."""
+    return history.member_history_at_requests(read_table(spark, data_dir, "recommendation_requests"), _sessions(spark, data_dir))
+
+
+MEMBER_HISTORY_AT_REQUEST_SQL = """
+WITH q AS (SELECT request_id, user_id, requested_at FROM recommendation_requests WHERE user_id IS NOT NULL),
+k AS (SELECT q.request_id, q.user_id AS asked_by, s.*,
+             row_number() OVER (PARTITION BY q.request_id, s.session_id ORDER BY s.received_at DESC) AS rn
+      FROM q JOIN (SELECT DISTINCT * FROM play_sessions
+                   WHERE session_id IN (SELECT session_id FROM play_sessions WHERE user_id IN (SELECT user_id FROM q))) s
+           ON s.received_at <= q.requested_at),
+h AS (SELECT request_id, COUNT(*) AS sessions, COUNT(DISTINCT game_id) AS games, SUM(minutes_played) AS minutes,
+             arg_max(game_id, (started_at, session_id)) AS last_game_id, MAX(started_at) AS last_started_at
+      FROM k WHERE rn = 1 AND user_id = asked_by GROUP BY request_id)
+SELECT q.request_id, q.user_id, COALESCE(h.sessions, 0) AS sessions, COALESCE(h.games, 0) AS games,
+       CAST(COALESCE(h.minutes, 0) AS BIGINT) AS minutes, h.last_game_id, h.last_started_at
+FROM q LEFT JOIN h ON q.request_id = h.request_id
+"""
+
+
 def time_decayed_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (member, game): play hours decayed with a 30-day half-life."""
     return sessions.time_decayed_preferences(_sessions(spark, data_dir), 30.0)
