@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from playrank.operators import approx, content, evaluate, prepare, profile, quality, recommend
 from playrank.operators import model as fm
 from playrank.operators import activity, history, selection, sessions, together
-from playrank.plans import batch_job
+from playrank.plans import batch_job, promotion
 from playrank.streaming import interactions as stream_log
 from playrank.streaming import sessions as stream_sessions
 from playrank.streaming.session_table import SessionTable
@@ -613,6 +613,13 @@ def backtest_recency_weighting(spark: SparkSession, data_dir: str, num_blocks: i
     return selection.backtest_recency_weighting(_sessions(spark, data_dir), num_blocks=num_blocks)
 
 
+def retrain_and_promote(spark: SparkSession, data_dir: str, num_blocks: int = fm.NUM_BLOCKS) -> DataFrame:
+    """Retrain with the play rows of new export lines; the new model is served only if it ranks them better."""
+    lines = read_table(spark, data_dir, "log_lines").where(src.balanced_quotes(F.col("line")))
+    return promotion.retrain_and_promote(_log(spark, data_dir), src.parse_interaction_lines(lines), run_folder(spark, "serving"),
+                                         **_default_args(num_blocks))
+
+
 def mean_baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE of predicting the mean training log hours for every labelled test row."""
     rows = prepare.split_play_rows(_log(spark, data_dir))

@@ -263,7 +263,8 @@ def prepare_play_training_set(interactions: DataFrame, out_dir: str | None = Non
     dicts.users.table.write.mode(mode).parquet(f"{out_dir}/user_dictionary")
     dicts.games.table.write.mode(mode).parquet(f"{out_dir}/game_dictionary")
     spark = interactions.sparkSession
-    stored = spark.read.parquet(f"{out_dir}/encoded").select(*PREPARED_COLS)
+    # With its schema named, a table without any rows can be read too.
+    stored = spark.read.schema(prepared.schema).parquet(f"{out_dir}/encoded").select(*PREPARED_COLS)
     users = spark.read.parquet(f"{out_dir}/user_dictionary")
     games = spark.read.parquet(f"{out_dir}/game_dictionary")
     return stored, IdDictionaries(Dictionary(users, dicts.users.size),
