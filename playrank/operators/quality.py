@@ -111,7 +111,7 @@ def deduplicate_play_pairs(df: DataFrame) -> DataFrame:
         F.sum(F.col("copies") - 1).cast("long").alias("dropped_repeats"))
 
 
-def _trim(c: F.Column) -> F.Column:
+def trim_text(c: F.Column) -> F.Column:
     """Trim Unicode white space at both ends."""
     return F.regexp_replace(c, r"(?U)^\s+|\s+\z", "")
 
@@ -122,7 +122,7 @@ def _fold(c: F.Column) -> F.Column:
     ``lower`` treats two capitals specially: a sigma by its place in the word, and a dotted I as two
     characters.  They are replaced first.
     """
-    return F.lower(F.translate(_trim(c), "\u03a3\u0130", "\u03c3i"))
+    return F.lower(F.translate(trim_text(c), "\u03a3\u0130", "\u03c3i"))
 
 
 def unknown_catalog_titles(log: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -154,7 +154,7 @@ def repair_interaction_log(log: DataFrame, catalog: DataFrame, path: str) -> Dat
     close = names.groupBy(_fold(F.col("game_name")).alias("_key")).agg(F.min_by("game_name", "game_id").alias("_close"))
     found = (log.join(broadcast_if_small(exact), F.col("game_name") == F.col("_exact"), "left")
              .join(broadcast_if_small(close), _fold(F.col("game_name")) == F.col("_key"), "left"))
-    texts = {"user_id": _trim(F.col("user_id")), "game_name": F.coalesce("_exact", "_close", "game_name"),
+    texts = {"user_id": trim_text(F.col("user_id")), "game_name": F.coalesce("_exact", "_close", "game_name"),
              "behaviour": _fold(F.col("behaviour"))}
     same = [F.col(name).eqNullSafe(new) for name, new in texts.items()]
     found.select(*(new.alias(name) for name, new in texts.items()), "value",

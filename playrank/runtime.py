@@ -3,7 +3,7 @@
 Every job that must materialise intermediate data writes it below the shared checkpoint folder
 the cluster names in ``spark.checkpoint.dir`` (or, when that is unset, a folder inside
 ``spark.sql.warehouse.dir``); nothing is written to a machine-local temporary folder.
-Folders are unique per run, so nothing is ever cleaned up by deleting paths.
+Folders are unique per run, so none has to be cleared before it is used.
 """
 
 from __future__ import annotations
@@ -64,21 +64,22 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it takes it."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its (shared) file system."""
-    fs, hpath = _file_system(spark, path)
+    fs, hpath = file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
 def write_note(spark: SparkSession, path: str, note: dict) -> None:
     """Write a small JSON file that readers see whole or not at all.  An existing note stays."""
-    fs, target = _file_system(spark, path)
-    _, draft = _file_system(spark, f"{target.getParent().getParent()}/drafts/{uuid.uuid4().hex}")
+    fs, target = file_system(spark, path)
+    _, draft = file_system(spark, f"{target.getParent().getParent()}/drafts/{uuid.uuid4().hex}")
     out = fs.create(draft, False)
     out.write(bytearray(json.dumps(note, sort_keys=True).encode()))
     out.close()
@@ -89,7 +90,7 @@ def write_note(spark: SparkSession, path: str, note: dict) -> None:
 
 def read_note(spark: SparkSession, path: str) -> dict | None:
     """The note at ``path``, or None if there is none."""
-    fs, hpath = _file_system(spark, path)
+    fs, hpath = file_system(spark, path)
     if not fs.exists(hpath):
         return None
     stream = fs.open(hpath)
@@ -101,5 +102,5 @@ def read_note(spark: SparkSession, path: str) -> dict | None:
 
 def names_in(spark: SparkSession, path: str) -> list[str]:
     """The names of the files in a folder of notes (none if it doesn't exist)."""
-    fs, hpath = _file_system(spark, path)
+    fs, hpath = file_system(spark, path)
     return [f.getPath().getName() for f in fs.listStatus(hpath)] if fs.exists(hpath) else []
