@@ -126,6 +126,20 @@ def vote_pattern(text: Column) -> Column:
     return pattern(text)
 
 
+def packed_features(text: Column) -> Column:
+    """The trigram features of each whole text as bytes; texts under three bytes have none."""
+
+    @arrow_udf("binary")
+    def features(texts: pa.Array) -> pa.Array:
+        packed = []
+        for data, offsets in text_slices(texts):
+            packed += [(trigram_features(data[a:b]) if b - a > 2 else np.zeros(BUCKETS + 1, np.float32)).tobytes()
+                       for a, b in zip(offsets[:-1], offsets[1:])]
+        return pa.array(packed, pa.binary())
+
+    return features(text)
+
+
 def fit_quality_model(docs: DataFrame, text_col: str = "text", sample_docs: int = SAMPLE_DOCS) -> QualityModel:
     """Estimate the heuristics over all ``docs`` and train the scorer on a sample of them."""
     texts = docs.select(F.col(text_col).alias("text")).where("text <> ''")
@@ -135,7 +149,9 @@ def fit_quality_model(docs: DataFrame, text_col: str = "text", sample_docs: int
     # limit only guards against a freak draw.
     share = sample_docs / max(sum(counts.values()), sample_docs)
     chosen = F.xxhash64("text") <= F.lit(int((share - 0.5) * 2 ** 64) if share < 1 else 2 ** 63 - 1)
-    sample = sorted(r.text for r in texts.where(chosen).distinct().limit(2 * sample_docs).collect())
-    features = np.stack([trigram_features(np.frombuffer(t.encode(), np.uint8)) if len(t.encode()) > 2 else np.zeros(BUCKETS + 1, np.float32)
-                         for t in sample]) if sample else np.zeros((0, BUCKETS + 1), np.float32)
-    return QualityModel(fit_scorer(features, np.array([patterns[votes(t)] for t in sample])), patterns)
+    # The driver gets the sample as vectors of one size, never as texts.
+    drawn = texts.where(chosen).distinct().select(F.xxhash64("text").alias("place"), vote_pattern(F.col("text")).alias("votes"),
+                                                  packed_features(F.col("text")).alias("features"))
+    sample = sorted(drawn.limit(2 * sample_docs).collect(), key=lambda r: r.place)
+    features = np.frombuffer(b"".join(r.features for r in sample), np.float32).reshape(-1, BUCKETS + 1)
+    return QualityModel(fit_scorer(features, np.array([patterns[r.votes] for r in sample])), patterns)
