@@ -72,14 +72,15 @@ def hybrid_content_scores(model: FactorModel, user_labels: DataFrame, game_label
     genres = (games.select(F.explode("genres").alias("g")).where(F.col("g").isNotNull())
               .distinct().orderBy("g"))
     vocab = [r["g"] for r in genres.collect()]
+    # One constant for all genres, so the plan doesn't grow with them.
+    places = F.lit(vocab) if vocab else F.array().cast("array<string>")
     rank = int(model.params.get("rank") or
                model.item_factors.select(F.size("features")).first()[0])
     wm, wc = float(model_weight) ** 0.5, float(1.0 - model_weight) ** 0.5
     zeros_f = F.array_repeat(F.lit(0.0), rank)
     zeros_g = F.array_repeat(F.lit(0.0), len(vocab))
 
-    vectors = _unit(games, "_g", F.array(*[F.when(F.array_contains("genres", g), 1.0).otherwise(0.0)
-                                           for g in vocab]).cast("array<double>"))
+    vectors = _unit(games, "_g", F.transform(places, lambda g: F.when(F.array_contains("genres", g), 1.0).otherwise(0.0)))
     item = (vectors.join(broadcast_if_small(game_labels), "game_name", "left")
             .join(broadcast_if_small(model.item_factors.withColumnRenamed("id", "game_idx")),
                   "game_idx", "left")
@@ -91,8 +92,7 @@ def hybrid_content_scores(model: FactorModel, user_labels: DataFrame, game_label
 
     shares = profiles.groupBy("user_id").agg(F.map_from_entries(
         F.collect_list(F.struct("genre", "share"))).alias("_m"))
-    shares = _unit(shares, "_g", F.array(*[F.coalesce(F.col("_m")[g], F.lit(0.0)) for g in vocab])
-                   .cast("array<double>"))
+    shares = _unit(shares, "_g", F.transform(places, lambda g: F.coalesce(F.col("_m")[g], F.lit(0.0))))
     # Every member with factors or a genre profile has play rows, so the member dictionary
     # (user_labels) indexes them all; members with neither are left out.
     factors = model.user_factors.withColumnRenamed("id", "user_idx")
