@@ -19,13 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from playrank.operators.topk import LIST_SCHEMA, SMALL_BLOCK, STREAM_BLOCK, flat_lists, gather_blocks, merge_lists, score_blocks, top_k_dot
+from playrank.operators.topk import LIST_SCHEMA, flat_lists, gather_blocks, merge_lists, score_blocks, top_k_dot
 from playrank.runtime import materialize
 
 # The cells' boxes are held by every task, and the cells are fitted to a sample: both are bounded.
 MAX_CELLS = 4096
 FIT_SAMPLE = 200_000
 MEASURED_QUERIES = 1000
+# Queries and candidates in one block of a cell.
+STREAM_BLOCK = 16384
+SMALL_BLOCK = 8192
 
 
 @dataclass

@@ -8,10 +8,12 @@ the smaller candidate id.  This is the all-pairs scoring behind "top-N games per
 1. Both tables are cut into blocks of vectors (one row per block).  The larger table is the
    streamed side and is spread over many partitions; the smaller one (a bounded catalogue in
    practice) is broadcast when its size is within ``BROADCAST_MAX_BYTES``.
-2. Each (streamed block, broadcast block) pair is scored inside a task with vectorised matrix
-   products in bounded chunks (Arrow lists into NumPy); the partial lists of all pairs the
-   task scored are merged there, so only each query's best ``k`` candidates leave the task -
-   never the query x candidate matrix.
+2. Each (streamed block, broadcast block) pair is scored inside a task.  Both blocks are put in an
+   order in which neighbours stand together, so that a run of candidates fits a small bounding box.
+   Runs whose box can't hold a score good enough for any list of a group of queries are skipped; the
+   others are scored with vectorised matrix products.  So a query is compared with the few candidates
+   near its best ones, not with all, and the lists are still exact.  Only each query's best ``k``
+   candidates leave the task - never the query x candidate matrix.
 3. A streamed query meets every candidate in its own task, so its list is finished there.  Only when
    the candidates are streamed, or no side is small enough to broadcast, are the tasks' lists shuffled
    and merged.
@@ -38,51 +40,189 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Largest broadcast side of the block product, in bytes of vector data.
 BROADCAST_MAX_BYTES = 256 * 1024 * 1024
-# Vectors per block of the streamed side and of the broadcast side.  Scores are computed in
-# chunks of MAX_SCORES_PER_CHUNK, so block sizes bound the task's input, not its working memory.
-STREAM_BLOCK = 16384
-SMALL_BLOCK = 8192
-# Scores materialised at once inside a task (rows x candidates), bounding task memory.
+# Vectors per block of the streamed side and of the broadcast side.  Larger blocks of candidates have
+# smaller boxes, so less is scored.
+STREAM_BLOCK = 1 << 16
+SMALL_BLOCK = 1 << 17
+# Queries scored together, and neighbouring candidates in one bounding box.
+GROUP = 128
+RUN = 64
+# Scores materialised at once inside a task (queries x candidates), bounding task memory.
 MAX_SCORES_PER_CHUNK = 1 << 22
-# Excluded pairs in one block of queries, and list entries a task holds before it merges them.
+# Excluded pairs in one block of queries.
 EXCLUDED_PER_BLOCK = 1 << 20
-HELD_ENTRIES = 1 << 21
 
 # Entries of a list in ascending order: highest score first, ties by the smaller candidate id.
 LIST_SCHEMA = "q_id int, best array<struct<cost:double,c_id:int>>"
 
 
-def _top_rows(scores: np.ndarray, k: int):
-    """Per row of ``scores`` (-inf = unavailable): the best ``k`` columns, best first.
-
-    Ties are broken by the smaller column position.  Returns flat arrays
-    (row, position, score) of the finite entries.
-    """
-    m, n = scores.shape
-    kk = min(k, n)
-    if kk == 0 or m == 0:
-        return None
-    part = np.argpartition(-scores, kk - 1, axis=1)[:, :kk]
-    vals = np.take_along_axis(scores, part, axis=1)
-    order = np.lexsort((part, -vals), axis=-1)
-    pos = np.take_along_axis(part, order, axis=1)
-    sc = np.take_along_axis(vals, order, axis=1)
-    # Rows with more entries equal to their k-th best value than places left: the partition
-    # may have picked any of the tied columns, so choose them again by position.
-    kth = sc[:, -1]
-    ties = (scores >= kth[:, None]).sum(axis=1) > kk
-    for i in np.nonzero(ties)[0]:
-        cand = np.nonzero(scores[i] >= kth[i])[0]
-        best = cand[np.lexsort((cand, -scores[i, cand]))[:kk]]
-        pos[i] = best
-        sc[i] = scores[i, best]
-    rows = np.broadcast_to(np.arange(m)[:, None], (m, kk))
-    keep = np.isfinite(sc)
-    return rows[keep], pos[keep], sc[keep]
+def neighbour_order(vectors: np.ndarray, size: int) -> np.ndarray:
+    """An order of ``vectors`` in which every run of ``size`` lies close together: they are halved along their
+    widest column, then each half along its own."""
+    order, open_parts = np.arange(len(vectors)), [(0, len(vectors))]
+    while open_parts:
+        lo, hi = open_parts.pop()
+        runs = -(-(hi - lo) // size)
+        if runs > 1:
+            part, half = vectors[order[lo:hi]], runs // 2 * size
+            order[lo:hi] = order[lo:hi][np.argpartition(part[:, part.std(axis=0).argmax()], half)]
+            open_parts += [(lo, lo + half), (lo + half, hi)]
+    return order
+
+
+def put_neighbours_together(blocks: DataFrame, rank: int, weights: list[float]) -> DataFrame:
+    """Blocks of candidates (c_ids, c_vec and others) with the vectors of each in :func:`neighbour_order`; ``weights`` say how
+    much each column counts."""
+    def arrange(batches):
+        for batch in batches:
+            for row in range(len(batch)):
+                block = batch.iloc[row:row + 1].copy()
+                ids, vectors = block["c_ids"].iloc[0], block["c_vec"].iloc[0].reshape(-1, rank)
+                order = neighbour_order(vectors * np.array(weights), RUN)
+                block["c_ids"], block["c_vec"] = [ids[order]], [vectors[order].ravel()]
+                yield block
+    return blocks.mapInPandas(arrange, blocks.schema)
+
+
+def _corners(low: np.ndarray, high: np.ndarray, query: bool) -> np.ndarray:
+    """Rows for the largest possible scores: a product of those of query boxes with those of candidate boxes
+    is at least the dot product of any two vectors in the boxes."""
+    up, down = (lambda x: np.maximum(x, 0)), (lambda x: np.maximum(-x, 0))
+    return np.hstack((up(high), -up(low), down(low), -down(high)) if query else (up(high), down(high), down(low), up(low)))
+
+
+class _Candidates:
+    """A block of candidates in runs of neighbours, each with its bounding box and smallest id."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+        usable = np.isfinite(vectors).all(axis=1)
+        ids, vectors = ids[usable], vectors[usable]
+        self.size, self.runs = len(ids), -(-len(ids) // RUN)
+        spare = self.runs * RUN - len(ids)
+        # The last run is filled up with copies of the last vector, which are never scored.
+        self.ids = np.append(ids, np.repeat(ids[-1:], spare)).reshape(self.runs, RUN)
+        self.vectors = np.vstack((vectors, np.repeat(vectors[-1:], spare, axis=0))).reshape(self.runs, RUN, vectors.shape[1])
+        self.corners = _corners(self.vectors.min(axis=1), self.vectors.max(axis=1), False)
+        self.first_id = self.ids.min(axis=1)
+
+    def places(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids ``wanted`` stand, and which of them are here."""
+        ids = self.ids.ravel()[:self.size]
+        order = np.argsort(ids, kind="stable")
+        at = order[np.minimum(np.searchsorted(ids, wanted, sorter=order), self.size - 1)]
+        return at, ids[at] == wanted
+
+
+class _Queries:
+    """A block of queries in groups of neighbours, with the best entries found so far."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, wanted: np.ndarray | None, excluded, k: int, spread: np.ndarray):
+        # A column in which candidates hardly differ doesn't change the order of a list.
+        order = neighbour_order(vectors * spread, GROUP)
+        order = order[np.isfinite(vectors[order]).all(axis=1)]
+        self.ids, self.vectors = ids[order], vectors[order]
+        starts = np.arange(0, len(order), GROUP)
+        self.lengths = np.minimum(k, np.maximum.reduceat(wanted[order], starts)) if wanted is not None and len(order) else np.full(len(starts), k)
+        # (place of the query, candidate id) of the excluded pairs, by place.
+        place = np.full(len(ids), -1)
+        place[order] = np.arange(len(order))
+        who, self.excluded = place[excluded[0]], excluded[1]
+        by_place = np.argsort(who, kind="stable")[(who < 0).sum():]
+        self.who, self.excluded = who[by_place], self.excluded[by_place]
+        self.best = [(np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0)) for _ in starts]
+
+    def score(self, block: _Candidates, decimals: int | None) -> None:
+        """Take the candidates of ``block`` into the lists."""
+        if not block.size or not len(self.ids):
+            return
+        at, here = block.places(self.excluded)
+        who, at = self.who[here], at[here]
+        edges = np.searchsorted(who, np.arange(0, len(self.ids) + GROUP, GROUP))
+        chunk = max(1, MAX_SCORES_PER_CHUNK // block.runs)
+        starts = np.arange(0, len(self.ids), GROUP)
+        low, high = np.minimum.reduceat(self.vectors, starts), np.maximum.reduceat(self.vectors, starts)
+        boxes = _corners(low, high, True)
+        for first in range(0, len(starts), chunk):
+            for g, limits in enumerate(boxes[first:first + chunk] @ block.corners.T, first):
+                mine = slice(edges[g], edges[g + 1])
+                self._score_group(g, limits, block, who[mine] - g * GROUP, at[mine], decimals)
+
+    def _score_group(self, g: int, limits: np.ndarray, block: _Candidates, who: np.ndarray, at: np.ndarray, decimals: int | None) -> None:
+        vectors, k = self.vectors[g * GROUP:(g + 1) * GROUP], int(self.lengths[g])
+        if k < 1:
+            return
+        own = _corners(vectors, vectors, True)
+        # Sums of the same products in another order differ by rounding, at most by this share of their size.
+        slack = 1e-12 * (np.abs(own) @ block.corners.max(axis=0))
+        rounded = (lambda x: x) if decimals is None else (lambda x: np.round(x, decimals))
+        floor, last = self._worst(g, k, len(vectors))
+        left = np.arange(block.runs)
+        # The runs with the highest limits come first, as they raise the lists' last scores most.
+        take, most = max(4, -(-2 * k // RUN)), max(1, MAX_SCORES_PER_CHUNK // (GROUP * RUN))
+        while True:
+            left = left[rounded(limits[left] + slack.max()) >= floor.min()]
+            take = min(take, most)
+            if len(left) > take:
+                left = left[self._possible(own, slack, floor, last, block, left, rounded, most)]
+                left = left[np.lexsort((block.first_id[left], -limits[left]))]
+            if not len(left):
+                return
+            runs, left = left[:take], left[take:]
+            self._enter(g, k, vectors, runs, block, who, at, rounded, floor)
+            floor, last = self._worst(g, k, len(vectors))
+            take *= 2
+
+    @staticmethod
+    def _possible(own, slack, floor, last, block, left, rounded, most) -> np.ndarray:
+        """Which of the runs ``left`` could hold an entry for some list of the group.  Ties go to the smaller id."""
+        found = []
+        for lo in range(0, len(left), most * RUN):
+            runs = left[lo:lo + most * RUN]
+            limit = rounded(own @ block.corners[runs].T + slack[:, None])
+            found.append(((limit > floor[:, None]) | ((limit == floor[:, None]) & (block.first_id[runs] < last[:, None]))).any(axis=0))
+        return np.concatenate(found)
+
+    def _worst(self, g: int, k: int, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Score and id of the last entry of each full list; a list with places left takes everything."""
+        row, ids, scores = self.best[g]
+        ends = np.searchsorted(row, np.arange(n), side="right") - 1
+        full = np.bincount(row, minlength=n) >= k
+        floor, last = np.full(n, -np.inf), np.full(n, np.iinfo(np.int64).max)
+        floor[full], last[full] = scores[ends[full]], ids[ends[full]]
+        return floor, last
+
+    def _enter(self, g, k, vectors, runs, block, who, at, rounded, floor) -> None:
+        ids = block.ids[runs].ravel()
+        scores = rounded(vectors @ block.vectors[runs].reshape(len(ids), -1).T)
+        if len(who):
+            column = np.full(block.runs, -1)
+            column[runs] = np.arange(len(runs))
+            scored = column[at // RUN] >= 0
+            scores[who[scored], column[at[scored] // RUN] * RUN + at[scored] % RUN] = -np.inf
+        spare = block.runs * RUN - block.size
+        if spare and (end := np.flatnonzero(runs == block.runs - 1)).size:
+            scores[:, (end[0] + 1) * RUN - spare:(end[0] + 1) * RUN] = -np.inf
+        if len(ids) > k:
+            floor = np.maximum(floor, np.partition(scores, len(ids) - k, axis=1)[:, len(ids) - k])
+        row, column = np.nonzero((scores >= floor[:, None]) & np.isfinite(scores))
+        if len(row):
+            self.best[g] = _merge_top([self.best[g], (row, ids[column], scores[row, column])], k)
+
+    def lists(self):
+        """The lists as record batches of ``LIST_SCHEMA``."""
+        for lo in range(0, len(self.best), GROUP):
+            groups = self.best[lo:lo + GROUP]
+            q = np.concatenate([row + g * GROUP for g, (row, _, _) in enumerate(groups, lo)])
+            if len(q):
+                c, s = (np.concatenate([part[i] for part in groups]) for i in (1, 2))
+                starts = np.flatnonzero(np.append(True, q[1:] != q[:-1]))
+                entries = pa.StructArray.from_arrays([pa.array(-s, pa.float64()), pa.array(c, pa.int32())], ["cost", "c_id"])
+                best = pa.ListArray.from_arrays(pa.array(np.append(starts, len(q)), pa.int32()), entries)
+                yield pa.RecordBatch.from_arrays([pa.array(self.ids[q[starts]], pa.int32()), best], ["q_id", "best"])
 
 
 def _merge_top(parts: list, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each query's best ``k`` entries of partial lists (query ids, candidate ids, scores), best first."""
+    """Each query's best ``k`` entries of partial lists (queries, candidate ids, scores), best first."""
     q, c, score = (np.concatenate(column) for column in zip(*parts))
     order = np.lexsort((c, -score, q))
     q = q[order]
@@ -98,47 +238,30 @@ def _excluded(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def score_blocks(k: int, rank: int, decimals: int | None = None):
-    """Task function: best ``k`` candidates per query over the block pairs of the task, as one list each.
+    """Task function: best ``k`` candidates per query over the block pairs of the task.
 
-    With ``decimals`` scores are rounded before they are compared.  A block with ``q_sizes`` holds the
-    length that each query's list needs.
+    Pairs with a block number ``q_block`` give one list per query and task.  Without it every pair's lists are passed
+    on at once, to be merged later.  With ``decimals`` scores are rounded before they are compared.  A block with
+    ``q_sizes`` holds the length that each query's list needs.
     """
     def score(batches):
-        held, size = [], 0
+        held = {}
         for batch in batches:
             for row in range(batch.num_rows):
-                cell = {name: batch.column(name)[row].values for name in batch.schema.names}
-                q_ids, c_ids = (cell[n].to_numpy(zero_copy_only=False) for n in ("q_ids", "c_ids"))
-                q = cell["q_vec"].to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(q_ids), rank)
-                c = cell["c_vec"].to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(c_ids), rank)
-                order = np.argsort(c_ids, kind="stable")
-                c_ids, c = c_ids[order], c[order]
-                wanted = cell["q_sizes"].to_numpy(zero_copy_only=False) if "q_sizes" in cell else np.full(len(q_ids), k)
-                who, what = _excluded(cell["q_excl"]) if "q_excl" in cell else (np.zeros(0, int), np.zeros(0, int))
-                at = np.minimum(np.searchsorted(c_ids, what), len(c_ids) - 1)
-                known = c_ids[at] == what
-                who, at = who[known], at[known]
-                chunk = max(1, MAX_SCORES_PER_CHUNK // len(c_ids))
-                for lo in range(0, len(q_ids), chunk):
-                    s = q[lo:lo + chunk] @ c.T
-                    if decimals is not None:
-                        s = np.round(s, decimals)
-                    first, last = np.searchsorted(who, (lo, lo + chunk))
-                    s[who[first:last] - lo, at[first:last]] = -np.inf
-                    top = _top_rows(s, min(k, int(wanted[lo:lo + chunk].max())))
-                    if top is not None and len(top[0]):
-                        held.append((q_ids[lo + top[0]], c_ids[top[1]], top[2]))
-                        size += len(top[0])
-                    if size > HELD_ENTRIES:
-                        held = [_merge_top(held, k)]
-                        # Lists that are full already don't count towards the next merge.
-                        size = 0
-        if held:
-            q, c, s = _merge_top(held, k)
-            starts = np.flatnonzero(np.append(True, q[1:] != q[:-1]))
-            entries = pa.StructArray.from_arrays([pa.array(-s, pa.float64()), pa.array(c, pa.int32())], ["cost", "c_id"])
-            lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(q)), pa.int32()), entries)
-            yield pa.RecordBatch.from_arrays([pa.array(q[starts], pa.int32()), lists], ["q_id", "best"])
+                cell = {name: batch.column(name)[row] for name in batch.schema.names}
+                numbers = lambda name: cell[name].values.to_numpy(zero_copy_only=False)
+                vectors = lambda name: numbers(name).astype(np.float64).reshape(-1, rank)
+                candidates = _Candidates(numbers("c_ids"), vectors("c_vec"))
+                block = cell["q_block"].as_py() if "q_block" in cell else None
+                if block is None or block not in held:
+                    left_out = _excluded(cell["q_excl"].values) if "q_excl" in cell else (np.zeros(0, int), np.zeros(0, int))
+                    held[block] = _Queries(numbers("q_ids"), vectors("q_vec"), numbers("q_sizes") if "q_sizes" in cell else None, left_out, k,
+                                           candidates.vectors.std(axis=(0, 1)) if candidates.size else np.ones(rank))
+                held[block].score(candidates, decimals)
+                if block is None:
+                    yield from held.pop(block).lists()
+        for queries in held.values():
+            yield from queries.lists()
     return score
 
 
@@ -158,7 +281,7 @@ def _blocked(rows: DataFrame, n_blocks: int, prefix: str, tasks: int | None = No
     rows = rows.withColumn("_b", F.pmod(F.xxhash64("id"), F.lit(n_blocks)))
     if tasks:
         rows = rows.repartition(tasks, "_b")
-    return gather_blocks(rows, ["_b"], prefix).drop("_b")
+    return gather_blocks(rows, ["_b"], prefix).withColumnRenamed("_b", f"{prefix}_block")
 
 
 def merge_lists(partial: DataFrame, k: int) -> DataFrame:
@@ -224,6 +347,9 @@ def top_k_lists(query: DataFrame, candidates: DataFrame, k: int, *, exclude: Dat
     # Streamed candidates leave one list per query and task, so tasks grow with the cluster, not with the data.
     qb = _blocked(q_rows, q_blocks, "q", q_blocks if stream_query else None)
     cb = _blocked(c_rows, c_blocks, "c", None if stream_query else min(c_blocks, parallel * 2))
+    # A column of the candidates counts by the size that it has in the queries.
+    weights = q_rows.select(F.posexplode("f").alias("i", "x")).groupBy("i").agg(F.sqrt(F.avg(F.col("x") * F.col("x")))).orderBy("i").collect()
+    cb = put_neighbours_together(cb.drop("c_block"), rank, [float(w[1]) for w in weights])
     big, small = (qb, cb) if stream_query else (cb, qb)
     broadcast = n_small * (rank * 8 + 16) + (0 if stream_query else 4 * n_x) <= BROADCAST_MAX_BYTES
     # Block-level pairing: every pair of blocks is one row, scored by one vectorised product.

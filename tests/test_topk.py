@@ -117,3 +117,26 @@ def test_similar_games_against_brute_force(spark):
         best = sorted((j for j in range(5) if j != i), key=lambda j: (-cosine[i, j], j))[:3]
         mine = sorted((r for r in rows if r.game_idx == i), key=lambda r: r["rank"])
         assert [(r.similar_game_idx, r.similarity) for r in mine] == [(j, cosine[i, j]) for j in best]
+
+
+def test_far_candidates_are_not_scored(monkeypatch):
+    """The scored pairs grow far slower than queries times candidates, and the lists stay exact."""
+    rng = np.random.default_rng(4)
+    queries, scored = rng.gamma(0.5, 1, (500, 5)), []
+    enter = topk._Queries._enter
+
+    def count(self, g, k, vectors, runs, *rest):
+        scored.append(len(vectors) * len(runs) * topk.RUN)
+        enter(self, g, k, vectors, runs, *rest)
+    monkeypatch.setattr(topk._Queries, "_enter", count)
+    shares = []
+    for n in (4_000, 64_000):
+        vectors = rng.gamma(0.5, 1, (n, 5))
+        order = topk.neighbour_order(vectors, topk.RUN)
+        scored.clear()
+        block = topk._Queries(np.arange(500), queries, None, (np.zeros(0, int), np.zeros(0, int)), 10, vectors.std(axis=0))
+        block.score(topk._Candidates(order, vectors[order]), None)
+        got = {r["q_id"]: [e["c_id"] for e in r["best"]] for batch in block.lists() for r in batch.to_pylist()}
+        assert all(got[i] == list(np.argsort(-(vectors @ queries[i]), kind="stable")[:10]) for i in range(500))
+        shares.append(sum(scored) / (500 * n))
+    assert shares[1] < shares[0] / 4
