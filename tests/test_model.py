@@ -126,3 +126,8 @@ def test_saved_mllib_model_scores_new_rows(spark, tmp_path):
     expected = {(r.user_id, r.game_name): r.prediction for r in als.transform(rows).collect()}
     assert len(got) == 2 and {r.log_hours for r in got} == {float(np.log(4.0)), None}
     assert all(r.prediction == pytest.approx(expected["u1", "g2"], rel=1e-5) for r in got)
+
+
+def test_every_iteration_frees_its_shuffle_files(spark):
+    from playrank.operators import model
+    assert model.build_als().getCheckpointInterval() == 1
