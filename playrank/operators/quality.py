@@ -8,6 +8,8 @@ concentrates in one task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,9 @@ VALIDATION_RULES = (
     "play_without_purchase",
 )
 
+# Log rows that one task groups, which bounds its memory whatever the size of the log or of its files.
+ROWS_PER_TASK = 500_000
+
 # Leading or trailing white space, no-break and ideographic spaces included.
 _UNTRIMMED = r"(?U)^\s|\s\z"
 
@@ -57,11 +62,19 @@ def validate_interaction_log(df: DataFrame) -> DataFrame:
         flag(behaviour_is(PURCHASE) & v.isNotNull() & (v != 1)).alias("purchase_value_not_one"),
         flag(F.col("user_id").rlike(_UNTRIMMED) | F.col("game_name").rlike(_UNTRIMMED))
         .alias("untrimmed_text"))
-    repeated = (df.groupBy("user_id", "game_name", "behaviour", "value")
-                .agg(F.count(F.lit(1)).alias("n"))
-                .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("repeated_row")))
-    orphans = orphan_play_rows(df).agg(F.count(F.lit(1)).alias("play_without_purchase"))
-    wide = simple.crossJoin(repeated).crossJoin(orphans)  # three one-row aggregates
+    # All rows of a (member, game) pair meet in one task, so both counts need a single shuffle.
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(df.count() / ROWS_PER_TASK))
+    pair = ["user_id", "game_name"]
+    by_pair = (df.select(*pair, "behaviour", "value").repartition(tasks, *pair)
+               .groupBy(*pair, "behaviour", "value").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy(*pair).agg(F.sum(F.col("n") - 1).alias("copies"),
+                                   F.sum(F.when(behaviour_is(PLAY), F.col("n"))).alias("plays"),
+                                   F.count_if(behaviour_is(PURCHASE)).alias("purchases")))
+    orphan = F.col("user_id").isNotNull() & F.col("game_name").isNotNull() & (F.col("purchases") == 0)
+    grouped = by_pair.agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).cast("long").alias("repeated_row"),
+        F.coalesce(F.sum(F.when(orphan, F.col("plays"))), F.lit(0)).cast("long").alias("play_without_purchase"))
+    wide = simple.crossJoin(grouped)  # two one-row aggregates
     stacked = wide.unpivot(["total_rows"], list(VALIDATION_RULES), "rule", "violations")
     return stacked.select("rule", F.col("violations").cast("long"), "total_rows")
 

@@ -19,6 +19,16 @@ def test_quarantine_reasons_in_order(spark):
     assert clean.count() == 2
 
 
+def test_validation_groups_a_bounded_number_of_rows_per_task(spark, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 4)
+    one_pair = [("u", "g", "play", 1.0)] * 3 + [("u", None, "play", 1.0)] * 2
+    df = rows(spark, one_pair + [(f"u{i}", "g", b, 1.0) for i in range(200) for b in ("play", "purchase")])
+    report = quality.validate_interaction_log(df)
+    assert "102), REPARTITION_BY_NUM" in report._jdf.queryExecution().executedPlan().toString()
+    found = {r.rule: r.violations for r in report.collect()}
+    assert (found["repeated_row"], found["play_without_purchase"]) == (3, 3)
+
+
 def test_dedup_pairs(spark):
     df = rows(spark, [("u", "g", "play", 1.0), ("u", "g", "play", 1.0), ("u", "g", "play", 2.0),
                       ("u", "G", "play", 1.0), ("u", "g", "purchase", 1.0)])
