@@ -1,3 +1,5 @@
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -5,6 +7,7 @@ from pyspark.sql import functions as F
 from playrank.operators import model as fm
 from playrank.operators import prepare, recommend
 from playrank.operators.prepare import IdDictionaries
+from playrank.runtime import free_unused
 
 
 def _ratings(spark):
@@ -85,6 +88,19 @@ def test_grid_search_reports_every_config(spark):
         fm.tune_als_grid(ratings, {"rank": [2]})
 
 
+def test_grid_search_does_not_keep_every_model_cached(spark):
+    cached = lambda: set(spark.sparkContext._jsc.getPersistentRDDs())
+    free_unused(spark)
+    time.sleep(2)
+    before = cached()
+    best, _ = fm.tune_als_grid(_ratings(spark), {"rank": [2, 3], "reg_param": [0.1, 1.0], "max_iter": [1]}, num_folds=2, num_blocks=2)
+    # Two tables each of the best model and, at most, of the last one scored.  Spark frees in the background.
+    until = time.time() + 20
+    while len(cached() - before) > 4 and time.time() < until:
+        time.sleep(0.5)
+    assert len(cached() - before) <= 4 and best.user_factors.count()
+
+
 def test_summing_repeated_pairs_equals_fitting_the_sums(spark):
     rows = [(0, 0, 1.0), (0, 0, 2.0), (0, 1, 0.5), (1, 1, 2.0), (1, 0, 1.0), (2, 1, 1.5)]
     df = spark.createDataFrame(rows, "user_idx int, game_idx int, log_hours double")
