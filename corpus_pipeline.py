@@ -43,10 +43,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text."""
-    path = byte_bpe.tokenizer_path("byte_bpe_50k.json")
-    encoded = docs.select("doc_id", "text", bpe.encode(F.col("text"), path).alias("token_ids"))
-    return encoded.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"),
-                          (bpe.decode(F.col("token_ids"), path) == F.coalesce("text", F.lit(""))).alias("decodes"))
+    encoded = docs.select("doc_id", bpe.encode_and_check(F.col("text"), byte_bpe.tokenizer_path("byte_bpe_50k.json")).alias("e"))
+    return encoded.select("doc_id", "e.token_ids", F.size("e.token_ids").alias("n_tokens"), "e.decodes")
 
 
 STAGES = [

@@ -10,6 +10,7 @@ in the ``tokenizers`` library; ids decode to the text they came from.  Null ids
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -21,6 +22,9 @@ from playrank.llm.arrays import (distinct_pieces, gather, list_array, offsets_of
                                  string_array, text_slices)
 from playrank.llm.byte_bpe import byte_vocabulary
 
+#: Ids that are decoded together.
+DECODED_IDS = 1 << 18
+
 
 @lru_cache(maxsize=4)
 def certain_cuts(path: str) -> np.ndarray:
@@ -56,17 +60,34 @@ def _encode_words(data: np.ndarray, starts: np.ndarray, path: str) -> tuple[np.n
     return ids, offsets[at[first]]
 
 
+def _encode_texts(data: np.ndarray, offsets: np.ndarray, path: str) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of each text: (ids, offsets)."""
+    starts, first = split_words(data, offsets)
+    numbers, words, ends = distinct_pieces(data, starts)
+    ids, ends = gather(*_encode_words(words, ends, path), numbers)
+    return ids.astype(np.int32), ends[first]
+
+
+def _decode_lists(values: np.ndarray, ends: np.ndarray, path: str) -> Iterator[pa.StringArray]:
+    """The texts of consecutive lists of ids, in groups of about ``DECODED_IDS`` ids."""
+    tokens = byte_vocabulary(path).token_bytes
+    table = np.frombuffer(b"".join(tokens), np.uint8)
+    starts = offsets_of(np.array([len(t) for t in tokens]))
+    first = 0
+    while first < len(ends) - 1:
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] + DECODED_IDS, "right")) - 1)
+        data, offsets = gather(table, starts, values[ends[first]:ends[last]])
+        yield string_array(data, offsets[ends[first:last + 1] - ends[first]])
+        first = last
+
+
 def encode(text: Column, path: str) -> Column:
     """Token ids (``array<int>``) of ``text`` under the byte-level BPE vocabulary at ``path``."""
 
     @arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
         out = [pa.array([], pa.list_(pa.int32()))]
-        for data, offsets in text_slices(texts):
-            starts, first = split_words(data, offsets)
-            numbers, words, ends = distinct_pieces(data, starts)
-            ids, ends = gather(*_encode_words(words, ends, path), numbers)
-            out.append(list_array(ids.astype(np.int32), ends[first]))
+        out += [list_array(*_encode_texts(data, offsets, path)) for data, offsets in text_slices(texts)]
         return pa.concat_arrays(out)
 
     return token_ids(text)
@@ -77,17 +98,35 @@ def decode(ids: Column, path: str) -> Column:
 
     @arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
-        tokens = byte_vocabulary(path).token_bytes
-        table = np.frombuffer(b"".join(tokens), np.uint8)
-        starts = offsets_of(np.array([len(t) for t in tokens]))
         ends = offsets_of(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-        values, out, first = lists.flatten().to_numpy(zero_copy_only=False), [pa.array([], pa.string())], 0
-        while first < len(lists):
-            last = max(first + 1, int(np.searchsorted(ends, ends[first] + (1 << 20), "right")) - 1)
-            data, offsets = gather(table, starts, values[ends[first]:ends[last]])
-            out.append(string_array(data, offsets[ends[first:last + 1] - ends[first]]))
-            first = last
-        texts = pa.concat_arrays(out)
+        values = lists.flatten().to_numpy(zero_copy_only=False)
+        texts = pa.concat_arrays([pa.array([], pa.string()), *_decode_lists(values, ends, path)])
         return pa.compute.if_else(lists.is_valid(), texts, None) if lists.null_count else texts
 
     return decoded(ids)
+
+
+def encode_and_check(text: Column, path: str) -> Column:
+    """A struct of the ``token_ids`` of ``text``, as :func:`encode` gives them, and whether they decode to it (``decodes``).
+
+    Each text is encoded once, and decoded texts are compared and dropped group by group, so a task holds
+    little more than its batch and the ids.
+    """
+    @arrow_udf("struct<token_ids:array<int>, decodes:boolean>")
+    def checked(texts: pa.Array) -> pa.Array:
+        # No token is shorter than a byte.  Memory that stays unused here is never taken from the system.
+        ids = np.empty(pa.compute.sum(pa.compute.binary_length(texts)).as_py() or 0, np.int32)
+        ends, same = [np.zeros(1, np.int64)], []
+        for data, offsets in text_slices(texts):
+            values, own = _encode_texts(data, offsets, path)
+            ids[ends[-1][-1]:ends[-1][-1] + len(values)] = values
+            row = 0
+            for decoded in _decode_lists(values, own, path):
+                same.append(pa.compute.equal(decoded, string_array(data[offsets[row]:offsets[row + len(decoded)]],
+                                                                   offsets[row:row + len(decoded) + 1] - offsets[row])))
+                row += len(decoded)
+            ends.append(own[1:] + ends[-1][-1])
+        lists = list_array(ids[:ends[-1][-1]], np.concatenate(ends))
+        return pa.StructArray.from_arrays([lists, pa.concat_arrays([pa.array([], pa.bool_()), *same])], ["token_ids", "decodes"])
+
+    return checked(text)
