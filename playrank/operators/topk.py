@@ -141,19 +141,23 @@ class _Queries:
         chunk = max(1, MAX_SCORES_PER_CHUNK // block.runs)
         starts = np.arange(0, len(self.ids), GROUP)
         low, high = np.minimum.reduceat(self.vectors, starts), np.maximum.reduceat(self.vectors, starts)
-        boxes = _corners(low, high, True)
+        # Columns that are zero on one side add nothing: without negative numbers three of four are.
+        positive, negative = (self.vectors > 0).any(axis=0), (self.vectors < 0).any(axis=0)
+        used = np.hstack((positive, positive, negative, negative)) & block.corners.any(axis=0)
+        boxes, corners = _corners(low, high, True)[:, used], block.corners[:, used]
         for first in range(0, len(starts), chunk):
-            for g, limits in enumerate(boxes[first:first + chunk] @ block.corners.T, first):
+            for g, limits in enumerate(boxes[first:first + chunk] @ corners.T, first):
                 mine = slice(edges[g], edges[g + 1])
-                self._score_group(g, limits, block, who[mine] - g * GROUP, at[mine], decimals)
+                self._score_group(g, limits, used, corners, block, who[mine] - g * GROUP, at[mine], decimals)
 
-    def _score_group(self, g: int, limits: np.ndarray, block: _Candidates, who: np.ndarray, at: np.ndarray, decimals: int | None) -> None:
+    def _score_group(self, g: int, limits: np.ndarray, used: np.ndarray, corners: np.ndarray, block: _Candidates, who: np.ndarray,
+                     at: np.ndarray, decimals: int | None) -> None:
         vectors, k = self.vectors[g * GROUP:(g + 1) * GROUP], int(self.lengths[g])
         if k < 1:
             return
-        own = _corners(vectors, vectors, True)
+        own = _corners(vectors, vectors, True)[:, used]
         # Sums of the same products in another order differ by rounding, at most by this share of their size.
-        slack = 1e-12 * (np.abs(own) @ block.corners.max(axis=0))
+        slack = 1e-12 * (np.abs(own) @ corners.max(axis=0))
         rounded = (lambda x: x) if decimals is None else (lambda x: np.round(x, decimals))
         floor, last = self._worst(g, k, len(vectors))
         left = np.arange(block.runs)
@@ -162,8 +166,9 @@ class _Queries:
         while True:
             left = left[rounded(limits[left] + slack.max()) >= floor.min()]
             take = min(take, most)
-            if len(left) > take:
-                left = left[self._possible(own, slack, floor, last, block, left, rounded, most)]
+            # Lists with places left take everything, so there is nothing to leave out yet.
+            if len(left) > take and np.isfinite(floor).all():
+                left = left[self._possible(own, slack, floor, last, corners, block.first_id, left, rounded, most)]
                 left = left[np.lexsort((block.first_id[left], -limits[left]))]
             if not len(left):
                 return
@@ -173,13 +178,16 @@ class _Queries:
             take *= 2
 
     @staticmethod
-    def _possible(own, slack, floor, last, block, left, rounded, most) -> np.ndarray:
+    def _possible(own, slack, floor, last, corners, first_id, left, rounded, most) -> np.ndarray:
         """Which of the runs ``left`` could hold an entry for some list of the group.  Ties go to the smaller id."""
         found = []
         for lo in range(0, len(left), most * RUN):
             runs = left[lo:lo + most * RUN]
-            limit = rounded(own @ block.corners[runs].T + slack[:, None])
-            found.append(((limit > floor[:, None]) | ((limit == floor[:, None]) & (block.first_id[runs] < last[:, None]))).any(axis=0))
+            limit = rounded(own @ corners[runs].T + slack[:, None])
+            most_above = (limit - floor[:, None]).max(axis=0)
+            possible, ties = most_above > 0, np.flatnonzero(most_above == 0)
+            possible[ties] = ((limit[:, ties] == floor[:, None]) & (first_id[runs[ties]] < last[:, None])).any(axis=0)
+            found.append(possible)
         return np.concatenate(found)
 
     def _worst(self, g: int, k: int, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -202,11 +210,14 @@ class _Queries:
         spare = block.runs * RUN - block.size
         if spare and (end := np.flatnonzero(runs == block.runs - 1)).size:
             scores[:, (end[0] + 1) * RUN - spare:(end[0] + 1) * RUN] = -np.inf
-        if len(ids) > k:
-            floor = np.maximum(floor, np.partition(scores, len(ids) - k, axis=1)[:, len(ids) - k])
-        row, column = np.nonzero((scores >= floor[:, None]) & np.isfinite(scores))
-        if len(row):
-            self.best[g] = _merge_top([self.best[g], (row, ids[column], scores[row, column])], k)
+        good = scores >= floor[:, None]
+        # Full lists let few scores in.  Only where many get in are each query's own best looked up first.
+        if len(ids) > k and np.count_nonzero(good) > 2 * k * len(vectors):
+            good = scores >= np.maximum(floor, np.partition(scores, len(ids) - k, axis=1)[:, len(ids) - k])[:, None]
+        row, column = np.divmod(np.flatnonzero(good), len(ids))
+        found = scores[row, column]
+        if (usable := np.isfinite(found)).any():
+            self.best[g] = _merge_top([self.best[g], (row[usable], ids[column[usable]], found[usable])], k)
 
     def lists(self):
         """The lists as record batches of ``LIST_SCHEMA``."""

@@ -140,3 +140,23 @@ def test_far_candidates_are_not_scored(monkeypatch):
         assert all(got[i] == list(np.argsort(-(vectors @ queries[i]), kind="stable")[:10]) for i in range(500))
         shares.append(sum(scored) / (500 * n))
     assert shares[1] < shares[0] / 4
+
+
+def test_first_runs_are_taken_unseen_and_full_lists_let_few_in(monkeypatch):
+    """Runs are compared with the queries one by one only once all lists are full, and the lists stay exact, ties included."""
+    rng = np.random.default_rng(6)
+    queries, vectors = rng.integers(-2, 3, (300, 4)).astype(float), rng.integers(-2, 3, (9_000, 4)).astype(float)
+    possible = topk._Queries._possible
+
+    def count(own, slack, floor, *rest):
+        assert np.isfinite(floor).all()
+        return possible(own, slack, floor, *rest)
+    monkeypatch.setattr(topk._Queries, "_possible", staticmethod(count))
+    for shift in (0, 2):                               # with and without negative numbers
+        q, c = queries + shift, vectors + shift
+        order = topk.neighbour_order(c, topk.RUN)
+        block = topk._Queries(np.arange(300), q, None, (np.zeros(0, int), np.zeros(0, int)), 10, c.std(axis=0))
+        for half in (order[:5_000], order[5_000:]):
+            block.score(topk._Candidates(half, c[half]), None)
+        got = {r["q_id"]: [e["c_id"] for e in r["best"]] for batch in block.lists() for r in batch.to_pylist()}
+        assert all(got[i] == list(np.argsort(-(c @ q[i]), kind="stable")[:10]) for i in range(300))
