@@ -43,8 +43,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text."""
-    encoded = docs.select("doc_id", bpe.encode_and_check(F.col("text"), byte_bpe.tokenizer_path("byte_bpe_50k.json")).alias("e"))
-    return encoded.select("doc_id", "e.token_ids", F.size("e.token_ids").alias("n_tokens"), "e.decodes")
+    return bpe.encode_documents(docs, byte_bpe.tokenizer_path("byte_bpe_50k.json"))
 
 
 STAGES = [

@@ -15,7 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.functions import arrow_udf
 
 from playrank.llm.arrays import (distinct_pieces, gather, list_array, offsets_of, split_words,
@@ -106,27 +106,22 @@ def decode(ids: Column, path: str) -> Column:
     return decoded(ids)
 
 
-def encode_and_check(text: Column, path: str) -> Column:
-    """A struct of the ``token_ids`` of ``text``, as :func:`encode` gives them, and whether they decode to it (``decodes``).
+def encode_documents(docs: DataFrame, path: str) -> DataFrame:
+    """The ``token_ids`` of each document (doc_id, text), as :func:`encode` gives them, their number ``n_tokens`` and
+    whether they decode to its text (``decodes``).
 
-    Each text is encoded once, and decoded texts are compared and dropped group by group, so a task holds
-    little more than its batch and the ids.
+    Each text is encoded once.  Results leave the task after every few texts, so it holds little more than a batch of texts.
     """
-    @arrow_udf("struct<token_ids:array<int>, decodes:boolean>")
-    def checked(texts: pa.Array) -> pa.Array:
-        # No token is shorter than a byte.  Memory that stays unused here is never taken from the system.
-        ids = np.empty(pa.compute.sum(pa.compute.binary_length(texts)).as_py() or 0, np.int32)
-        ends, same = [np.zeros(1, np.int64)], []
-        for data, offsets in text_slices(texts):
-            values, own = _encode_texts(data, offsets, path)
-            ids[ends[-1][-1]:ends[-1][-1] + len(values)] = values
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
             row = 0
-            for decoded in _decode_lists(values, own, path):
-                same.append(pa.compute.equal(decoded, string_array(data[offsets[row]:offsets[row + len(decoded)]],
-                                                                   offsets[row:row + len(decoded) + 1] - offsets[row])))
+            for data, offsets in text_slices(batch.column("text")):
+                ids, ends = _encode_texts(data, offsets, path)
+                decoded = pa.concat_arrays(list(_decode_lists(ids, ends, path)))
+                columns = [batch.column("doc_id").slice(row, len(decoded)), list_array(ids, ends), pa.array(np.diff(ends), pa.int32()),
+                           pa.compute.equal(decoded, string_array(data, offsets))]
                 row += len(decoded)
-            ends.append(own[1:] + ends[-1][-1])
-        lists = list_array(ids[:ends[-1][-1]], np.concatenate(ends))
-        return pa.StructArray.from_arrays([lists, pa.concat_arrays([pa.array([], pa.bool_()), *same])], ["token_ids", "decodes"])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "token_ids", "n_tokens", "decodes"])
 
-    return checked(text)
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, token_ids array<int>, n_tokens int, decodes boolean"
+    return docs.select("doc_id", "text").mapInArrow(encoded, schema)

@@ -41,15 +41,14 @@ def test_encoding_equals_library_and_decodes_back(table, texts):
     assert all(rows[i].back == (t or "") for i, t in enumerate(texts))
 
 
-def test_documents_are_encoded_once_and_checked(spark, table, texts):
-    import corpus_pipeline
-    encoded = corpus_pipeline.encode_tokens(spark, table, "")
+def test_documents_are_encoded_once_and_checked(table, texts):
+    encoded = bpe.encode_documents(table, BYTE)
     plan = encoded._jdf.queryExecution().executedPlan().toString()
-    assert "pythonUDF0" in plan and "pythonUDF1" not in plan     # one call for each text
+    assert plan.count("MapInArrow") == 1 and "EvalPython" not in plan     # one call for each text
     library = Tokenizer.from_file(BYTE).encode_batch([t or "" for t in texts], add_special_tokens=False)
     rows = {r.doc_id: r for r in encoded.collect()}
     assert all((rows[i].token_ids, rows[i].n_tokens, rows[i].decodes) == (e.ids, len(e.ids), True) for i, e in enumerate(library))
-    assert corpus_pipeline.encode_tokens(spark, table.limit(0), "").count() == 0
+    assert bpe.encode_documents(table.limit(0), BYTE).count() == 0
 
 
 def test_counts_equal_library(table, texts):
