@@ -26,6 +26,8 @@ from playrank.runtime import materialize
 MAX_CELLS = 4096
 FIT_SAMPLE = 200_000
 MEASURED_QUERIES = 1000
+# Limits (queries x cells) worked on at once, which bound a task's memory however many cells there are.
+LIMITS_AT_ONCE = 1 << 19
 # Queries and candidates in one block of a cell.
 STREAM_BLOCK = 16384
 SMALL_BLOCK = 8192
@@ -48,13 +50,16 @@ class Cells:
         def nearest(vectors: pa.Array) -> pa.Array:
             if not len(vectors):
                 return pa.array([], pa.list_(pa.int32()))
-            v = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
-            # No candidate of a cell can score higher than the best corner of its box.
-            order = np.argsort(-(np.maximum(v, 0) @ high.T + np.minimum(v, 0) @ low.T), axis=1, kind="stable")
-            enough = (np.cumsum(sizes[order], axis=1) < k).sum(axis=1) + 1
-            taken = np.minimum(np.maximum(enough, cells), len(sizes))
-            chosen = order[np.arange(len(sizes)) < taken[:, None]]
-            return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(taken)), pa.int32()), pa.array(chosen, pa.int32()))
+            whole = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
+            chosen, taken, step = [], [], max(1, LIMITS_AT_ONCE // len(sizes))
+            for v in (whole[i:i + step] for i in range(0, len(whole), step)):
+                # No candidate of a cell can score higher than the best corner of its box.
+                order = np.argsort(-(np.maximum(v, 0) @ high.T + np.minimum(v, 0) @ low.T), axis=1, kind="stable")
+                enough = (np.cumsum(sizes[order], axis=1) < k).sum(axis=1) + 1
+                taken.append(np.minimum(np.maximum(enough, cells), len(sizes)))
+                chosen.append(order[np.arange(len(sizes)) < taken[-1][:, None]].astype(np.int32))
+            ends = np.append(0, np.cumsum(np.concatenate(taken)))
+            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(chosen), pa.int32()))
 
         return nearest(features)
 

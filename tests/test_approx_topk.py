@@ -1,4 +1,7 @@
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from playrank.operators import approx_topk
@@ -32,3 +35,20 @@ def test_few_or_no_candidates(spark):
     assert [(r.q_id, r.c_id, r["rank"]) for r in lists.orderBy("q_id", "rank").collect()] == [
         (q, c, c + 1) for q in range(2) for c in range(3)]  # all scores are tied
     assert approx_topk.approx_top_k(members, _vectors(spark, [[1, 1]]).limit(0), 10)[0].count() == 0
+
+
+def test_choice_of_cells_takes_bounded_memory(monkeypatch):
+    """A batch of queries needs little more memory with many cells than with few."""
+    monkeypatch.setattr(approx_topk, "arrow_udf", lambda kind: lambda f: f)
+    rng, peaks = np.random.default_rng(1), []
+    queries = rng.random((5000, 4))
+    for n in (250, 2000):
+        low = rng.random((n, 4))
+        cells = approx_topk.Cells(None, np.full(n, 3), low, low + 0.1)
+        tracemalloc.start()
+        got = cells.opened(pa.array(list(queries)), 5, 10)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        best = np.argsort(-(queries @ (low + 0.1).T), axis=1, kind="stable")[:, :5]
+        assert got.to_pylist() == best.tolist()
+    assert peaks[1] < 1.5 * peaks[0]
