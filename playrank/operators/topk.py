@@ -14,6 +14,8 @@ the smaller candidate id.  This is the all-pairs scoring behind "top-N games per
    others are scored with vectorised matrix products.  So a query is compared with the few candidates
    near its best ones, not with all, and the lists are still exact.  Only each query's best ``k``
    candidates leave the task - never the query x candidate matrix.
+   Blocks with the largest candidates come first: most of the later ones are then ruled out for whole
+   groups of queries, so the work per query hardly grows with the catalogue.
 3. A streamed query meets every candidate in its own task, so its list is finished there.  Only when
    the candidates are streamed, or no side is small enough to broadcast, are the tasks' lists shuffled
    and merged.
@@ -92,7 +94,11 @@ def _corners(low: np.ndarray, high: np.ndarray, query: bool) -> np.ndarray:
 
 
 class _Candidates:
-    """A block of candidates in runs of neighbours, each with its bounding box and smallest id."""
+    """A block of candidates in runs of neighbours, each with its bounding box and smallest id.
+
+    Boxes are measured from ``origin``, the smallest value of each column: what all candidates share adds the same to
+    every score of a query, and would only blur the limits of a group of queries.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         usable = np.isfinite(vectors).all(axis=1)
@@ -102,7 +108,8 @@ class _Candidates:
         # The last run is filled up with copies of the last vector, which are never scored.
         self.ids = np.append(ids, np.repeat(ids[-1:], spare)).reshape(self.runs, RUN)
         self.vectors = np.vstack((vectors, np.repeat(vectors[-1:], spare, axis=0))).reshape(self.runs, RUN, vectors.shape[1])
-        self.corners = _corners(self.vectors.min(axis=1), self.vectors.max(axis=1), False)
+        self.origin = vectors.min(axis=0) if self.size else np.zeros(vectors.shape[1])
+        self.corners = _corners(self.vectors.min(axis=1) - self.origin, self.vectors.max(axis=1) - self.origin, False)
         self.first_id = self.ids.min(axis=1)
 
     def places(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -156,19 +163,22 @@ class _Queries:
         if k < 1:
             return
         own = _corners(vectors, vectors, True)[:, used]
+        # What the origin of the boxes adds to every score of a query.
+        shared = vectors @ block.origin
         # Sums of the same products in another order differ by rounding, at most by this share of their size.
-        slack = 1e-12 * (np.abs(own) @ corners.max(axis=0))
+        slack = 1e-12 * (np.abs(own) @ corners.max(axis=0) + np.abs(vectors) @ np.abs(block.origin))
         rounded = (lambda x: x) if decimals is None else (lambda x: np.round(x, decimals))
+        limits = limits + slack.max() + (0.0 if decimals is None else 10.0 ** -decimals)
         floor, last = self._worst(g, k, len(vectors))
         left = np.arange(block.runs)
         # The runs with the highest limits come first, as they raise the lists' last scores most.
         take, most = max(4, -(-2 * k // RUN)), max(1, MAX_SCORES_PER_CHUNK // (GROUP * RUN))
         while True:
-            left = left[rounded(limits[left] + slack.max()) >= floor.min()]
+            left = left[limits[left] >= (floor - shared).min()]
             take = min(take, most)
             # Lists with places left take everything, so there is nothing to leave out yet.
             if len(left) > take and np.isfinite(floor).all():
-                left = left[self._possible(own, slack, floor, last, corners, block.first_id, left, rounded, most)]
+                left = left[self._possible(own, shared + slack, floor, last, corners, block.first_id, left, rounded, most)]
                 left = left[np.lexsort((block.first_id[left], -limits[left]))]
             if not len(left):
                 return
@@ -178,12 +188,12 @@ class _Queries:
             take *= 2
 
     @staticmethod
-    def _possible(own, slack, floor, last, corners, first_id, left, rounded, most) -> np.ndarray:
+    def _possible(own, added, floor, last, corners, first_id, left, rounded, most) -> np.ndarray:
         """Which of the runs ``left`` could hold an entry for some list of the group.  Ties go to the smaller id."""
         found = []
         for lo in range(0, len(left), most * RUN):
             runs = left[lo:lo + most * RUN]
-            limit = rounded(own @ corners[runs].T + slack[:, None])
+            limit = rounded(own @ corners[runs].T + added[:, None])
             most_above = (limit - floor[:, None]).max(axis=0)
             possible, ties = most_above > 0, np.flatnonzero(most_above == 0)
             possible[ties] = ((limit[:, ties] == floor[:, None]) & (first_id[runs[ties]] < last[:, None])).any(axis=0)
@@ -286,13 +296,30 @@ def gather_blocks(rows: DataFrame, keys: list[str], prefix: str) -> DataFrame:
                          *(F.col(f"_rows.{c}").alias(f"{prefix}_{names[c]}") for c in fields if c != "f"))
 
 
-def _blocked(rows: DataFrame, n_blocks: int, prefix: str, tasks: int | None = None) -> DataFrame:
-    """Blocks of vectors; with ``tasks`` they are built - and later scored - in that many tasks (a shuffle
-    with a requested partition count is never coalesced by adaptive execution)."""
-    rows = rows.withColumn("_b", F.pmod(F.xxhash64("id"), F.lit(n_blocks)))
-    if tasks:
-        rows = rows.repartition(tasks, "_b")
-    return gather_blocks(rows, ["_b"], prefix).withColumnRenamed("_b", f"{prefix}_block")
+def _by_hash(n_blocks: int) -> Column:
+    return F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int")
+
+
+def _by_size(rows: DataFrame, n_blocks: int, weights: list[float]) -> Column:
+    """A block number that puts the candidates with the largest numbers, by column weight, first.
+
+    Once these are in the lists, few runs of the later blocks can hold anything better.  Where many candidates
+    are equally large, they are spread over the blocks between which they fall.
+    """
+    size = F.aggregate(F.zip_with("f", F.array(*map(F.lit, weights)), lambda x, w: F.abs(x.cast("double")) * w), F.lit(0.0), lambda a, x: a + x)
+    size = F.coalesce(F.nanvl(size, F.lit(0.0)), F.lit(0.0))
+    edges = rows.select(size.alias("size")).approxQuantile("size", [i / n_blocks for i in range(1, n_blocks)], 0.1 / n_blocks)
+    edges = F.array(*map(F.lit, edges))
+    above, reached = (F.size(F.filter(edges, test)) for test in (lambda e: e > size, lambda e: e >= size))
+    return above + F.pmod(F.xxhash64("id"), reached - above + 1).cast("int")
+
+
+def _blocked(rows: DataFrame, block: Column, prefix: str, tasks: int) -> DataFrame:
+    """Blocks of vectors, dealt evenly to ``tasks`` tasks that build - and may later score - them in the order of
+    their numbers (a shuffle with a requested partition count is never coalesced by adaptive execution)."""
+    rows = rows.withColumn("_b", block).withColumn("_task", F.col("_b") % tasks).repartitionById(tasks, F.col("_task"))
+    blocks = gather_blocks(rows, ["_task", "_b"], prefix).drop("_task").withColumnRenamed("_b", f"{prefix}_block")
+    return blocks.sortWithinPartitions(f"{prefix}_block")
 
 
 def merge_lists(partial: DataFrame, k: int) -> DataFrame:
@@ -355,12 +382,15 @@ def top_k_lists(query: DataFrame, candidates: DataFrame, k: int, *, exclude: Dat
     small_blocks = max(1, math.ceil(n_small / SMALL_BLOCK))
     q_blocks, c_blocks = (big_blocks, small_blocks) if stream_query else (small_blocks, big_blocks)
     q_blocks = max(q_blocks, math.ceil(n_x / EXCLUDED_PER_BLOCK))
-    # Streamed candidates leave one list per query and task, so tasks grow with the cluster, not with the data.
-    qb = _blocked(q_rows, q_blocks, "q", q_blocks if stream_query else None)
-    cb = _blocked(c_rows, c_blocks, "c", None if stream_query else min(c_blocks, parallel * 2))
     # A column of the candidates counts by the size that it has in the queries.
     weights = q_rows.select(F.posexplode("f").alias("i", "x")).groupBy("i").agg(F.sqrt(F.avg(F.col("x") * F.col("x")))).orderBy("i").collect()
-    cb = put_neighbours_together(cb.drop("c_block"), rank, [float(w[1]) for w in weights])
+    weights = [float(w[1]) for w in weights]
+    # Streamed candidates leave one list per query and task, so tasks grow with the cluster, not with the data.
+    c_tasks = c_blocks if stream_query else min(c_blocks, parallel * 2)
+    in_order = c_blocks > (1 if stream_query else c_tasks)
+    qb = _blocked(q_rows, _by_hash(q_blocks), "q", q_blocks)
+    cb = _blocked(c_rows, _by_size(c_rows, c_blocks, weights) if in_order else _by_hash(c_blocks), "c", c_tasks)
+    cb = put_neighbours_together(cb.drop("c_block"), rank, weights)
     big, small = (qb, cb) if stream_query else (cb, qb)
     broadcast = n_small * (rank * 8 + 16) + (0 if stream_query else 4 * n_x) <= BROADCAST_MAX_BYTES
     # Block-level pairing: every pair of blocks is one row, scored by one vectorised product.

@@ -160,3 +160,33 @@ def test_first_runs_are_taken_unseen_and_full_lists_let_few_in(monkeypatch):
             block.score(topk._Candidates(half, c[half]), None)
         got = {r["q_id"]: [e["c_id"] for e in r["best"]] for batch in block.lists() for r in batch.to_pylist()}
         assert all(got[i] == list(np.argsort(-(c @ q[i]), kind="stable")[:10]) for i in range(300))
+
+
+def test_later_candidates_are_ruled_out_by_whole_groups(monkeypatch):
+    """Smaller candidates aren't compared with single queries, however far queries differ in a column that all candidates share."""
+    rng = np.random.default_rng(8)
+    queries = np.hstack((rng.uniform(1, 2, (512, 3)), rng.uniform(0, 1e6, (512, 1))))
+    large, small = (np.hstack((rng.uniform(low, low + 1, (6_400, 3)), np.ones((6_400, 1)))) for low in (4, 0))
+    vectors, compared, possible = np.vstack((large, small)), [], topk._Queries._possible
+
+    def count(own, added, floor, last, corners, first_id, left, *rest):
+        compared.append(len(left))
+        return possible(own, added, floor, last, corners, first_id, left, *rest)
+    monkeypatch.setattr(topk._Queries, "_possible", staticmethod(count))
+    block = topk._Queries(np.arange(512), queries, None, (np.zeros(0, int), np.zeros(0, int)), 10, vectors.std(axis=0))
+    block.score(topk._Candidates(np.arange(6_400), large), None)
+    compared.clear()
+    block.score(topk._Candidates(np.arange(6_400, 12_800), small), None)
+    assert not compared
+    got = {r["q_id"]: [e["c_id"] for e in r["best"]] for batch in block.lists() for r in batch.to_pylist()}
+    assert all(got[i] == list(np.argsort(-(vectors @ queries[i]), kind="stable")[:10]) for i in range(512))
+
+
+def test_largest_candidates_come_first_and_equal_ones_are_spread(spark):
+    vectors = np.vstack((np.full((600, 2), 3.0), np.random.default_rng(9).uniform(-9, 9, (600, 2))))
+    rows = _factors(spark, range(1200), vectors).withColumnRenamed("features", "f")
+    blocks = [[] for _ in range(6)]
+    for r in rows.select("f", topk._by_size(rows, 6, [1.0, 2.0]).alias("b")).collect():
+        blocks[r.b].append(abs(r.f[0]) + 2 * abs(r.f[1]))
+    assert all(min(a) >= max(b) for a, b in zip(blocks, blocks[1:]))
+    assert max(map(len, blocks)) <= 300
